@@ -42,8 +42,11 @@ def apply_content_patches(claims: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def patched_snapshot(claims: DataFrame, merged: DataFrame) -> DataFrame:
-    """The claim table with ``content`` replaced by the merged JSON text."""
-    m = merged.select("id", F.to_json("content").alias("new_content"))
+    """The claim table with changed documents replaced by their merged JSON text.
+
+    Unchanged claims keep their stored text exactly.
+    """
+    m = merged.where("changed").select("id", F.to_json("content").alias("new_content"))
     out = claims.join(m, "id", "left")
     cols = [F.coalesce(F.col("new_content"), F.col("content")).alias("content") if c == "content"
             else F.col(c) for c in claims.columns]
