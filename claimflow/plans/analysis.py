@@ -136,3 +136,44 @@ def nest_service_lines(spark: SparkSession, root: str, width: int = 3) -> DataFr
     """Service lines of pending claims re-keyed as ``LX{nnn}_field`` documents."""
     lines = exp_ops.explode_service_lines(Tables(spark, root).pending_bills)
     return exp_ops.nest_service_lines(lines, width)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for checking the jobs above.
+
+_RETURN_CONFIG_TEXT = ", ".join(
+    f"coalesce(CAST({c} AS VARCHAR), '') AS {c}" for c in exp_ops.RETURN_CONFIG_COLUMNS)
+_RETURN_CONFIG_FILE = ", ".join(
+    f"coalesce(v[list_position(hdr, '{c}')], '') AS {c}" for c in exp_ops.RETURN_CONFIG_COLUMNS)
+
+SYNC_RETURN_CONFIG_SQL = f"""
+WITH l AS (SELECT {_RETURN_CONFIG_TEXT} FROM return_config),
+h AS (SELECT string_split(line, '|') AS hdr FROM landed_lines
+      WHERE file_name = 'return_config_export.txt' AND line_no = 1),
+f AS (SELECT string_split(line, '|') AS v FROM landed_lines
+      WHERE file_name = 'return_config_export.txt' AND line_no > 1),
+r AS (SELECT {_RETURN_CONFIG_FILE} FROM f, h)
+SELECT 'table' AS side, * FROM (SELECT * FROM l EXCEPT SELECT * FROM r)
+UNION ALL
+SELECT 'file' AS side, * FROM (SELECT * FROM r EXCEPT SELECT * FROM l)
+"""
+
+FORM_TAX_ID_CHECK_SQL = """
+WITH f AS (SELECT DISTINCT file_name FROM form_text),
+p AS (SELECT file_name, min(text) AS text FROM form_text WHERE page = 1 GROUP BY file_name),
+j AS (SELECT f.file_name, p.text, regexp_replace(f.file_name, '[^0-9]', '', 'g') AS name_digits
+      FROM f LEFT JOIN p ON f.file_name = p.file_name),
+t AS (SELECT file_name,
+             CASE WHEN text IS NOT NULL THEN list_filter(
+               list_transform(string_split(text, chr(10)), lambda x: regexp_replace(x, '[^0-9]', '', 'g')),
+               lambda d: length(d) = 9 AND d <> '430174471' AND contains(name_digits, d))[1] END AS tax_id
+      FROM j)
+SELECT file_name, tax_id, tax_id IS NOT NULL AS id_ok FROM t
+"""
+
+EXPORT_CUSTOMER_CLAIMS_SQL = """
+SELECT cust_id, pat_acct, settled_as, settled_at
+FROM settled_bills
+WHERE cust_id = (SELECT cust_id FROM claim_responses GROUP BY cust_id ORDER BY count(*) DESC, cust_id LIMIT 1)
+  AND settled_as = 'accepted'
+ORDER BY pat_acct NULLS LAST, settled_at NULLS LAST, settled_as NULLS LAST
+"""

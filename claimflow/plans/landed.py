@@ -226,3 +226,55 @@ def run_ingest_placements(spark: SparkSession, root: str, out_dir: str,
     claims = pl_ops.complete_claims(pl_ops.placement_records(landed, layout))
     out = write_jsonl(pl_ops.claim_document(claims), os.path.join(out_dir, "claims"), "claim_json")
     return {"header_audit": audit_path, "quarantine": q, "claims": out}
+
+
+# Reference SQL (DuckDB, tables as views under their names) for checking the jobs above.
+
+CLASSIFY_LOG_REMOVALS_SQL = """
+WITH c AS (
+  SELECT file_name, line_no,
+         CASE WHEN regexp_matches(line, '^I\\d{7}\\|') AND NOT contains(line, 'to change')
+                   AND NOT contains(line, 'to add') THEN 'no_zip'
+              WHEN regexp_matches(line, '^\\d{7}\\s:\\sno\\sdx_code_desc') THEN 'no_dx_desc'
+              WHEN regexp_matches(line, '^\\d{7}:\\s\\w') THEN 'other' END AS reason,
+         regexp_extract(line, '(\\d{7})', 1) AS log_id
+  FROM landed_lines
+  WHERE starts_with(file_name, 'worklog_'))
+SELECT * FROM c WHERE reason IS NOT NULL
+"""
+
+REMOVAL_COUNTS_SQL = f"""
+SELECT reason, count(*) AS lines, count(DISTINCT log_id) AS ids
+FROM ({CLASSIFY_LOG_REMOVALS_SQL}) r
+GROUP BY reason
+"""
+
+LATEST_LOG_LINE_PER_ID_SQL = """
+WITH l AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN regexp_matches(line, '^(.*)[ \\t]+\\(([^()]*)\\)$')
+              THEN regexp_extract(line, '^(.*)[ \\t]+\\(([^()]*)\\)$', 1) ELSE line END AS body
+  FROM landed_lines
+  WHERE starts_with(file_name, 'worklog_')),
+p AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN regexp_matches(body, '^\\d{7}[ \\t]*\\|') THEN 'name'
+              WHEN regexp_matches(body, '^I\\d{7}\\|') THEN 'address' END AS kind,
+         CASE WHEN regexp_matches(body, '^\\d{7}[ \\t]*\\|') THEN regexp_extract(body, '^(\\d{7})', 1)
+              ELSE regexp_extract(body, '^I(\\d{7})', 1) END AS log_id
+  FROM l)
+SELECT file_name, kind, log_id, max(line_no) AS line_no, arg_max(line, line_no) AS line
+FROM p WHERE kind IS NOT NULL
+GROUP BY file_name, kind, log_id
+"""
+
+AUDIT_PLACEMENT_HEADERS_SQL = """
+WITH h AS (
+  SELECT file_name,
+         upper(regexp_replace(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), '[ "]', '', 'g')) AS header
+  FROM landed_lines
+  WHERE regexp_matches(file_name, '^placement_.*\\.txt$') AND line_no = 1)
+SELECT file_name, CAST(length(header) AS INTEGER) AS header_chars, sha256(header) AS header_sha256,
+       contains(header, 'PATIENT_ACCOUNT_NUMBER') AS has_account
+FROM h
+"""

@@ -250,3 +250,44 @@ def run_release_city_fixes(spark: SparkSession, root: str, out_dir: str, **param
                  .select(F.to_json("content").alias("line")))
         result["published"] = write_jsonl(fixed, os.path.join(out_dir, "released"), raw_column="line")
     return result
+
+
+# Reference SQL (DuckDB, tables as views under their names) for checking the jobs above.
+
+HOLD_SUMMARY_SQL = """
+SELECT json_extract_string(content, '$.holding_flag') AS holding_flag,
+       count(*) AS records,
+       count(DISTINCT CAST(cust_id AS VARCHAR) || chr(1) || pat_acct) AS accounts
+FROM pending_bills
+WHERE processed = false
+GROUP BY 1
+"""
+
+CLAIM_LINE_TOTALS_SQL = """
+WITH k AS (
+  SELECT id, content,
+         list_distinct(list_filter(json_keys(content),
+           lambda x: contains(x, 'LX') AND contains(x, 'charge') AND NOT contains(x, 'non_covered'))) AS ks
+  FROM pending_bills)
+SELECT id, CAST(len(ks) AS INTEGER) AS n_lines,
+       CAST(coalesce(list_sum(list_transform(ks, lambda x: coalesce(
+         TRY_CAST(trim(json_extract_string(content, '$."' || x || '"')) AS DECIMAL(38,6)),
+         CAST(0 AS DECIMAL(38,6))))), 0) AS DECIMAL(18,2)) AS line_sum
+FROM k
+"""
+
+CUT_STREETS_SQL = """
+WITH s AS (
+  SELECT id, trim(regexp_replace(regexp_replace(upper(json_extract_string(content, '$.patient_addr1')),
+                                                '-', ' ', 'g'), '\\s+', ' ', 'g')) AS street
+  FROM pending_bills
+  WHERE json_extract_string(content, '$.patient_addr1') IS NOT NULL),
+w AS (
+  SELECT id, street, string_split(street, ' ') AS ws,
+         list_position(list_transform(string_split(street, ' '), lambda x: list_contains(
+           ['ST', 'AVE', 'RD', 'DR', 'BLVD', 'LN', 'CT', 'WAY', 'PL', 'TER', 'PKWY', 'HWY', 'CIR',
+            'STREET', 'AVENUE', 'ROAD', 'DRIVE'], x)), true) AS pos
+  FROM s)
+SELECT id, CASE WHEN pos > 0 THEN array_to_string(ws[1:pos], ' ') ELSE street END AS cut_street
+FROM w
+"""
