@@ -100,7 +100,7 @@ def format_money(c: Column | str) -> Column:
     keep a leading minus; '' stays '' and ``000`` stays ``000``."""
     c = col_of(c)
     no_zeros = F.regexp_replace(c, r"^(-?)0+(?=[1-9.])", "$1")
-    return F.regexp_replace(no_zeros, r"^(-?)\.", "${1}0.")
+    return F.regexp_replace(F.regexp_replace(no_zeros, r"^\.", "0."), r"^-\.", "-0.")
 
 
 def hour_minute(c: Column | str) -> Column:
