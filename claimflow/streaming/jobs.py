@@ -27,6 +27,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from claimflow.operators import claims as claim_ops
 from claimflow.operators import responses as resp_ops
 from claimflow.operators import worklog as log_ops
+from claimflow.functions.text import utc_date
 from claimflow.session import fresh_dir
 from claimflow.sources.tables import Tables, table_path
 
@@ -104,23 +105,39 @@ def stream_account_payments(spark: SparkSession, root: str, out_dir: str | None
 
 
 def stream_daily_response_counts(spark: SparkSession, root: str, out_dir: str | None = None,
-                                 max_files: int | None = None, lateness: str = "30 days") -> DataFrame:
+                                 max_files: int | None = None, lateness_days: int = 30) -> DataFrame:
     """Responses and distinct accounts per customer, UTC day and code.
 
-    Counts are kept per (customer, day, code, account) in the state store
-    under a watermark of ``lateness``: a row up to that late still counts on
-    its own day, and a day's state is dropped once the watermark passes it.
+    Each micro-batch is pre-aggregated to one row per (customer, day, code,
+    account) and written under its batch id; the current table merges those
+    partials.  No row is ever dropped for being late, since exact repeats of
+    old rows can arrive long after their day.  A day counts as finished once
+    the newest response seen is more than ``lateness_days`` past it; rows
+    arriving after that still count on their own day.
     """
     out_dir = _out(spark, out_dir, "daily")
-    src = stream_table(spark, root, "claim_responses", max_files).withWatermark("created_at", lateness)
-    per_account = (src.groupBy("cust_id", F.window("created_at", "1 day").alias("w"), "code", "pat_acct")
-                   .agg(F.count(F.lit(1)).alias("n"))
-                   .select("cust_id", F.to_date(F.col("w.start")).alias("day"), "code", "pat_acct", "n"))
-    _run(per_account, out_dir, _batch_writer(out_dir), "update")
-    rows = _read_batches(spark, out_dir, per_account.schema)
-    latest = rows.groupBy("cust_id", "day", "code", "pat_acct").agg(F.max_by("n", "batch").alias("n"))
-    return latest.groupBy("cust_id", "day", "code").agg(
-        F.sum("n").alias("responses"), F.count("pat_acct").alias("accounts"))
+    src = stream_table(spark, root, "claim_responses", max_files)
+
+    def per_account(batch: DataFrame) -> DataFrame:
+        return (batch.select("cust_id", utc_date("created_at").alias("day"), "code", "pat_acct", "created_at")
+                .groupBy("cust_id", "day", "code", "pat_acct")
+                .agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("newest")))
+
+    _run(src, out_dir, _aggregating_writer(out_dir, per_account))
+    partial = per_account(src)
+    rows = _read_batches(spark, out_dir, partial.schema)
+    newest = rows.select(F.max("newest")).scalar()
+    counts = rows.groupBy("cust_id", "day", "code").agg(
+        F.sum("n").alias("responses"), F.count_distinct("pat_acct").alias("accounts"))
+    return counts.select("cust_id", "day", "code", "responses", "accounts",
+                         (F.date_add("day", lateness_days) < utc_date(newest)).alias("finished"))
+
+
+def _aggregating_writer(out_dir: str, reduce, name: str = "data") -> Callable[[DataFrame, int], None]:
+    """Write ``reduce(batch)`` under the batch id, overwriting a replayed batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch={batch_id}"))
+    return write
 
 
 _LATEST_STATE = "latest_us long, rows string"
