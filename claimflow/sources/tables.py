@@ -31,3 +31,28 @@ class Tables:
 
     def schema_of(self, name: str):
         return read_table(self.spark, self.root, name).schema
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
+                   header: bool = True, encoding: str = "UTF-8") -> DataFrame:
+    """Header CSV or other delimited text with an explicit schema (no inference).
+
+    Empty fields stay '' rather than NULL, as the claim jobs expect.
+    """
+    return (spark.read.schema(schema).option("header", header).option("sep", sep)
+            .option("encoding", encoding).option("quote", '"').option("escape", '"')
+            .option("nullValue", None).option("emptyValue", "").csv(path))
+
+
+def read_database_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                        partition_column: str | None = None, lower_bound: int | None = None,
+                        upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """A database table or query over JDBC, read in parallel ranges of
+    ``partition_column`` when given (``table`` may be ``(SELECT ...) t``)."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    return reader.load()
