@@ -126,3 +126,14 @@ def sorted_distinct_join(values: Column, sep: str) -> Column:
     """Distinct non-NULL values sorted by code point and joined; NULL if none."""
     arr = F.array_sort(F.array_distinct(F.filter(values, lambda x: x.isNotNull())))
     return F.when(F.size(arr) > 0, F.array_join(arr, sep))
+
+
+def date_digits(c: Column | str) -> Column:
+    """Digits of the first space-separated token."""
+    return digits_only(F.substring_index(col_of(c), " ", 1))
+
+
+def run_stamp(ts: Column | str, tz: str = "America/New_York", pattern: str = "yyyyMMdd") -> Column:
+    """Date stamp (``yyyyMMdd`` or ``MMdd``) of a run time in a business time zone,
+    used to name daily inputs and outputs."""
+    return F.date_format(F.from_utc_timestamp(col_of(ts), tz), pattern)
