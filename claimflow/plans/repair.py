@@ -20,6 +20,7 @@ from claimflow.operators import facility as fac_ops
 from claimflow.operators import patches as patch_ops
 from claimflow.operators import worklist as wl_ops
 from claimflow.sources.sinks import write_jsonl, write_snapshot
+from claimflow.session import reuse
 from claimflow.sources.tables import Tables, table_path
 
 
@@ -128,7 +129,7 @@ def facility_worklist(spark: SparkSession, root: str, **params) -> DataFrame:
 def fill_facility_crosswalk(spark: SparkSession, root: str, overrides: DataFrame | None = None,
                             **params) -> DataFrame:
     """The crosswalk with blank names filled from resolved claims."""
-    wl = staged_worklist(spark, root, **params)
+    wl = reuse(staged_worklist(spark, root, **params))
     names = fac_ops.provider_names(wl, Tables(spark, root).provider_registry, overrides)
     resolved = fac_ops.resolve_facility_name(wl, names)
     return fac_ops.fill_facility_crosswalk(fac_ops.facility_worklist(wl), wl, resolved)
@@ -181,7 +182,7 @@ def outcome_counts(wl: DataFrame, resolved: DataFrame, city: DataFrame, charges:
 def repair_outcome_counts(spark: SparkSession, root: str, **params) -> DataFrame:
     """Per repair kind: claims it applied to, changed and left unchanged."""
     t = Tables(spark, root)
-    wl = staged_worklist(spark, root, **params)
+    wl = reuse(staged_worklist(spark, root, **params))
     return outcome_counts(wl, *_repairs(wl, t))
 
 
@@ -190,7 +191,7 @@ def apply_content_patches(spark: SparkSession, root: str, patches: DataFrame | N
     """Merge patches into pending claim documents; by default the repair patches."""
     t = Tables(spark, root)
     if patches is None:
-        wl = staged_worklist(spark, root, **params)
+        wl = reuse(staged_worklist(spark, root, **params))
         patches = repair_patches(wl, *_repairs(wl, t))
     return patch_ops.apply_content_patches(t.pending_bills, patches)
 
@@ -198,7 +199,7 @@ def apply_content_patches(spark: SparkSession, root: str, patches: DataFrame | N
 def repair_pending(spark: SparkSession, root: str, **params) -> DataFrame:
     """Repaired documents of the staged claims: ``id, content, changed``."""
     t = Tables(spark, root)
-    wl = staged_worklist(spark, root, **params)
+    wl = reuse(staged_worklist(spark, root, **params))
     merged = patch_ops.apply_content_patches(wl.select("id", "content"),
                                              repair_patches(wl, *_repairs(wl, t)))
     return merged

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,3 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, one per run."""
     return os.path.join(shared_dir(spark).rstrip("/"), f"{name}-{uuid.uuid4().hex}")
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once for several consumers in the same job.
+
+    With a checkpoint folder on the session the rows are written there and
+    the lineage is cut (a lost executor re-reads them instead of recomputing
+    the staging); without one the DataFrame is returned as it is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

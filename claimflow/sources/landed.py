@@ -9,16 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PLACEMENT_FILES = r"^placement_.*\.txt$"
-CLAIM_FILES = r"^claims_.*\.jsonl$"
-WORKLOG_FILES = r"^worklog_"
+# File kinds by name: (prefix, suffix).
+PLACEMENT_FILES = ("placement_", ".txt")
+CLAIM_FILES = ("claims_", ".jsonl")
+WORKLOG_FILES = ("worklog_", "")
 # Up to six blanks or tabs, then the opening brace of a JSON object.
 CLAIM_LINE = r"^[ \t]{0,6}\{"
 
 
-def files_matching(landed: DataFrame, pattern: str) -> DataFrame:
-    """Lines of the files whose name matches ``pattern`` (the filter reaches the scan)."""
-    return landed.where(F.col("file_name").rlike(pattern))
+def files_matching(landed: DataFrame, kind: tuple[str, str]) -> DataFrame:
+    """Lines of the files whose name has the kind's prefix and suffix.
+
+    Prefix and suffix tests are pushed into the Parquet scan, so row groups
+    of other files are skipped.
+    """
+    prefix, suffix = kind
+    cond = F.col("file_name").startswith(prefix)
+    if suffix:
+        cond = cond & F.col("file_name").endswith(suffix)
+    return landed.where(cond)
 
 
 def named_file(landed: DataFrame, name: str) -> DataFrame:
