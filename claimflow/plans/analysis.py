@@ -177,3 +177,26 @@ WHERE cust_id = (SELECT cust_id FROM claim_responses GROUP BY cust_id ORDER BY c
   AND settled_as = 'accepted'
 ORDER BY pat_acct NULLS LAST, settled_at NULLS LAST, settled_as NULLS LAST
 """
+
+_FIRST_PAGES = """
+f AS (SELECT DISTINCT file_name FROM form_text),
+p AS (SELECT file_name, min(text) AS text FROM form_text WHERE page = 1 GROUP BY file_name),
+j AS (SELECT f.file_name, p.text FROM f LEFT JOIN p ON f.file_name = p.file_name)
+"""
+
+FORM_ADDRESS_CHECK_SQL = f"""
+WITH {_FIRST_PAGES},
+a AS (SELECT file_name, nullif(regexp_extract(text, 'PO BOX[ \\t]+\\d+', 0), '') AS box_found,
+             nullif(regexp_extract(text, '[A-Z ]+, [A-Z]{{2}} \\d{{5}}-\\d{{4}}', 0), '') AS city_found
+      FROM j)
+SELECT file_name, box_found, city_found,
+       coalesce(box_found = 'PO BOX 4471' AND city_found = 'EASTON HILLS, OH 43017-4471', false) AS addr_ok
+FROM a
+"""
+
+VERIFY_FORMS_SQL = f"""
+WITH a AS ({FORM_ADDRESS_CHECK_SQL}), t AS ({FORM_TAX_ID_CHECK_SQL})
+SELECT a.file_name, a.addr_ok, t.id_ok,
+       CASE WHEN a.addr_ok AND t.id_ok THEN 'verified' WHEN a.addr_ok THEN 'verified_addr' END AS route
+FROM a JOIN t ON a.file_name = t.file_name
+"""

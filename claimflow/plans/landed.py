@@ -278,3 +278,55 @@ SELECT file_name, CAST(length(header) AS INTEGER) AS header_chars, sha256(header
        contains(header, 'PATIENT_ACCOUNT_NUMBER') AS has_account
 FROM h
 """
+
+SCAN_CLAIM_LINES_SQL = """
+WITH c AS (
+  SELECT file_name, line_no, line,
+         coalesce(json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false) AS ok
+  FROM landed_lines
+  WHERE starts_with(file_name, 'claims_') AND ends_with(file_name, '.jsonl')
+    AND regexp_matches(line, '^[ \\t]{0,6}\\{'))
+SELECT file_name, line_no, CASE WHEN ok THEN 'ok' ELSE 'bad_json' END AS status,
+       CAST(len(json_keys(CASE WHEN ok THEN line END)) AS INTEGER) AS n_keys,
+       json_extract_string(CASE WHEN ok THEN line END, '$.vx_pm_sk') AS vx_pm_sk
+FROM c
+"""
+
+_PARSED_LOG = """
+l AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN regexp_matches(line, '^(.*)[ \\t]+\\(([^()]*)\\)$')
+              THEN regexp_extract(line, '^(.*)[ \\t]+\\(([^()]*)\\)$', 1) ELSE line END AS body,
+         CASE WHEN regexp_matches(line, '^(.*)[ \\t]+\\(([^()]*)\\)$')
+              THEN regexp_extract(line, '^(.*)[ \\t]+\\(([^()]*)\\)$', 2) END AS annotation
+  FROM landed_lines WHERE starts_with(file_name, 'worklog_')),
+k AS (
+  SELECT *, CASE WHEN regexp_matches(body, '^\\d{7}[ \\t]*\\|') THEN 'name'
+                 WHEN regexp_matches(body, '^I\\d{7}\\|') THEN 'address' END AS kind,
+            regexp_extract(body, '^I\\d{7}\\|(.*)$', 1) AS rest
+  FROM l),
+p AS (
+  SELECT file_name, line_no, kind,
+         CASE WHEN kind = 'name' THEN regexp_extract(body, '^(\\d{7})', 1)
+              ELSE regexp_extract(body, '^I(\\d{7})', 1) END AS log_id,
+         CASE WHEN kind = 'name' THEN trim(regexp_extract(body, '^\\d{7}[ \\t]*\\|(.*)$', 1)) END AS name,
+         CASE WHEN kind = 'address' THEN trim(regexp_extract(rest, '^([^,]*)', 1)) END AS street,
+         CASE WHEN kind = 'address' AND contains(rest, ',') THEN trim(regexp_extract(rest, '^[^,]*,([^,]*)', 1)) END
+           AS city,
+         CASE WHEN kind = 'address' AND regexp_matches(rest, '^[^,]*,[^,]*,')
+              THEN trim(regexp_extract(rest, '^[^,]*,[^,]*,(.*)$', 1)) END AS state,
+         annotation, line
+  FROM k WHERE kind IS NOT NULL)
+"""
+
+PARSE_WORK_LOG_SQL = f"""
+WITH {_PARSED_LOG}
+SELECT file_name, line_no, kind, log_id, name, street, city, state, annotation FROM p
+"""
+
+UNHANDLED_LOG_LINES_SQL = f"""
+WITH {_PARSED_LOG}
+SELECT file_name, line_no, kind, log_id FROM p
+WHERE NOT contains(line, 'changed to') AND NOT contains(line, 'to add zip')
+  AND (kind = 'address' OR length(line) >= 39)
+"""

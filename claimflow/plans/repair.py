@@ -292,3 +292,113 @@ w AS (
 SELECT id, CASE WHEN pos > 0 THEN array_to_string(ws[1:pos], ' ') ELSE street END AS cut_street
 FROM w
 """
+
+# The staged worklist (newest created_at as as_of), as a CTE for the queries below.
+_WORKLIST_CTE = """
+as_of_t AS (SELECT max(created_at) AS t FROM pending_bills),
+w AS (
+  SELECT pb.id, pb.cust_id, c.cust_name, pb.pat_acct, pb.created_at,
+         CASE WHEN regexp_matches(pb.notes, '(?i)BOTNOTE') THEN NULL ELSE pb.notes END AS notes,
+         pb.content, pb.gross_charges
+  FROM pending_bills pb CROSS JOIN as_of_t LEFT JOIN customers c ON c.cust_id = pb.cust_id
+  WHERE pb.processed = false
+    AND date_diff('day', CAST(timezone('UTC', pb.created_at) AS DATE), CAST(timezone('UTC', as_of_t.t) AS DATE)) < 30
+    AND length(regexp_replace(json_extract_string(pb.content, '$.patient_zip'), '[^0-9]', '', 'g')) IN (5, 9)
+    AND json_extract_string(pb.content, '$.patient_state') <> 'PR'
+    AND json_extract_string(pb.content, '$.patient_addr1') IS NOT NULL
+    AND json_extract_string(pb.content, '$.patient_city') IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM settled_bills s WHERE s.cust_id = pb.cust_id AND s.pat_acct = pb.pat_acct))
+"""
+
+OPEN_PENDING_WORKLIST_SQL = f"""
+WITH {_WORKLIST_CTE}
+SELECT id, cust_id, cust_name, pat_acct, created_at, notes, content FROM w
+"""
+
+HOLD_REASON_SQL = f"""
+WITH {_WORKLIST_CTE}
+SELECT id,
+       coalesce(nullif(notes, ''), nullif(json_extract_string(content, '$.holding_info'), ''),
+                json_extract_string(content, '$.reject_info'), json_extract_string(content, '$.hodling_info'))
+         AS reason_sql,
+       CASE WHEN coalesce(json_extract_string(content, '$.holding_info'), '') <> ''
+            THEN json_extract_string(content, '$.holding_info')
+            ELSE coalesce(json_extract_string(content, '$.reject_info'), '') END AS reason_display
+FROM w
+"""
+
+_FLAGS_CTE = f"""{_WORKLIST_CTE},
+f AS (
+  SELECT w.*, contains(info, 'facility name') AS facility_issue,
+         contains(info, 'city name') OR contains(info, 'state') AS city_issue,
+         contains(info, '<>') AND contains(info, 'sum of charges') AS charges_issue,
+         len(list_filter(string_split(info, ';'), lambda x: trim(x) <> '')) = 1 AS sole_issue
+  FROM (SELECT *, coalesce(json_extract_string(content, '$.holding_info'), '') AS info FROM w) w)
+"""
+
+HOLD_ISSUE_FLAGS_SQL = f"""
+WITH {_FLAGS_CTE}
+SELECT id, facility_issue, city_issue, charges_issue, sole_issue FROM f
+"""
+
+CUSTOMER_HOLD_REPORT_SQL = f"""
+WITH {_FLAGS_CTE}
+SELECT cust_id, any_value(cust_name) AS cust_name, count(*) AS bills, count(DISTINCT pat_acct) AS accounts,
+       count(*) FILTER (WHERE facility_issue) AS facility, count(*) FILTER (WHERE city_issue) AS city,
+       count(*) FILTER (WHERE charges_issue) AS charges, count(*) FILTER (WHERE sole_issue) AS sole,
+       min(created_at) AS oldest
+FROM f GROUP BY cust_id
+"""
+
+TRIM_PATIENT_ZIP_SQL = f"""
+WITH {_WORKLIST_CTE}
+SELECT id, substring(z, 1, 5) AS zip5, substring(z, 1, 5) <> z AS changed
+FROM (SELECT id, json_extract_string(content, '$.patient_zip') AS z FROM w)
+"""
+
+_LINE_SUM = """CAST(coalesce(list_sum(list_transform(list_distinct(list_filter(json_keys(content),
+    lambda x: contains(x, 'LX') AND contains(x, 'charge') AND NOT contains(x, 'non_covered'))),
+    lambda x: coalesce(TRY_CAST(trim(json_extract_string(content, '$."' || x || '"')) AS DECIMAL(38,6)),
+                       CAST(0 AS DECIMAL(38,6))))), 0) AS DECIMAL(18,2))"""
+
+RECONCILE_CHARGES_SQL = f"""
+WITH {_FLAGS_CTE},
+c AS (SELECT id, info, TRY_CAST(trim(json_extract_string(content, '$.total_charges')) AS DECIMAL(18,2)) AS total,
+             {_LINE_SUM} AS line_sum
+      FROM f WHERE charges_issue),
+o AS (SELECT *, CASE WHEN line_sum = 0 THEN 'no_lines' WHEN total IS NULL THEN 'no_total'
+                     WHEN abs(total - line_sum) <= line_sum THEN 'repaired' ELSE 'rejected' END AS outcome FROM c)
+SELECT id, total, line_sum, outcome,
+       CASE WHEN outcome = 'repaired' THEN line_sum END AS new_total,
+       CASE outcome WHEN 'repaired' THEN 'N' WHEN 'rejected' THEN 'Y' END AS reject_flag,
+       CASE WHEN outcome = 'rejected' AND info <> '' THEN info END AS reject_info
+FROM o
+"""
+
+WORKLIST_VIEW_SQL = f"""
+WITH {_WORKLIST_CTE}
+SELECT id, CAST(timezone('UTC', created_at) AS DATE) AS created_date,
+       json_extract_string(content, '$.claim_type') AS inst_prof, cust_id, pat_acct,
+       coalesce(gross_charges, CAST(round(TRY_CAST(trim(json_extract_string(content, '$.total_charges'))
+                AS DECIMAL(38,6)), 0) AS DECIMAL(18,2))) AS total_charges,
+       coalesce(nullif(notes, ''), nullif(json_extract_string(content, '$.holding_info'), ''),
+                json_extract_string(content, '$.reject_info'), json_extract_string(content, '$.hodling_info')) AS reason,
+       coalesce(json_extract_string(content, '$.patient_addr1'), '') || ', ' ||
+       coalesce(json_extract_string(content, '$.patient_addr2'), '') || ', ' ||
+       coalesce(json_extract_string(content, '$.patient_city'), '') || ', ' ||
+       coalesce(json_extract_string(content, '$.patient_state'), '') || ' ' ||
+       coalesce(json_extract_string(content, '$.patient_zip'), '') AS patient_addr,
+       json_extract_string(content, '$.facility') AS facility,
+       json_extract_string(content, '$.facility_npi') AS facility_npi,
+       coalesce(json_extract_string(content, '$.facility_addr1'), '') || ', ' ||
+       coalesce(json_extract_string(content, '$.facility_addr2'), '') || ', ' ||
+       coalesce(json_extract_string(content, '$.facility_city'), '') || ', ' ||
+       coalesce(json_extract_string(content, '$.facility_state'), '') || ' ' ||
+       coalesce(json_extract_string(content, '$.facility_zip'), '') AS facility_addr,
+       json_extract_string(content, '$.holding_flag') AS holding_flag,
+       json_extract_string(content, '$.reject_flag') AS reject_flag,
+       '' AS assigned,
+       CAST(date_diff('day', CAST(timezone('UTC', created_at) AS DATE),
+                      (SELECT CAST(timezone('UTC', t) AS DATE) FROM as_of_t)) AS INTEGER) AS aging
+FROM w
+"""
