@@ -330,3 +330,42 @@ SELECT file_name, line_no, kind, log_id FROM p
 WHERE NOT contains(line, 'changed to') AND NOT contains(line, 'to add zip')
   AND (kind = 'address' OR length(line) >= 39)
 """
+
+_CLAIM_LINES = f"""
+s AS ({SCAN_CLAIM_LINES_SQL}),
+ids AS (SELECT DISTINCT log_id FROM ({CLASSIFY_LOG_REMOVALS_SQL}) r),
+c AS (SELECT s.*, ll.line, ids.log_id IS NOT NULL AS listed
+      FROM s JOIN landed_lines ll ON ll.file_name = s.file_name AND ll.line_no = s.line_no
+      LEFT JOIN ids ON ids.log_id = s.vx_pm_sk)
+"""
+
+REMOVE_LISTED_CLAIMS_SQL = f"""
+WITH {_CLAIM_LINES}
+SELECT file_name, line_no, line FROM c WHERE status = 'ok' AND NOT listed
+"""
+
+SCREEN_CLAIMS_SQL = f"""
+WITH {_CLAIM_LINES},
+v AS (SELECT *, CASE WHEN status = 'ok' THEN json_extract_string(line, '$.vx_date_of_loss') END AS dol,
+             CASE WHEN status = 'ok' THEN json_extract_string(line, '$.LX01_service_date') END AS dos FROM c)
+SELECT file_name, line_no,
+       CASE WHEN status <> 'ok' OR dol IS NULL OR dos IS NULL THEN 'quarantined'
+            WHEN listed THEN 'removed' WHEN dol > dos THEN 'violation' ELSE 'kept' END AS verdict
+FROM v
+"""
+
+FILL_MISSING_ZIP_SQL = f"""
+WITH {_PARSED_LOG},
+u AS (SELECT * FROM p WHERE kind = 'address' AND NOT contains(line, 'changed to') AND NOT contains(line, 'to add zip')),
+d AS (SELECT DISTINCT trim(regexp_replace(regexp_replace(upper(street), '-', ' ', 'g'), '\\s+', ' ', 'g')) AS s,
+             trim(regexp_replace(regexp_replace(upper(city), '-', ' ', 'g'), '\\s+', ' ', 'g')) AS c,
+             trim(regexp_replace(regexp_replace(upper(state), '-', ' ', 'g'), '\\s+', ' ', 'g')) AS st, zip5
+      FROM address_directory),
+zk AS (SELECT s, c, st, any_value(zip5) AS zip5 FROM d GROUP BY s, c, st HAVING count(*) = 1)
+SELECT u.file_name, u.line_no, u.log_id, zk.zip5,
+       CASE WHEN zk.zip5 IS NOT NULL THEN u.line || ' (to add zip ' || zk.zip5 || ')' ELSE u.line END AS out_line
+FROM u LEFT JOIN zk
+  ON zk.s = trim(regexp_replace(regexp_replace(upper(u.street), '-', ' ', 'g'), '\\s+', ' ', 'g'))
+ AND zk.c = trim(regexp_replace(regexp_replace(upper(u.city), '-', ' ', 'g'), '\\s+', ' ', 'g'))
+ AND zk.st = trim(regexp_replace(regexp_replace(upper(u.state), '-', ' ', 'g'), '\\s+', ' ', 'g'))
+"""

@@ -402,3 +402,93 @@ SELECT id, CAST(timezone('UTC', created_at) AS DATE) AS created_date,
                       (SELECT CAST(timezone('UTC', t) AS DATE) FROM as_of_t)) AS INTEGER) AS aging
 FROM w
 """
+
+
+def _norm_sql(x: str) -> str:
+    return f"trim(regexp_replace(regexp_replace(upper({x}), '-', ' ', 'g'), '\\s+', ' ', 'g'))"
+
+
+_SUFFIX_LIST = ("['ST', 'AVE', 'RD', 'DR', 'BLVD', 'LN', 'CT', 'WAY', 'PL', 'TER', 'PKWY', 'HWY', 'CIR', "
+                "'STREET', 'AVENUE', 'ROAD', 'DRIVE']")
+
+
+def _cut_sql(s: str) -> str:
+    pos = f"list_position(list_transform(string_split({s}, ' '), lambda x: list_contains({_SUFFIX_LIST}, x)), true)"
+    return f"CASE WHEN {pos} > 0 THEN array_to_string(string_split({s}, ' ')[1:{pos}], ' ') ELSE {s} END"
+
+
+_DIRECTORY_CTE = f"""
+d AS (SELECT DISTINCT {_norm_sql('street')} AS street, {_norm_sql('city')} AS city, {_norm_sql('state')} AS state,
+             zip5, zip4 FROM address_directory),
+by_place AS (SELECT street, city, state, any_value(zip5) AS zip5, any_value(zip4) AS zip4
+             FROM d GROUP BY street, city, state HAVING count(*) = 1),
+by_zip AS (SELECT street, zip5, any_value(city) AS city, any_value(state) AS state, any_value(zip4) AS zip4
+           FROM d GROUP BY street, zip5 HAVING count(*) = 1)
+"""
+
+STANDARDIZE_PATIENT_ADDRESS_SQL = f"""
+WITH {_WORKLIST_CTE},
+b AS (SELECT id, {_norm_sql("json_extract_string(content, '$.patient_addr1')")} AS bs,
+             {_norm_sql("json_extract_string(content, '$.patient_city')")} AS bc,
+             {_norm_sql("json_extract_string(content, '$.patient_state')")} AS bst,
+             substring(regexp_replace(json_extract_string(content, '$.patient_zip'), '[^0-9]', '', 'g'), 1, 5) AS bz
+      FROM w),
+bc AS (SELECT *, {_cut_sql('bs')} AS bcut FROM b),
+{_DIRECTORY_CTE},
+m AS (SELECT bc.id,
+             CASE WHEN t1.street IS NOT NULL THEN 1 WHEN t2.street IS NOT NULL THEN 2
+                  WHEN t3.street IS NOT NULL THEN 3 END AS match_tier,
+             coalesce(t1.street, t2.street, t3.street) AS street, coalesce(t1.city, t2.city, t3.city) AS city,
+             coalesce(t1.state, t2.state, t3.state) AS state,
+             CASE WHEN t1.street IS NOT NULL THEN t1.zip5 WHEN t2.street IS NOT NULL THEN t2.zip5 ELSE t3.zip5 END AS zip5,
+             CASE WHEN t1.street IS NOT NULL THEN t1.zip4 WHEN t2.street IS NOT NULL THEN t2.zip4 ELSE t3.zip4 END AS zip4
+      FROM bc
+      LEFT JOIN by_place t1 ON t1.street = bc.bs AND t1.city = bc.bc AND t1.state = bc.bst
+      LEFT JOIN by_zip t2 ON t2.street = bc.bs AND t2.zip5 = bc.bz
+      LEFT JOIN by_place t3 ON t3.street = bc.bcut AND t3.city = bc.bc AND t3.state = bc.bst)
+SELECT id, match_tier,
+       coalesce(street || ',' || city || ',' || state || ' ' || zip5 || coalesce(zip4, ''), '') AS std_address,
+       city, state
+FROM m
+"""
+
+RELEASE_CITY_FIXES_SQL = f"""
+WITH {_WORKLIST_CTE},
+c AS (SELECT id, json_extract_string(content, '$.claim_type') AS claim_type,
+             {_norm_sql("json_extract_string(content, '$.patient_addr1')")} AS ks,
+             substring(regexp_replace(json_extract_string(content, '$.patient_zip'), '[^0-9]', '', 'g'), 1, 5) AS kz
+      FROM w
+      WHERE contains(coalesce(nullif(notes, ''), nullif(json_extract_string(content, '$.holding_info'), ''),
+                              json_extract_string(content, '$.reject_info'),
+                              json_extract_string(content, '$.hodling_info')), 'bad city name:')),
+d AS (SELECT DISTINCT {_norm_sql('street')} AS street, zip5, {_norm_sql('city')} AS city,
+             {_norm_sql('state')} AS state FROM address_directory),
+k AS (SELECT street, zip5, any_value(city) AS city, any_value(state) AS state FROM d
+      GROUP BY street, zip5 HAVING count(*) = 1),
+m AS (SELECT c.id, c.claim_type, k.city AS new_city, k.state AS new_state, k.street IS NOT NULL AS updated
+      FROM c LEFT JOIN k ON k.street = c.ks AND k.zip5 = c.kz),
+g AS (SELECT count(*) FILTER (WHERE updated) = count(*) AND count(*) = count(*) FILTER (WHERE claim_type = '837P')
+             AND count(*) > 0 AS released FROM m)
+SELECT id, new_city, new_state, updated, (SELECT released FROM g) AS released FROM m
+"""
+
+FACILITY_WORKLIST_SQL = f"""
+WITH {_WORKLIST_CTE},
+r AS (SELECT cust_id, json_extract_string(content, '$.facility') AS incoming_name,
+             json_extract_string(content, '$.facility_npi') AS facility_npi
+      FROM w
+      WHERE contains(lower(coalesce(nullif(notes, ''), nullif(json_extract_string(content, '$.holding_info'), ''),
+                                    json_extract_string(content, '$.reject_info'),
+                                    json_extract_string(content, '$.hodling_info'))), 'facility name')),
+n AS (SELECT incoming_name, count(*) AS n FROM r GROUP BY incoming_name)
+SELECT DISTINCT r.cust_id, r.incoming_name, '' AS resolved_name, r.facility_npi, n.n
+FROM r JOIN n ON r.incoming_name IS NOT DISTINCT FROM n.incoming_name
+"""
+
+PROVIDER_NAMES_SQL = f"""
+WITH {_FLAGS_CTE}
+SELECT f.id, json_extract_string(f.content, '$.facility_npi') AS npi_used, r.organization_name AS legal_name,
+       r.other_names[1] AS other_name, false AS overridden
+FROM f LEFT JOIN provider_registry r ON r.npi = json_extract_string(f.content, '$.facility_npi')
+WHERE f.facility_issue
+"""
