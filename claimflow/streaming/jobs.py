@@ -4,8 +4,9 @@ Every job reads its table as a file stream, keeps its progress in a
 checkpoint folder and writes through ``foreachBatch`` into one folder per
 micro-batch id, overwriting that folder on a retry.  A batch replayed after
 a failure therefore rewrites exactly the same output, so a stop and restart
-neither loses nor repeats rows.  Stateful jobs keep their state in Spark's
-state store inside the checkpoint.
+neither loses nor repeats rows.  The payments job keeps its running totals
+in Spark's state store inside the checkpoint; the others keep compact
+per-batch results and merge them when the table is read.
 
 Each ``stream_*`` function runs the stream until the data available now is
 consumed (``trigger(availableNow=True)``) and returns the resulting table.
@@ -15,13 +16,11 @@ Passing the same ``out_dir`` again resumes from the checkpoint.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from claimflow.operators import claims as claim_ops
@@ -140,65 +139,26 @@ def _aggregating_writer(out_dir: str, reduce, name: str = "data") -> Callable[[D
     return write
 
 
-_LATEST_STATE = "latest_us long, rows string"
-# Rows travel through the state as JSON; keep timestamps to the microsecond.
-_ROW_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_LATEST_OUT = "cust_id long, pat_acct string, insurance_name string, row_json string"
-
-
-def _latest_state_function():
-    """The state function, built as a closure so that it ships to the Python
-    workers by value and they need no installed copy of this package."""
-
-    def keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """State: the group's latest instant and the rows at it.  A row
-        replaces nothing unless its time is at least that instant."""
-        latest, rows = (state.get if state.exists else (None, ""))
-        kept = rows.split("\n") if rows else []
-        changed = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = int(pdf["created_us"].max())
-            if latest is None or top > latest:
-                latest, kept, changed = top, [], True
-            if top == latest:
-                kept.extend(pdf.loc[pdf["created_us"] == latest, "row_json"].tolist())
-                changed = True
-        state.update((latest, "\n".join(kept)))
-        if changed:
-            n = len(kept)
-            yield pd.DataFrame({"cust_id": [key[0]] * n, "pat_acct": [key[1]] * n,
-                                "insurance_name": [key[2]] * n, "row_json": kept})
-
-    return keep_latest
-
-
 def stream_latest_responses(spark: SparkSession, root: str, out_dir: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Per account and payer, the actionable responses at the latest instant.
 
-    A custom stateful operator (``applyInPandasWithState``) keeps only the
-    rows at each group's latest instant, so state stays bounded by ties; a
-    group is re-emitted whenever its latest set changes, and the current table
-    takes each group's rows from its latest batch.
+    Each micro-batch keeps only its own latest rows per group (a group
+    maximum joined back with a semi join) and writes them under its batch id.
+    A group's latest rows overall are the kept rows at the greatest of those
+    per-batch instants, so a late row replaces nothing unless its time is at
+    least the group's latest, and ties and exact repeats stay.  The current
+    table is rewritten after every run from the kept rows, never from itself.
     """
     out_dir = _out(spark, out_dir, "latest")
     src = stream_table(spark, root, "claim_responses", max_files)
-    act = src.where(resp_ops.actionable_condition()).select(
-        "cust_id", "pat_acct", "insurance_name", F.unix_micros("created_at").alias("created_us"),
-        F.to_json(F.struct(*resp_ops.RESPONSE_COLUMNS), _ROW_JSON).alias("row_json"))
-    latest = act.groupBy("cust_id", "pat_acct", "insurance_name").applyInPandasWithState(
-        _latest_state_function(), _LATEST_OUT, _LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
-    _run(latest, out_dir, _batch_writer(out_dir), "update")
-    rows = _read_batches(spark, out_dir, latest.schema)
-    keys = ["cust_id", "pat_acct", "insurance_name"]
-    last = (rows.groupBy(*keys).agg(F.max("batch").alias("last_batch"))
-            .withColumnsRenamed({k: f"l_{k}" for k in keys}))
-    cond = [rows[k].eqNullSafe(last[f"l_{k}"]) for k in keys] + [rows["batch"] == last["last_batch"]]
-    current = rows.join(last, cond, "left_semi")
-    schema = src.select(*resp_ops.RESPONSE_COLUMNS).schema
-    return current.select(F.from_json("row_json", schema, _ROW_JSON).alias("r")).select("r.*")
+    act = src.where(resp_ops.actionable_condition()).select(*resp_ops.RESPONSE_COLUMNS)
+    _run(act, out_dir, _aggregating_writer(out_dir, lambda b: resp_ops.latest_responses(b)))
+    kept = _read_batches(spark, out_dir, act.schema).drop("batch")
+    current = resp_ops.latest_responses(kept)
+    path = os.path.join(out_dir, "current")
+    current.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stream_screen_claims(spark: SparkSession, root: str, out_dir: str | None = None,
