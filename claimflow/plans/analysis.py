@@ -200,3 +200,55 @@ SELECT a.file_name, a.addr_ok, t.id_ok,
        CASE WHEN a.addr_ok AND t.id_ok THEN 'verified' WHEN a.addr_ok THEN 'verified_addr' END AS route
 FROM a JOIN t ON a.file_name = t.file_name
 """
+
+
+def _csv_fields_sql(name: str) -> str:
+    """Fields of the data lines of one landed comma-separated file."""
+    return (f"""SELECT line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f
+               FROM landed_lines WHERE file_name = '{name}' AND line_no > 1""")
+
+
+def _field_sql(i: int) -> str:
+    f = f"f[{i}]"
+    return (f"CASE WHEN {f} = '' THEN NULL WHEN starts_with({f}, '\"') AND ends_with({f}, '\"') "
+            f"AND length({f}) >= 2 THEN replace({f}[2:-2], '\"\"', '\"') ELSE {f} END")
+
+
+_MANDATES_CTE = f"""
+mand AS (SELECT {_field_sql(1)} AS state, {_field_sql(2)} AS county,
+                TRY_CAST({_field_sql(3)} AS INTEGER) AS statefips, TRY_CAST({_field_sql(4)} AS INTEGER) AS countyfips,
+                TRY_CAST({_field_sql(5)} AS INTEGER) AS maskdays, TRY_CAST({_field_sql(7)} AS DOUBLE) AS cov
+         FROM ({_csv_fields_sql('county_mandates.csv')}))
+"""
+
+GEOCODE_COUNTIES_SQL = f"""
+WITH {_MANDATES_CTE},
+p AS (SELECT {_field_sql(1)} AS state, upper(trim({_field_sql(2)})) AS k, TRY_CAST({_field_sql(3)} AS INTEGER) AS rank,
+             TRY_CAST({_field_sql(4)} AS DOUBLE) AS lat, TRY_CAST({_field_sql(5)} AS DOUBLE) AS lon
+      FROM ({_csv_fields_sql('places.csv')})),
+best AS (SELECT state, k, arg_min(lat, rank) AS lat, arg_min(lon, rank) AS lon FROM p GROUP BY state, k)
+SELECT mand.state, mand.county, mand.statefips, mand.countyfips, best.lat, best.lon
+FROM mand LEFT JOIN best ON best.state = mand.state AND best.k = upper(trim(mand.county))
+"""
+
+COUNTY_MARGINS_SQL = f"""
+WITH {_MANDATES_CTE},
+v AS (SELECT TRY_CAST({_field_sql(1)} AS INTEGER) AS year, {_field_sql(3)} AS state_po,
+             TRY_CAST({_field_sql(5)} AS DOUBLE) AS fips_d, {_field_sql(8)} AS party,
+             TRY_CAST({_field_sql(9)} AS BIGINT) AS cv, TRY_CAST({_field_sql(10)} AS BIGINT) AS tv
+      FROM ({_csv_fields_sql('county_votes.csv')})),
+pv AS (SELECT year, state_po, printf('%05d', CAST(floor(fips_d) AS BIGINT)) AS fips,
+              CAST(sum(cv) FILTER (WHERE party = 'DEMOCRAT') AS BIGINT) AS dem,
+              CAST(sum(cv) FILTER (WHERE party = 'REPUBLICAN') AS BIGINT) AS rep,
+              count(*) FILTER (WHERE party = 'DEMOCRAT') AS nd, count(*) FILTER (WHERE party = 'REPUBLICAN') AS nr,
+              max(tv) AS total
+       FROM v WHERE year > 2015 AND party IN ('DEMOCRAT', 'REPUBLICAN') AND fips_d IS NOT NULL
+       GROUP BY year, state_po, printf('%05d', CAST(floor(fips_d) AS BIGINT))),
+m2 AS (SELECT state, county, printf('%02d%03d', statefips, countyfips) AS fips, maskdays, cov FROM mand
+       WHERE cov IS NOT NULL)
+SELECT pv.year, pv.state_po AS state, pv.fips, m2.county, pv.dem, pv.rep, pv.total,
+       CAST(100.0 AS DOUBLE) * (pv.dem - pv.rep) / pv.total AS margin_pct,
+       CAST(100.0 AS DOUBLE) * m2.cov AS coverage_pct, m2.maskdays
+FROM pv JOIN m2 ON m2.state = pv.state_po AND m2.fips = pv.fips
+WHERE pv.nd > 0 AND pv.nr > 0
+"""
