@@ -252,3 +252,21 @@ SELECT pv.year, pv.state_po AS state, pv.fips, m2.county, pv.dem, pv.rep, pv.tot
 FROM pv JOIN m2 ON m2.state = pv.state_po AND m2.fips = pv.fips
 WHERE pv.nd > 0 AND pv.nr > 0
 """
+
+COUNTY_MARGIN_FIT_SQL = f"""
+WITH cm AS ({COUNTY_MARGINS_SQL}),
+s AS (SELECT 'all' AS scope, margin_pct, coverage_pct FROM cm
+      UNION ALL
+      SELECT CAST(year AS VARCHAR) AS scope, margin_pct, coverage_pct FROM cm WHERE year IN (2016, 2020))
+SELECT scope, count(*) AS n, regr_slope(coverage_pct, margin_pct) AS slope,
+       regr_intercept(coverage_pct, margin_pct) AS intercept
+FROM s GROUP BY scope HAVING min(margin_pct) < max(margin_pct)
+"""
+
+COUNTY_SCATTER_SQL = f"""
+WITH cm AS ({COUNTY_MARGINS_SQL}), fit AS ({COUNTY_MARGIN_FIT_SQL})
+SELECT cm.year, cm.state, cm.fips, cm.margin_pct, cm.coverage_pct,
+       CASE WHEN cm.margin_pct >= 0 THEN 'dem' ELSE 'rep' END AS side,
+       fit.intercept + fit.slope * cm.margin_pct AS fitted
+FROM cm LEFT JOIN fit ON fit.scope = CAST(cm.year AS VARCHAR)
+"""

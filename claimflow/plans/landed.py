@@ -369,3 +369,31 @@ FROM u LEFT JOIN zk
  AND zk.c = trim(regexp_replace(regexp_replace(upper(u.city), '-', ' ', 'g'), '\\s+', ' ', 'g'))
  AND zk.st = trim(regexp_replace(regexp_replace(upper(u.state), '-', ' ', 'g'), '\\s+', ' ', 'g'))
 """
+
+
+def _claim_digest_sql() -> str:
+    from claimflow.plans.repair import _LINE_SUM
+
+    def s(k: str) -> str:
+        return f"json_extract_string(line, '$.{k}')"
+    required = " AND ".join(f"list_contains(ks, '{k}')" for k in claim_ops.REQUIRED_KEYS)
+    return f"""
+WITH s AS ({SCAN_CLAIM_LINES_SQL}),
+v AS (SELECT s.file_name, s.line_no, CASE WHEN json_valid(ll.line) THEN ll.line END AS line
+      FROM s JOIN landed_lines ll ON ll.file_name = s.file_name AND ll.line_no = s.line_no
+      WHERE s.status = 'ok'),
+c AS (SELECT *, json_keys(line) AS ks FROM v)
+SELECT file_name, line_no, {s('billing_provider_taxid')} AS taxid, {s('cust_id')} AS cust_id,
+       {s('pat_acct')} AS pat_acct, {s('claim_type')} AS claim_type, {s('patient_city')} AS city,
+       {s('total_charges')} AS total_charges,
+       coalesce({s('vx_carrier_claim_number')}, '') AS carrier_claim_number,
+       coalesce({s('vx_carrier_name')}, '') AS carrier_name, coalesce({s('vx_carrier_lob')}, '') AS carrier_lob,
+       coalesce({s('vx_date_of_loss')}, '') AS date_of_loss, coalesce({s('vx_pm_sk')}, '') AS pm_sk,
+       CASE WHEN coalesce({s('holding_info')}, '') <> '' THEN {s('holding_info')}
+            ELSE coalesce({s('reject_info')}, '') END AS hold_reason,
+       {_LINE_SUM.replace('content', 'line')} AS line_sum
+FROM c WHERE {required}
+"""
+
+
+CLAIM_DIGEST_SQL = _claim_digest_sql()
