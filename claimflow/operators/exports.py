@@ -68,8 +68,10 @@ def nest_service_lines(lines: DataFrame, width: int = 3) -> DataFrame:
     """Service-line rows back into per-claim ``LX{nnn}_{field}`` document keys.
 
     Lines are numbered by ``line_no``; ``width`` sets the zero padding.  The
-    per-claim map holds only that claim's own line fields.
+    per-claim map holds only that claim's own line fields, with keys sorted so
+    the JSON text is the same however the rows were shuffled.
     """
     key = F.concat(F.lit("LX"), F.format_string(f"%0{width}d", F.col("line_no")), F.lit("_"), F.col("field"))
-    g = lines.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct(key.alias("k"), F.col("value")))).alias("lines"))
+    entries = F.array_sort(F.collect_list(F.struct(key.alias("k"), F.col("value"))))
+    g = lines.groupBy("id").agg(F.map_from_entries(entries).alias("lines"))
     return g.select("id", F.size("lines").alias("n_keys"), F.to_json("lines").alias("lines_json"))

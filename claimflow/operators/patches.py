@@ -18,12 +18,13 @@ def fold_patches(patches: DataFrame) -> DataFrame:
     """One patch map per id: for a repeated key the highest step wins.
 
     The per-id map holds at most one entry per patched key, so the collect
-    is bounded by the number of keys a repair touches, not by the data.
+    is bounded by the number of keys a repair touches, not by the data.  Keys
+    are sorted, so merged documents serialize the same on every run.
     """
     latest = patches.groupBy("id", "key").agg(
         F.max_by(F.struct("value"), "step")["value"].alias("value"))
     return latest.groupBy("id").agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("patch"))
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value")))).alias("patch"))
 
 
 def apply_content_patches(claims: DataFrame, patches: DataFrame) -> DataFrame:
