@@ -100,3 +100,45 @@ def test_every_pending_document_parses(spark, data_root):
     for scale in ("sf0.01", "odd"):
         pending = Tables(spark, f"{data_root}/{scale}").pending_bills
         assert pending.where(parse_doc("content").isNull()).count() == 0, scale
+
+
+def py_placement_fields(lines):
+    """Long-form fields of placement files parsed with Python's csv module."""
+    import csv
+    from collections import Counter, defaultdict
+
+    files = defaultdict(dict)
+    for r in lines:
+        files[r["file_name"]][r["line_no"]] = r["line"]
+    out = {}
+    for fname, by_no in files.items():
+        header = by_no[1].strip().replace(" ", "").replace('"', "").upper()
+        counts = Counter(ch for ch in header if not re.match(r"\w", ch))
+        first = {}
+        for i, ch in enumerate(header):
+            first.setdefault(ch, i)
+        delim = max(counts, key=lambda ch: (counts[ch], -first[ch])) if counts else "|"
+        names = header.split(delim)
+        for no, line in by_no.items():
+            if no == 1:
+                continue
+            values = next(csv.reader([line], delimiter=delim, quotechar='"', doublequote=True))
+            row = {}
+            for i, n in enumerate(names):
+                row[n] = values[i] if i < len(values) else ""
+            for n, v in row.items():
+                if v != "":
+                    out[(fname, no, n)] = v
+    return out
+
+
+def test_placement_fields_match_csv_module(spark, data_root):
+    from claimflow.operators import placement
+
+    for scale in ("sf0.01", "sf0.1", "odd"):
+        landed = Tables(spark, f"{data_root}/{scale}").landed_lines
+        raw = landed.where(F.col("file_name").startswith("placement_") & F.col("file_name").endswith(".txt"))
+        want = py_placement_fields(raw.collect())
+        got = {(r["file_name"], r["line_no"], r["column_name"]): r["value"] for r in
+               placement.parse_placement_fields(placement.placement_records(landed)).collect()}
+        assert got == want, scale
