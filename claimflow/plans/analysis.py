@@ -138,7 +138,7 @@ def nest_service_lines(spark: SparkSession, root: str, width: int = 3) -> DataFr
     return exp_ops.nest_service_lines(lines, width)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for checking the jobs above.
+# DuckDB SQL stating what the jobs above return (tables as views under their names); the tests compare each job with it.
 
 _RETURN_CONFIG_TEXT = ", ".join(
     f"coalesce(CAST({c} AS VARCHAR), '') AS {c}" for c in exp_ops.RETURN_CONFIG_COLUMNS)

@@ -228,7 +228,7 @@ def run_ingest_placements(spark: SparkSession, root: str, out_dir: str,
     return {"header_audit": audit_path, "quarantine": q, "claims": out}
 
 
-# Reference SQL (DuckDB, tables as views under their names) for checking the jobs above.
+# DuckDB SQL stating what the jobs above return (tables as views under their names); the tests compare each job with it.
 
 CLASSIFY_LOG_REMOVALS_SQL = """
 WITH c AS (

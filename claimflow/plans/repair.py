@@ -253,7 +253,7 @@ def run_release_city_fixes(spark: SparkSession, root: str, out_dir: str, **param
     return result
 
 
-# Reference SQL (DuckDB, tables as views under their names) for checking the jobs above.
+# DuckDB SQL stating what the jobs above return (tables as views under their names); the tests compare each job with it.
 
 HOLD_SUMMARY_SQL = """
 SELECT json_extract_string(content, '$.holding_flag') AS holding_flag,

@@ -1,4 +1,4 @@
-"""Queries without reference SQL against plain-Python versions of their rules,
+"""Queries without DuckDB SQL against plain-Python versions of their rules,
 over every relevant row of the test tables."""
 
 from __future__ import annotations
