@@ -142,3 +142,60 @@ def test_placement_fields_match_csv_module(spark, data_root):
         got = {(r["file_name"], r["line_no"], r["column_name"]): r["value"] for r in
                placement.parse_placement_fields(placement.placement_records(landed)).collect()}
         assert got == want, scale
+
+
+def test_crosswalk_outcomes_and_patches_match_rules(spark, data_root):
+    import json
+
+    from claimflow.operators import patches
+
+    for scale in ("sf0.01", "odd"):
+        root = f"{data_root}/{scale}"
+        t = Tables(spark, root)
+        wl = repair.staged_worklist(spark, root)
+        docs = {r["id"]: r["content"] for r in wl.select("id", "content").collect()}
+        resolved, city, chg, zips = repair._repairs(wl, t)
+        res = {r["id"]: r["resolved_name"] for r in resolved.collect()}
+
+        # crosswalk: blank names filled from the resolved bill with the smallest id
+        cw = facility.facility_worklist(wl).collect()
+        filled = {(r["cust_id"], r["incoming_name"], r["facility_npi"]): r["resolved_name"]
+                  for r in facility.fill_facility_crosswalk(facility.facility_worklist(wl), wl, resolved).collect()}
+        for r in cw:
+            cands = sorted(i for i, name in res.items() if name is not None
+                           and json.loads(docs[i]).get("facility") == r["incoming_name"]
+                           and json.loads(docs[i]).get("facility_npi") == r["facility_npi"])
+            want = res[cands[0]] if cands else ""
+            assert filled[(r["cust_id"], r["incoming_name"], r["facility_npi"])] == want, scale
+
+        # outcome counts per repair
+        counts = {r["repair"]: (r["candidates"], r["changed"], r["remaining"])
+                  for r in repair.outcome_counts(wl, resolved, city, chg, zips).collect()}
+
+        def tally(pairs):
+            pairs = list(pairs)
+            changed = sum(1 for _, c in pairs if c)
+            return (len(pairs), changed, len(pairs) - changed)
+        want = {
+            "facility": tally((i, n is not None and n != json.loads(docs[i]).get("facility")) for i, n in res.items()),
+            "city": tally((r["id"], r["outcome"] == "repaired") for r in city.collect()),
+            "charges": tally((r["id"], r["outcome"] in ("repaired", "rejected")) for r in chg.collect()),
+            "zip": tally((r["id"], bool(r["changed"])) for r in zips.collect()),
+        }
+        assert counts == want, scale
+
+        # patches: highest step per key wins, merged over the stored document
+        p = repair.repair_patches(wl, resolved, city, chg, zips).collect()
+        merged = {r["id"]: (r["content"], r["changed"]) for r in
+                  patches.apply_content_patches(wl.select("id", "content"), spark.createDataFrame(
+                      p, patches.PATCH_SCHEMA)).collect()}
+        by_id = {}
+        for r in sorted(p, key=lambda r: r["step"]):
+            by_id.setdefault(r["id"], {})[r["key"]] = r["value"]
+        for i, text in docs.items():
+            doc = {k: (None if v is None else (json.dumps(v) if isinstance(v, (list, dict)) else
+                                               ("true" if v is True else "false" if v is False else str(v))))
+                   for k, v in json.loads(text).items()}
+            patch = by_id.get(i, {})
+            changed = any(k not in doc or doc[k] != v for k, v in patch.items())
+            assert merged[i] == ({**doc, **patch}, changed), (scale, i)
