@@ -102,3 +102,29 @@ def test_kept_plus_removed_is_the_input(spark, mid_dir):
     listed_but_bad_dates = landed.scan_claim_lines(spark, mid_dir).where("status = 'ok'").count() - kept
     assert kept + listed_but_bad_dates == scanned_ok
     assert removed_ok <= listed_but_bad_dates
+
+
+def test_sketch_estimates_within_five_percent(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from claimflow.functions.text import utc_date
+    from claimflow.sources.tables import Tables
+
+    for scale in ("sf0.1", "odd"):
+        root = f"{data_root}/{scale}"
+        cr = Tables(spark, root).claim_responses
+        exact = {(r["cust_id"], r["day"]): r["n"] for r in
+                 cr.groupBy("cust_id", utc_date("created_at").alias("day"))
+                 .agg(F.count_distinct("pat_acct").alias("n")).collect()}
+        approx = {(r["cust_id"], r["day"]): r["accounts"] for r in
+                  responses.approx_daily_response_accounts(spark, root).collect()}
+        assert approx.keys() == exact.keys()
+        for k, n in exact.items():
+            assert approx[k] == n if n < 100 else abs(approx[k] - n) <= 0.05 * n, (scale, k)
+        holds = {r["holding_flag"]: (r["records"], r["accounts"]) for r in repair.hold_summary(spark, root).collect()}
+        est = {r["holding_flag"]: (r["records"], r["accounts"]) for r in
+               repair.approx_hold_summary(spark, root).collect()}
+        assert holds.keys() == est.keys()
+        for flag, (records, accounts) in holds.items():
+            assert est[flag][0] == records
+            assert est[flag][1] == accounts if accounts < 100 else abs(est[flag][1] - accounts) <= 0.05 * accounts
