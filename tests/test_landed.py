@@ -140,8 +140,10 @@ def test_placement_claim_fields_and_payers(spark):
     assert (pay["n_payers"], pay["payer_names"], pay["own_payer"]) == (1, 'B|"Q"', "Northgate Recovery LLC")
     assert pay["total_paid"] == Decimal("7.25")
     doc = json.loads(placement.claim_document(claims_df).first()["claim_json"])
-    assert doc["OP0_payor_name"] == "Northgate Recovery LLC" and doc["OP1_employer_name"] == "ACME"
-    assert "OP2_payor_name" not in doc and doc["total_paid"] == "7.25"
+    assert doc["OP0_payer_name"] == "Northgate Recovery LLC" and doc["OP1_guarantor_employer"] == "ACME"
+    assert doc["OP1_payment"] == "7.25" and doc["OP0_payment"] == "5"
+    assert "OP2_payer_name" not in doc and doc["payment"] == "7.25" and doc["cust_id"] == "1"
+    assert doc["statement_period"] == "20160118-20160118" and doc["claim_type"] == "837I"
 
 
 def test_placement_header_verdicts(spark):
