@@ -87,21 +87,19 @@ def county_margins(votes: DataFrame, mandates: DataFrame, after_year: int = 2015
 def county_margin_fit(margins: DataFrame, years: Sequence[int] = (2016, 2020)) -> DataFrame:
     """Least-squares fit of coverage on margin: pooled and per listed year.
 
-    Each scope is one distributed aggregate (regression sums), so a fit never
-    needs its points in one place.
+    Each row is tagged with its scopes (``all`` and, for a listed year, that
+    year) and one aggregation computes every fit, so the margins are read
+    once and the regression sums are combined across tasks.
     """
-    def fit(df: DataFrame, scope: str) -> DataFrame:
-        return df.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.regr_slope("coverage_pct", "margin_pct").alias("slope"),
-            F.regr_intercept("coverage_pct", "margin_pct").alias("intercept"),
-            F.min("margin_pct").alias("lo"), F.max("margin_pct").alias("hi")
-        ).select(F.lit(scope).alias("scope"), "n", "slope", "intercept", "lo", "hi")
-
-    out = fit(margins, "all")
-    for y in years:
-        out = out.unionByName(fit(margins.where(F.col("year") == y), str(y)))
-    return out.where(F.col("lo") < F.col("hi")).drop("lo", "hi")
+    year_scope = F.when(F.col("year").isin(list(years)), F.col("year").cast("string"))
+    scoped = margins.select(F.explode(F.array(F.lit("all"), year_scope)).alias("scope"),
+                            "margin_pct", "coverage_pct").where(F.col("scope").isNotNull())
+    fits = scoped.groupBy("scope").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_slope("coverage_pct", "margin_pct").alias("slope"),
+        F.regr_intercept("coverage_pct", "margin_pct").alias("intercept"),
+        F.min("margin_pct").alias("lo"), F.max("margin_pct").alias("hi"))
+    return fits.where(F.col("lo") < F.col("hi")).select("scope", "n", "slope", "intercept")
 
 
 def county_scatter(margins: DataFrame, fits: DataFrame) -> DataFrame:
