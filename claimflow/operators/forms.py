@@ -17,11 +17,10 @@ CITY_PATTERN = r"[A-Z ]+, [A-Z]{2} \d{5}-\d{4}"
 def first_pages(forms: DataFrame) -> DataFrame:
     """Every distinct file with its page-1 text (NULL when it has no page 1).
 
-    Rows equal in file and page are copies, so one is kept."""
-    files = forms.select("file_name").distinct()
-    page1 = (forms.where(F.col("page") == 1).groupBy("file_name")
-             .agg(F.min("text").alias("text")))
-    return files.join(page1, "file_name", "left")
+    One grouped aggregate: rows equal in file and page are copies, so any
+    page-1 text of a file is its page-1 text."""
+    page1 = F.when(F.col("page") == 1, F.col("text"))
+    return forms.groupBy("file_name").agg(F.min(page1).alias("text"))
 
 
 def address_check(pages: DataFrame, box: str = AGENCY_BOX, city_line: str = AGENCY_CITY_LINE) -> DataFrame:
