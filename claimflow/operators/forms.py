@@ -23,28 +23,35 @@ def first_pages(forms: DataFrame) -> DataFrame:
     return forms.groupBy("file_name").agg(F.min(page1).alias("text"))
 
 
-def address_check(pages: DataFrame, box: str = AGENCY_BOX, city_line: str = AGENCY_CITY_LINE) -> DataFrame:
+def _address_columns(box: str, city_line: str) -> list:
     box_found = F.nullif(F.regexp_extract("text", BOX_PATTERN, 0), F.lit(""))
     city_found = F.nullif(F.regexp_extract("text", CITY_PATTERN, 0), F.lit(""))
-    p = pages.select("file_name", box_found.alias("box_found"), city_found.alias("city_found"))
-    ok = F.coalesce((F.col("box_found") == box) & (F.col("city_found") == city_line), F.lit(False))
-    return p.select("file_name", "box_found", "city_found", ok.alias("addr_ok"))
+    ok = F.coalesce((box_found == box) & (city_found == city_line), F.lit(False))
+    return [box_found.alias("box_found"), city_found.alias("city_found"), ok.alias("addr_ok")]
 
 
-def tax_id_check(pages: DataFrame, zip9: str = AGENCY_ZIP9) -> DataFrame:
+def _tax_id_columns(zip9: str) -> list:
     name_digits = digits_only("file_name")
     line_digits = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda ln: digits_only(ln))
     good = F.filter(line_digits, lambda d: (F.length(d) == 9) & (d != F.lit(zip9))
                     & (F.instr(name_digits, d) > 0))
     tax_id = F.when(F.col("text").isNotNull(), F.try_element_at(good, F.lit(1)))
-    p = pages.select("file_name", tax_id.alias("tax_id"))
-    return p.select("file_name", "tax_id", F.col("tax_id").isNotNull().alias("id_ok"))
+    return [tax_id.alias("tax_id"), tax_id.isNotNull().alias("id_ok")]
+
+
+def address_check(pages: DataFrame, box: str = AGENCY_BOX, city_line: str = AGENCY_CITY_LINE) -> DataFrame:
+    """First PO box and city line of page 1, and whether both are the agency's own."""
+    return pages.select("file_name", *_address_columns(box, city_line))
+
+
+def tax_id_check(pages: DataFrame, zip9: str = AGENCY_ZIP9) -> DataFrame:
+    """First page-1 line of nine digits (not the ZIP+4) found in the file name's digits."""
+    return pages.select("file_name", *_tax_id_columns(zip9))
 
 
 def verify_forms(pages: DataFrame, box: str = AGENCY_BOX, city_line: str = AGENCY_CITY_LINE,
                  zip9: str = AGENCY_ZIP9) -> DataFrame:
-    a = address_check(pages, box, city_line).select("file_name", "addr_ok")
-    t = tax_id_check(pages, zip9).select("file_name", "id_ok")
-    j = a.join(t, "file_name")
+    """Both checks in one pass over the pages, and the route of each form."""
+    checked = pages.select("file_name", *_address_columns(box, city_line), *_tax_id_columns(zip9))
     route = F.when(F.col("addr_ok") & F.col("id_ok"), "verified").when(F.col("addr_ok"), "verified_addr")
-    return j.select("file_name", "addr_ok", "id_ok", route.alias("route"))
+    return checked.select("file_name", "addr_ok", "id_ok", route.alias("route"))
