@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.llm import mixing, quality_rules, secret_scan, sharding
+from claimflow.llm import (decontamination, language_id, mixing, quality_model, quality_rules, secret_scan,
+                           sharding, simhash)
 from claimflow.llm.texts import read_corpus
 
 
@@ -26,3 +27,23 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a weighted mix of 1.5 times the corpus takes of every document."""
     return mixing.mix_sources(read_corpus(spark, tables_dir), weights=(3, 1, 2), share=1.5)
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document by a network trained on the labelled ones."""
+    return quality_model.score_quality(read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "labels"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language_id.identify_languages(read_corpus(spark, tables_dir))
+
+
+def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and items of the benchmark found in every document."""
+    return decontamination.find_contamination(read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "benchmark"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.group_near_duplicates(read_corpus(spark, tables_dir), shingle=3, max_bits=2)
