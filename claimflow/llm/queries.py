@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.llm import (decontamination, language_id, mixing, quality_model, quality_rules, secret_scan,
-                           sharding, simhash)
+from claimflow.llm import (decontamination, language_id, mixing, passage_dedup, quality_model, quality_rules,
+                           secret_scan, sharding, simhash)
 from claimflow.llm.texts import read_corpus
 
 
@@ -47,3 +47,8 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.group_near_duplicates(read_corpus(spark, tables_dir), shingle=3, max_bits=2)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's digest without passages of 50 words that a smaller document has."""
+    return passage_dedup.remove_repeated_passages(read_corpus(spark, tables_dir), window=50).drop("kept_text")
