@@ -18,14 +18,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.passages import (NO_ID, among_all, by_document, covered, identified, pack_places,
-                                    repeats_in_batch, window_hashes)
+from claimflow.llm.passages import (NO_ID, PLACE_TYPES, among_all, by_document, covered, identified, one_per_key,
+                                    pack_places, place_rows, repeats_in_batch, window_hashes)
 
 #: Every number modulo PERIOD is a difference of two of these.
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
-PLACE_NAMES = ["key", "id", "place", "run", "known"]
-PLACE_TYPES = "key long, id long, place long, run int, known boolean"
 
 
 def word_codes(text: str) -> np.ndarray:
@@ -34,19 +32,8 @@ def word_codes(text: str) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _rows(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, runs: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
-    """Rows to compare by key; rows already known to repeat get a key of their own to spread them."""
-    keys = np.where(known, places * 0x5851F42D4C957F2D + ids, keys.view(np.int64))
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(places), pa.array(runs.astype(np.int32)),
-                                       pa.array(known)], names=PLACE_NAMES)
-
-
 def anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Anchors of a batch of documents, each value at most once as a row that must still be compared.
-
-    Among equal anchors of a batch one stands for all, so that a passage
-    shared by any number of documents makes one row per batch to compare.
-    """
+    """Anchors of a batch of documents: hashes of short word runs at the cover positions."""
     length = window - PERIOD + 1
     in_cover = np.isin(np.arange(PERIOD), COVER)
     for batch in batches:
@@ -61,14 +48,7 @@ def anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
             ids.append(np.full(len(at), doc_id, np.int64))
             places.append(pack_places(np.int64(text_key), at))
         if keys:
-            key, doc, place = map(np.concatenate, (keys, ids, places))
-            order = np.argsort(key, kind="stable")
-            key, doc, place = key[order], doc[order], place[order]
-            first, repeats = repeats_in_batch(key)
-            yield _rows(key, doc, place, np.ones(len(key)), repeats & ~first)
-            # The one that stands for the others is itself known to repeat: say so in a second row.
-            own = first & repeats
-            yield _rows(key[own], doc[own], place[own], np.ones(own.sum()), np.ones(own.sum(), bool))
+            yield from one_per_key(*map(np.concatenate, (keys, ids, places)))
 
 
 def window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -97,14 +77,14 @@ def window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
         first, _ = repeats_in_batch(key)
         least = doc[np.flatnonzero(first)][np.cumsum(first) - 1] if len(key) else doc
         known = doc > least
-        yield _rows(key[~known], doc[~known], place[~known], np.ones((~known).sum()), np.zeros((~known).sum(), bool))
+        yield place_rows(key[~known], doc[~known], place[~known], np.ones((~known).sum()), np.zeros((~known).sum(), bool))
         order = np.lexsort((place[known], doc[known]))
         doc, place = doc[known][order], place[known][order]
         start = np.ones(len(doc), bool)
         start[1:] = (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)
         at = np.flatnonzero(start)
         runs = np.diff(np.append(at, len(doc)))
-        yield _rows(np.zeros(len(at), np.uint64), doc[at], place[at], runs, np.ones(len(at), bool))
+        yield place_rows(np.zeros(len(at), np.uint64), doc[at], place[at], runs, np.ones(len(at), bool))
 
 
 def kept_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -7,12 +7,16 @@ position, which tells documents apart whose ids repeat.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NO_ID = -(1 << 63)
 POSITION_BITS = 40
+PLACE_TYPES = "key long, id long, place long, run int, known boolean"
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -64,6 +68,28 @@ def repeats_in_batch(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, ~(first & last)
 
 
+def place_rows(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, runs: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+    """Rows to compare by key; rows already known to repeat get a key of their own, which spreads them."""
+    keys = np.where(known, places * 0x5851F42D4C957F2D + ids, keys.view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(places), pa.array(runs.astype(np.int32)),
+                                       pa.array(known)], names=["key", "id", "place", "run", "known"])
+
+
+def one_per_key(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A batch's places, with one row per key that must still be compared with other batches.
+
+    That row stands for all equal keys of the batch, so a passage shared by
+    any number of documents makes one row per batch.  Where a key repeats
+    within the batch, all its places are known to repeat and say so.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys, ids, places = keys[order], ids[order], places[order]
+    first, repeats = repeats_in_batch(keys)
+    for chosen, known in ((first, False), (repeats, True)):
+        n = int(chosen.sum())
+        yield place_rows(keys[chosen], ids[chosen], places[chosen], np.ones(n), np.full(n, known))
+
+
 def by_document(places: DataFrame, *columns: str) -> DataFrame:
     """Places gathered per document: ``at`` lists (position, columns...), bounded by the document's length."""
     position = F.col("place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int").alias("position")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.llm import (decontamination, language_id, mixing, passage_dedup, quality_model, quality_rules,
-                           secret_scan, sharding, simhash)
+                           secret_scan, sharding, simhash, suffix_dedup)
 from claimflow.llm.texts import read_corpus
 
 
@@ -52,3 +52,8 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's digest without passages of 50 words that a smaller document has."""
     return passage_dedup.remove_repeated_passages(read_corpus(spark, tables_dir), window=50).drop("kept_text")
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's digest without strings of 200 bytes that occur more than once."""
+    return suffix_dedup.remove_repeated_strings(read_corpus(spark, tables_dir), window=200).drop("kept")
