@@ -34,17 +34,12 @@ def build_session(master: str | None = None, app: str = "claimflow",
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster for checkpoints and written tables.
 
-    It is taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder); jobs never fall back to a machine-local folder.
+    It is the session's checkpoint folder (``spark.checkpoint.dir`` or the
+    one set on the context), or else the warehouse folder, which every
+    executor has to reach as well.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running this job")
-    return path
+    return (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
