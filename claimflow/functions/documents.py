@@ -1,7 +1,7 @@
 """Expressions over claim documents.
 
 A claim document is a flat JSON object stored as text.  It is read into a
-``map<string,string>``: JSON strings as they are, numbers in plain digits,
+``map<string,string>``: JSON strings as they are, numbers as written,
 JSON null as a NULL value, and an absent key as a missing entry.
 """
 
@@ -17,15 +17,22 @@ DOC_TYPE = "map<string,string>"
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_doc(text: Column | str) -> Column:
-    """Parse JSON object text into a string map (NULL when malformed)."""
-    return F.from_json(col_of(text), DOC_TYPE, JSON_OPTIONS)
+# Everything up to the next number outside of strings, then that number.
+BARE_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+               r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?![0-9.eE+-])')
+
 
+def parse_doc(text: Column | str) -> Column:
+    """Parse text that is one JSON object as a whole into a string map (NULL otherwise).
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the whole text is one JSON object."""
-    t = col_of(text)
-    return parse_doc(t).isNotNull() & t.rlike(r"^\s*\{.*\}\s*$")
+    Numbers are quoted first and so keep their spelling.  The text is parsed
+    as the only element of an array, as anything after the object makes the
+    array malformed or longer.
+    """
+    quoted = F.regexp_replace(col_of(text), BARE_NUMBER, '$1"$2"')
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), f"array<{DOC_TYPE}>", JSON_OPTIONS)
+    only = F.get(F.filter(F.array(parsed), lambda docs: F.size(docs) == 1), F.lit(0))
+    return F.when(col_of(text).rlike(r"(?s)^\s*\{.*\}\s*$"), F.get(only, F.lit(0)))
 
 
 def field(doc: Column | str, key: str) -> Column:
@@ -56,7 +63,7 @@ def line_charge_sum(doc: Column | str) -> Column:
         F.map_values(line_charge_entries(doc)), zero,
         lambda acc, v: (acc + F.coalesce(F.trim(v).try_cast("decimal(38,6)"), zero))
         .cast("decimal(38,6)"))
-    return total.cast("decimal(18,2)")
+    return total.try_cast("decimal(18,2)")
 
 
 def line_charge_count(doc: Column | str) -> Column:
@@ -70,6 +77,15 @@ def merge_doc(doc: Column | str, patch: Column | str) -> Column:
     return F.map_concat(keep, p)
 
 
-def doc_json(doc: Column | str) -> Column:
-    """Serialize a document map back to JSON text (NULL values kept as null)."""
-    return F.to_json(col_of(doc))
+def edit_json(text: Column | str, patch: Column | str) -> Column:
+    """JSON object text with the entries of ``patch`` (a string map) set.
+
+    Members with a patched key are cut out of the text and the new ones
+    appended, so all other members keep their spelling and type.
+    """
+    value = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,{}\[\]"]++)'
+    body = F.regexp_replace(F.regexp_replace(col_of(text), r"^\s*\{\s*", ","), r"\s*\}\s*$", "")
+    rest = F.aggregate(F.map_keys(col_of(patch)), body, lambda left, key: F.regexp_replace(
+        left, F.concat(F.lit(r',\s*"\Q'), key, F.lit(r'\E"\s*:\s*' + value)), F.lit("")))
+    members = F.concat(rest, F.lit(","), F.regexp_replace(F.to_json(col_of(patch)), r"^\{|\}$", ""))
+    return F.concat(F.lit("{"), F.regexp_replace(members, r"^[,\s]+|[,\s]+$", ""), F.lit("}"))

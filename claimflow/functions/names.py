@@ -1,112 +1,53 @@
-"""Company-name shortening by ordered rule tables.
+"""Shortening of company names that do not fit a fixed-width field.
 
-A name is cleaned (punctuation, legal-form cut, repeated words), then the
-substring rules run in order.  Only when the result is still longer than the
-limit do the whole-word rules and the compass rules run; a name still too
-long after them is wrapped in square brackets.  Rules are case-sensitive
-and fire in table order, so an earlier rule can pre-empt a later one
-(``WEST VIRGINIA`` becomes ``WEST VA`` because ``VIRGINIA`` comes first).
+Only names over the limit change.  Punctuation goes, the name ends before its
+legal form or trade name, and repeated words stay once.  If that is not
+enough, common business words get their postal abbreviations, then the words
+of places and directions.  A name that is still too long is put in square
+brackets for someone to look at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimflow.functions.text import collapse_blanks, cut_before_word, dedupe_words, strip_punctuation
-
-# Legal-form and attention words: a name is cut from the first of them.
-NAME_ALIASES = ("DBA", "LLC", "INC", "COMPANY", "CO", "CORP", "CORPORATION", "ATTN", "PC", "FKA")
-
-# Substring rules (pattern, replacement), applied in this order to every name.
-SUBSTRING_RULES: tuple[tuple[str, str], ...] = (
-    ("ALABAMA", "AL"), ("ALASKA", "AK"), ("ARIZONA", "AZ"), ("ARKANSAS", "AR"),
-    ("ARMED FORCES PACIFIC", "AP"), ("CALIFORNIA", "CA"), ("COLORADO", "CO"),
-    ("CONNECTICUT", "CT"), ("DELAWARE", "DE"), ("DISTRICT OF COLUMBIA", "DC"),
-    ("FLORIDA", "FL"), ("GEORGIA", "GA"), ("HAWAII", "HI"), ("IDAHO", "ID"), ("ILLINOIS", "IL"),
-    ("INDIANA", "IN"), ("IOWA", "IA"), ("KANSAS", "KS"), ("KENTUCKY", "KY"), ("LOUISIANA", "LA"),
-    ("MAINE", "ME"), ("MARYLAND", "MD"), ("MASSACHUSETTS", "MA"), ("MICHIGAN", "MI"),
-    ("MINNESOTA", "MN"), ("MISSISSIPPI", "MS"), ("MISSOURI", "MO"), ("MONTANA", "MT"),
-    ("NEBRASKA", "NE"), ("NEVADA", "NV"), ("NEW HAMPSHIRE", "NH"), ("NEW JERSEY", "NJ"),
-    ("NEW MEXICO", "NM"), ("NEW YORK", "NY"), ("NORTH CAROLINA", "NC"), ("NORTH DAKOTA", "ND"),
-    ("OHIO", "OH"), ("OKLAHOMA", "OK"), ("OREGON", "OR"), ("PENNSYLVANIA", "PA"),
-    ("RHODE ISLAND", "RI"), ("SOUTH CAROLINA", "SC"), ("SOUTH DAKOTA", "SD"), ("TENNESSEE", "TN"),
-    ("TEXAS", "TX"), ("UTAH", "UT"), ("VERMONT", "VT"), ("VIRGINIA", "VA"), ("VIRGIN ISLANDS", "VI"),
-    ("WASHINGTON", "WA"), ("WEST VIRGINIA", "WV"), ("WISCONSIN", "WI"), ("WYOMING", "WY"),
-    ("CORPORATION", "CORP"), ("COMPANY", "CO"), ("INSURANCE", "INS"), ("LLC", ""),
-    ("MANAGEMENT", "MGMT"), ("GROUP", "GRP"), ("SOLUTION", "SOLN"), ("SERVICE", "SVC"),
-    ("EMPLOYMENT", "EMPL"), ("DEPARTMENT", "DEPT"), ("COM PANY", ""), ("SCHOOL", "SCH"),
-    ("METROPOLITAN ATLANTA RAPID TRANSIT AUTHORITY", "MARTA"), ("GENERAL PARTNERSHIP", "GP"),
-    ("LIMITED PARTNERSHIP", "LP"), ("LIMITED LIABILITY PARTNERSHIP", "LLP"), ("EMERGENCY", "EMERG"),
-    ("PARTNER", "PTNR"), ("CHICAGO TRANSIT AUTHORITY", "CTA"), ("TECHNOLOGY", "TECH"),
-    ("TECHNOLOGIES", "TECH"), ("INCORPORATED", "INC"), ("CORPORATIO", ""), ("ASSOCIATION", "ASSOC"),
-    ("CONDOMINIUM", "CONDO"),
-)
-
-# Whole-word rules (word, replacement), applied in order when a name is still too long.
-WORD_RULES: tuple[tuple[str, str], ...] = (
-    ("HLDG", ""), ("GRP", ""), ("CORP", ""), ("CO", ""), ("LTD", ""), ("INC", ""), ("LLP", ""),
-    ("LP", ""), ("COOPERATIVE", "COOP"), ("ASSOCIATES", "ASSOC"), ("MOUNT", "MT"),
-    ("ADMINISTRATIVE", "ADMIN"), ("DISTRIBUTORS", "DISTRB"), ("DISTRIBUTOR", "DISTRB"),
-    ("HEIGHTS", "HTS"), ("HEIGHT", "HTS"), ("DEVELOPMENT", "DEV"), ("TRANSPORT", "TPT"),
-    ("HOLDINGS", "HLDGS"), ("HOLDING", "HLDG"), ("COUNTY", "CTY"), ("CONTINENTAL", "CONTL"),
-    ("AND", "&"), ("FOUNDATION", "FDN"), ("CONSTRUCTION", "CONSTR"), ("EQUIPMENT", "EQ"),
-    ("AIR CONDITIONING", "AC"), ("COMMUNITY", "CMTY"), ("BOARD", "BRD"), ("EDUCATION", "EDU"),
-    ("EDUCATIONAL", "EDU"), ("AUTOMOTIVE", "AUTO"), ("CENTER", "CTR"), ("MAINTENANCE", "MNT"),
-    ("ASSOCIATED", "ASSOC"), ("AUTHORITY", "AUTH"), ("ENGLAND", "ENG"), ("TRANSIT", "TRNST"),
-    ("MEDICINE", "MED"), ("UNIVERSITY", "UNI"), ("PHYS", ""), ("ADDRE", ""), ("ATLANTA", "ATL"),
-    ("HOME CARE", "HOMECARE"), ("EMPLOYEE", "EMPL"), ("EMPLOYEES", "EMPL"),
-    ("INTERNATIONAL", "INTL"), ("BUILDING", "BLDG"), ("CONTRACTORS", "CONTRS"),
-    ("CONTRACTOR", "CONTR"), ("C O", "CO"), ("MANUFACTURING", "MFG"), ("SYSTEM", "SYS"),
-    ("SYSTEMS", "SYS"), ("MEDICAL", "MED"), ("PROGRAM", "PROG"), ("DIVISION", "DIV"),
-    ("INVENTORY", "INVEN"), ("I", ""), ("II", ""), ("III", ""), ("IV", ""), ("V", ""),
-    ("COMMUNICATIONS", "COMMS"), ("INTERNATIONALINC", "INTL"), ("PROFESSIONAL", "PROF"),
-    ("SOLUTIO", "SOLN"), ("QUALITY", "QLTY"), ("QUANTITY", "QNTY"),
-)
-
-# Compass words (word, abbreviation), applied last as whole words.
-COMPASS_RULES: tuple[tuple[str, str], ...] = (
-    ("EAST", "E"), ("WEST", "W"), ("NORTH", "N"), ("SOUTH", "S"),
-    ("NORTHEAST", "NE"), ("NORTHWEST", "NW"), ("SOUTHEAST", "SE"), ("SOUTHWEST", "SW"),
-)
+from claimflow.functions.text import cut_before_word, dedupe_words, strip_punctuation, words
 
+# Words that end the name proper: legal forms, and "doing business as".
+NAME_ENDS = ("CORP", "CORPORATION", "DBA", "INC", "INCORPORATED", "LLC", "LLP", "LTD", "PC", "PLLC")
 
-def clean_name(c: Column) -> Column:
-    """Punctuation to blanks, ``C O`` to ``CO``, cut at the first alias word,
-    then repeated words removed."""
-    text = strip_punctuation(c)
-    text = F.regexp_replace(text, r"\bC O\b", "CO")
-    return dedupe_words(cut_before_word(text, NAME_ALIASES))
+# Business words of the work logs with abbreviations in the style of the postal addressing standards.
+BUSINESS_WORDS = {
+    "ASSOCIATES": "ASSOC", "ASSOCIATION": "ASSN", "CENTER": "CTR", "CENTERS": "CTRS", "CLINIC": "CLN", "CLINICS": "CLNS",
+    "COMMUNITY": "CMNTY", "COMPANY": "CO", "DEVELOPMENT": "DEV", "DIAGNOSTIC": "DIAG", "FAMILY": "FMLY",
+    "FOUNDATION": "FNDN", "GENERAL": "GEN", "GROUP": "GRP", "HEALTH": "HLTH", "HOSPITAL": "HOSP", "HOSPITALS": "HOSPS",
+    "INSURANCE": "INS", "MEDICAL": "MED", "MEMORIAL": "MEM", "ORTHOPEDIC": "ORTHO", "PARTNERS": "PTNRS",
+    "PEDIATRIC": "PED", "REGIONAL": "REGL", "REHABILITATION": "REHAB", "SERVICES": "SVCS", "SURGICAL": "SURG",
+    "SYSTEM": "SYS"}
 
+# Street-name words and directions, abbreviated last as they tell places apart.
+PLACE_WORDS = {
+    "BEND": "BND", "CREEK": "CRK", "EAST": "E", "GROVE": "GRV", "HARBOR": "HBR", "HILLS": "HLS", "HOLLOW": "HOLW",
+    "NORTH": "N", "NORTHEAST": "NE", "NORTHWEST": "NW", "POINT": "PT", "RIDGE": "RDG", "SOUTH": "S", "SOUTHEAST": "SE",
+    "SOUTHWEST": "SW", "SUMMIT": "SMT", "VALLEY": "VLY", "WEST": "W"}
 
-def _rule_array(rules: Sequence[tuple[str, str]]) -> Column:
-    return F.array(*[F.struct(F.lit(p).alias("p"), F.lit(v).alias("v")) for p, v in rules])
 
-
-def apply_substring_rules(c: Column, rules: Sequence[tuple[str, str]] = SUBSTRING_RULES) -> Column:
-    """Each rule replaces every occurrence of its text, then blanks collapse."""
-    return F.aggregate(_rule_array(rules), c,
-                       lambda acc, r: collapse_blanks(F.replace(acc, r["p"], r["v"])))
-
-
-def apply_word_rules(c: Column, rules: Sequence[tuple[str, str]]) -> Column:
-    """Each rule replaces its text where it stands as whole words."""
-    regex_rules = [(r"\b" + w + r"\b", v) for w, v in rules]
-    return F.aggregate(_rule_array(regex_rules), c,
-                       lambda acc, r: collapse_blanks(F.regexp_replace(acc, r["p"], r["v"])))
+def replace_words(text: Column, abbreviations: dict[str, str]) -> Column:
+    """Each whole word that has an abbreviation, in any case, replaced by it."""
+    known = F.create_map(*[F.lit(x) for pair in abbreviations.items() for x in pair])
+    return F.array_join(F.transform(words(text), lambda w: F.coalesce(F.try_element_at(known, F.upper(w)), w)), " ")
 
 
 def abbreviate_name(c: Column, limit: int = 30) -> Column:
-    """Shortened name; bracketed when no rule tier brings it within ``limit``.
-
-    The rule tables are literal arrays folded with ``aggregate``; the second
-    tier runs only for names the first tier leaves too long.
-    """
-    first = apply_substring_rules(clean_name(c))
-    second = apply_word_rules(apply_word_rules(first, WORD_RULES), COMPASS_RULES)
-    return (F.when(c.isNull(), F.lit(None))
-            .when(F.length(first) <= limit, first)
-            .when(F.length(second) <= limit, second)
-            .otherwise(F.concat(F.lit("["), second, F.lit("]"))))
+    """The name itself within ``limit`` characters, else the mildest shortening that fits, else bracketed."""
+    plain = strip_punctuation(c)
+    cut = cut_before_word(plain, NAME_ENDS)
+    proper = dedupe_words(F.when(cut == "", plain).otherwise(cut))
+    business = replace_words(proper, BUSINESS_WORDS)
+    places = replace_words(business, PLACE_WORDS)
+    return (F.when(c.isNull() | (F.length(c) <= limit), c)
+            .when(F.length(proper) <= limit, proper)
+            .when(F.length(business) <= limit, business)
+            .when(F.length(places) <= limit, places)
+            .otherwise(F.concat(F.lit("["), places, F.lit("]"))))

@@ -70,6 +70,11 @@ def dedupe_words(c: Column | str) -> Column:
     return F.array_join(F.array_distinct(words(c)), " ")
 
 
+def trim_space(c: Column | str) -> Column:
+    """Text without white space of any ASCII kind at its ends."""
+    return F.btrim(col_of(c), F.lit(" \t\n\r\x0b\x0c"))
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session zone."""
     local = col_of(ts).cast("timestamp_ntz")
@@ -78,12 +83,7 @@ def utc_date(ts: Column | str) -> Column:
 
 def round_whole(c: Column | str, precision: int = 18) -> Column:
     """Round a decimal half away from zero to whole units, as ``decimal(p,0)``."""
-    return F.round(col_of(c).cast("decimal(38,6)"), 0).cast(f"decimal({precision},0)")
-
-
-def to_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
-    """Read text as a decimal; NULL when it is not a number."""
-    return F.trim(col_of(c)).try_cast(f"decimal({precision},{scale})")
+    return F.round(col_of(c).cast("decimal(38,6)"), 0).try_cast(f"decimal({precision},0)")
 
 
 def format_date(c: Column | str) -> Column:

@@ -20,9 +20,8 @@ def scan_claim_lines(landed: DataFrame) -> DataFrame:
     """
     lines = claim_lines(landed)
     doc = parse_doc("line")
-    whole = F.col("line").rlike(r"^\s*\{.*\}\s*$")
     parsed = lines.select("file_name", "line_no", "line",
-                          F.when(whole, doc).alias("doc"))
+                          doc.alias("doc"))
     ok = F.col("doc").isNotNull()
     return parsed.select(
         "file_name", "line_no",

@@ -79,7 +79,7 @@ def county_margins(votes: DataFrame, mandates: DataFrame, after_year: int = 2015
         "year", F.col("state_po").alias("state"), "fips", "county",
         F.col("dem").cast("bigint").alias("dem"), F.col("rep").cast("bigint").alias("rep"),
         F.col("total").cast("bigint").alias("total"),
-        (F.lit(100.0) * (F.col("dem") - F.col("rep")) / F.col("total")).alias("margin_pct"),
+        F.try_divide(F.lit(100.0) * (F.col("dem") - F.col("rep")), F.col("total")).alias("margin_pct"),
         (F.lit(100.0) * F.col("maskcoverage")).alias("coverage_pct"),
         "maskdays")
 

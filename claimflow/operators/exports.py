@@ -72,6 +72,8 @@ def nest_service_lines(lines: DataFrame, width: int = 3) -> DataFrame:
     the JSON text is the same however the rows were shuffled.
     """
     key = F.concat(F.lit("LX"), F.format_string(f"%0{width}d", F.col("line_no")), F.lit("_"), F.col("field"))
-    entries = F.array_sort(F.collect_list(F.struct(key.alias("k"), F.col("value"))))
-    g = lines.groupBy("id").agg(F.map_from_entries(entries).alias("lines"))
+    # Differently padded keys can name one field twice (LX1_charge, LX01_charge): the greater value stays.
+    single = lines.groupBy("id", key.alias("k")).agg(F.max("value").alias("value"))
+    entries = F.array_sort(F.collect_list(F.struct("k", "value")))
+    g = single.groupBy("id").agg(F.map_from_entries(entries).alias("lines"))
     return g.select("id", F.size("lines").alias("n_keys"), F.to_json("lines").alias("lines_json"))

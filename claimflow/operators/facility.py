@@ -109,7 +109,8 @@ def facility_patches(worklist: DataFrame, resolved: DataFrame, step: int = 1) ->
     """Patch ``facility`` with the resolved name; a sole issue releases the hold."""
     flags = with_issue_flags(worklist).select("id", "sole_issue")
     r = resolved.where(F.col("resolved_name").isNotNull()).join(flags, "id", "left")
-    base = F.array(F.struct(F.lit("facility").alias("key"), F.col("resolved_name").alias("value")))
+    base = F.array(F.struct(F.lit("facility").alias("key"), F.col("resolved_name").alias("value")),
+                   F.struct(F.lit("reject_flag").alias("key"), F.lit("N").alias("value")))
     entries = F.when(F.col("sole_issue"), F.concat(base, F.array(*release_entries()))).otherwise(base)
     return (r.select("id", F.lit(step).alias("step"), F.explode(entries).alias("e"))
             .select("id", "step", "e.key", "e.value"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.documents import merge_doc, parse_doc
+from claimflow.functions.documents import edit_json, merge_doc, parse_doc
 
 PATCH_SCHEMA = "id long, step int, key string, value string"
 
@@ -39,16 +39,16 @@ def apply_content_patches(claims: DataFrame, patches: DataFrame) -> DataFrame:
         | ~F.try_element_at(F.col("doc"), e["key"]).eqNullSafe(e["value"]))
     return joined.select("id", F.when(F.col("doc").isNull(), F.lit(None))
                          .otherwise(merge_doc("doc", patch)).alias("content"),
-                         F.coalesce(changed, F.lit(False)).alias("changed"))
+                         F.coalesce(changed, F.lit(False)).alias("changed"), patch.alias("patch"))
 
 
 def patched_snapshot(claims: DataFrame, merged: DataFrame) -> DataFrame:
-    """The claim table with changed documents replaced by their merged JSON text.
+    """The claim table with the patches of changed documents set in their JSON text.
 
-    Unchanged claims keep their stored text exactly.
+    Unchanged claims, and members without a patch, keep their stored text.
     """
-    m = merged.where("changed").select("id", F.to_json("content").alias("new_content"))
+    m = merged.where("changed").select("id", "patch")
     out = claims.join(m, "id", "left")
-    cols = [F.coalesce(F.col("new_content"), F.col("content")).alias("content") if c == "content"
-            else F.col(c) for c in claims.columns]
+    text = F.when(F.col("patch").isNotNull(), edit_json("content", "patch")).otherwise(F.col("content"))
+    cols = [text.alias("content") if c == "content" else F.col(c) for c in claims.columns]
     return out.select(*cols)

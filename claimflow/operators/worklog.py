@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.names import abbreviate_name
+from claimflow.functions.text import trim_space
 from claimflow.functions.text import normalize_address_text
 from claimflow.operators.addresses import normalized_directory, unique_by_key
 from claimflow.sources.landed import worklog_lines
@@ -31,10 +32,10 @@ def parse_work_log(landed: DataFrame) -> DataFrame:
         F.when(is_name, "name").otherwise("address").alias("kind"),
         F.when(is_name, F.regexp_extract("body", NAME_LINE, 1))
         .otherwise(F.regexp_extract("body", ADDRESS_LINE, 1)).alias("log_id"),
-        F.when(is_name, F.trim(F.regexp_extract("body", NAME_LINE, 2))).alias("name"),
-        F.when(~is_name, F.trim(F.try_element_at(parts, F.lit(1)))).alias("street"),
-        F.when(~is_name, F.trim(F.try_element_at(parts, F.lit(2)))).alias("city"),
-        F.when(~is_name, F.trim(F.try_element_at(parts, F.lit(3)))).alias("state"),
+        F.when(is_name, trim_space(F.regexp_extract("body", NAME_LINE, 2))).alias("name"),
+        F.when(~is_name, trim_space(F.try_element_at(parts, F.lit(1)))).alias("street"),
+        F.when(~is_name, trim_space(F.try_element_at(parts, F.lit(2)))).alias("city"),
+        F.when(~is_name, trim_space(F.try_element_at(parts, F.lit(3)))).alias("state"),
         "annotation", "line")
 
 

@@ -200,7 +200,7 @@ def placement_payers(spark: SparkSession, root: str) -> DataFrame:
     return pl_ops.placement_payers(_complete(spark, root))
 
 
-def ingest_placements(spark: SparkSession, root: str, expected_sha256: str | None = None) -> DataFrame:
+def ingest_placements(spark: SparkSession, root: str, expected_sha256: str | list[str] | None = None) -> DataFrame:
     """Flat claim JSON per distinct complete claim of files whose header passes the audit."""
     landed = _landed(spark, root)
     verdicts = pl_ops.header_verdicts(pl_ops.audit_placement_headers(landed), expected_sha256)
@@ -211,7 +211,7 @@ def ingest_placements(spark: SparkSession, root: str, expected_sha256: str | Non
 
 
 def run_ingest_placements(spark: SparkSession, root: str, out_dir: str,
-                          expected_sha256: str | None = None) -> dict[str, str]:
+                          expected_sha256: str | list[str] | None = None) -> dict[str, str]:
     """Write the claim JSON lines and quarantine files whose header drifted."""
     landed = _landed(spark, root)
     verdicts = pl_ops.header_verdicts(pl_ops.audit_placement_headers(landed), expected_sha256)
@@ -219,7 +219,7 @@ def run_ingest_placements(spark: SparkSession, root: str, out_dir: str,
     verdicts = spark.read.parquet(audit_path)
     drifted = verdicts.where(~F.col("passed")).select(
         "file_name", F.lit(0).cast("bigint").alias("line_no"),
-        F.lit("header fingerprint differs").alias("reason"), F.lit(None).cast("string").alias("line"))
+        "reason", F.lit(None).cast("string").alias("line"))
     q = write_quarantine(drifted, os.path.join(out_dir, "quarantine"))
     layout = pl_ops.header_layout(landed).join(verdicts.where("passed").select("file_name"), "file_name",
                                                "left_semi")

@@ -20,7 +20,6 @@ from claimflow.operators import facility as fac_ops
 from claimflow.operators import patches as patch_ops
 from claimflow.operators import worklist as wl_ops
 from claimflow.sources.sinks import write_jsonl, write_snapshot
-from claimflow.session import reuse
 from claimflow.sources.tables import Tables, table_path
 
 
@@ -129,7 +128,7 @@ def facility_worklist(spark: SparkSession, root: str, **params) -> DataFrame:
 def fill_facility_crosswalk(spark: SparkSession, root: str, overrides: DataFrame | None = None,
                             **params) -> DataFrame:
     """The crosswalk with blank names filled from resolved claims."""
-    wl = reuse(staged_worklist(spark, root, **params))
+    wl = staged_worklist(spark, root, **params)
     names = fac_ops.provider_names(wl, Tables(spark, root).provider_registry, overrides)
     resolved = fac_ops.resolve_facility_name(wl, names)
     return fac_ops.fill_facility_crosswalk(fac_ops.facility_worklist(wl), wl, resolved)
@@ -182,7 +181,7 @@ def outcome_counts(wl: DataFrame, resolved: DataFrame, city: DataFrame, charges:
 def repair_outcome_counts(spark: SparkSession, root: str, **params) -> DataFrame:
     """Per repair kind: claims it applied to, changed and left unchanged."""
     t = Tables(spark, root)
-    wl = reuse(staged_worklist(spark, root, **params))
+    wl = staged_worklist(spark, root, **params)
     return outcome_counts(wl, *_repairs(wl, t))
 
 
@@ -191,18 +190,18 @@ def apply_content_patches(spark: SparkSession, root: str, patches: DataFrame | N
     """Merge patches into pending claim documents; by default the repair patches."""
     t = Tables(spark, root)
     if patches is None:
-        wl = reuse(staged_worklist(spark, root, **params))
+        wl = staged_worklist(spark, root, **params)
         patches = repair_patches(wl, *_repairs(wl, t))
-    return patch_ops.apply_content_patches(t.pending_bills, patches)
+    return patch_ops.apply_content_patches(t.pending_bills, patches).drop("patch")
 
 
 def repair_pending(spark: SparkSession, root: str, **params) -> DataFrame:
     """Repaired documents of the staged claims: ``id, content, changed``."""
     t = Tables(spark, root)
-    wl = reuse(staged_worklist(spark, root, **params))
+    wl = staged_worklist(spark, root, **params)
     merged = patch_ops.apply_content_patches(wl.select("id", "content"),
                                              repair_patches(wl, *_repairs(wl, t)))
-    return merged
+    return merged.drop("patch")
 
 
 def run_repair_pending(spark: SparkSession, root: str, out_dir: str, overrides=None, bypass=(),
@@ -218,8 +217,8 @@ def run_repair_pending(spark: SparkSession, root: str, out_dir: str, overrides=N
     staged = staged_worklist(spark, root, **params)
     write_snapshot(staged.drop("doc"), paths["worklist"], [table_path(root, "pending_bills")])
     wl = wl_ops.with_doc(spark.read.parquet(paths["worklist"]))
-    write_snapshot(fac_ops.facility_worklist(wl), paths["crosswalk"])
     resolved, city, charges, zips = _repairs(wl, t, overrides, bypass, tolerance)
+    write_snapshot(fac_ops.fill_facility_crosswalk(fac_ops.facility_worklist(wl), wl, resolved), paths["crosswalk"])
     patches = repair_patches(wl, resolved, city, charges, zips)
     write_snapshot(patches, paths["patches"])
     patches = spark.read.parquet(paths["patches"])
@@ -247,8 +246,8 @@ def run_release_city_fixes(spark: SparkSession, root: str, out_dir: str, **param
     released = cands.agg(F.coalesce(F.max(F.col("released").cast("int")), F.lit(0))).first()[0] == 1
     result = {"candidates": snap_path, "pending_snapshot": pending_path, "released": released}
     if released:
-        fixed = (merged.join(cands.where("updated").select("id"), "id", "inner")
-                 .select(F.to_json("content").alias("line")))
+        fixed = (spark.read.parquet(pending_path).join(cands.where("updated").select("id"), "id", "left_semi")
+                 .select(F.regexp_replace("content", r"[\r\n]+", " ").alias("line")))
         result["published"] = write_jsonl(fixed, os.path.join(out_dir, "released"), raw_column="line")
     return result
 

@@ -128,8 +128,9 @@ def stream_daily_response_counts(spark: SparkSession, root: str, out_dir: str |
     newest = rows.select(F.max("newest")).scalar()
     counts = rows.groupBy("cust_id", "day", "code").agg(
         F.sum("n").alias("responses"), F.count_distinct("pat_acct").alias("accounts"))
-    return counts.select("cust_id", "day", "code", "responses", "accounts",
-                         (F.date_add("day", lateness_days) < utc_date(newest)).alias("finished"))
+    finished = counts.where(F.date_add("day", lateness_days) < utc_date(newest))
+    finished.write.mode("overwrite").parquet(os.path.join(out_dir, "finished_days"))
+    return counts
 
 
 def _aggregating_writer(out_dir: str, reduce, name: str = "data") -> Callable[[DataFrame, int], None]:

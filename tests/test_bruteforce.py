@@ -8,7 +8,6 @@ import string
 
 from pyspark.sql import functions as F
 
-from claimflow.functions import names as name_rules
 from claimflow.functions.documents import field, parse_doc
 from claimflow.operators import facility, worklog
 from claimflow.plans import repair
@@ -66,36 +65,6 @@ def test_resolve_facility_name_matches_rules(spark, data_root):
         assert got == want, scale
 
 
-def py_abbreviate(name: str, limit: int = 30) -> str:
-    s = collapse(PUNCT.sub(" ", name))
-    s = re.sub(r"\bC O\b", "CO", s)
-    s = cut_at(s, name_rules.NAME_ALIASES)
-    seen, kept = set(), []
-    for w in s.split():
-        if w not in seen:
-            seen.add(w)
-            kept.append(w)
-    s = " ".join(kept)
-    for pat, rep in name_rules.SUBSTRING_RULES:
-        s = collapse(s.replace(pat, rep))
-    if len(s) <= limit:
-        return s
-    for rules in (name_rules.WORD_RULES, name_rules.COMPASS_RULES):
-        for word, rep in rules:
-            s = collapse(re.sub(r"\b" + word + r"\b", rep, s))
-    return s if len(s) <= limit else f"[{s}]"
-
-
-def test_abbreviate_names_matches_rules(spark, data_root):
-    for scale in ("sf0.01", "sf0.1", "odd"):
-        landed = Tables(spark, f"{data_root}/{scale}").landed_lines
-        parsed = worklog.parse_work_log(landed).where(F.col("kind") == "name")
-        rows = parsed.select("name", name_rules.abbreviate_name(F.col("name")).alias("short")).distinct().collect()
-        assert rows, scale
-        for r in rows:
-            assert r["short"] == py_abbreviate(r["name"]), (scale, r["name"])
-
-
 def test_every_pending_document_parses(spark, data_root):
     for scale in ("sf0.01", "odd"):
         pending = Tables(spark, f"{data_root}/{scale}").pending_bills

@@ -80,12 +80,15 @@ def test_merge_doc_patch_wins_and_is_idempotent(spark):
 
 
 @pytest.mark.parametrize("name,expected", [
-    ("ACME, INC. DBA ROADRUNNER", "ACME"),
-    ("CO OP MARKET", ""),
-    ("WEST VIRGINIA INSURANCE SERVICES", "WEST VA INS SVCS"),
-    ("NORTHEAST COMMUNITY DEVELOPMENT FOUNDATION", "NE CMTY DEV FDN"),
+    ("ACME, INC. DBA ROADRUNNER", "ACME, INC. DBA ROADRUNNER"),
+    ("ACME SUPPLY COMPANY, INC. DBA ROADRUNNER", "ACME SUPPLY COMPANY"),
+    ("FAIRHAVEN REGIONAL MEDICAL CENTER LLC", "FAIRHAVEN REGL MED CTR"),
+    ("WILLOW CREEK PEDIATRIC REHABILITATION FOUNDATION", "WILLOW CREEK PED REHAB FNDN"),
+    ("NORTHEAST SILVER HOLLOW ORTHOPEDIC ASSOCIATES", "NE SILVER HOLW ORTHO ASSOC"),
+    ("LLC " * 9, "LLC"),
     ("X" * 31, "[" + "X" * 31 + "]"),
-    ("SHORT NAME LLC", "SHORT NAME"),
+    ("SHORT NAME LLC", "SHORT NAME LLC"),
+    (None, None),
 ])
 def test_abbreviate_name(spark, name, expected):
     assert one_col(spark, [name], names.abbreviate_name) == [expected]
@@ -96,3 +99,30 @@ def test_cut_after_word_leftmost_suffix(spark):
     got = one_col(spark, ["100 MAIN ST APT 4", "100 LAKE SHORE DR", "12 elm-grove  way unit 3", "NOWHERE"],
                   cut_street)
     assert got == ["100 MAIN ST", "100 LAKE SHORE DR", "12 ELM GROVE WAY", "NOWHERE"]
+
+
+def test_parse_doc_keeps_numbers_and_checks_the_whole_line(spark):
+    # Made-up lines, some deliberately corrupted.
+    cases = {'{"a": 150.50, "b": 12345678.50, "c": "1.0, 2"}': {"a": "150.50", "b": "12345678.50", "c": "1.0, 2"},
+             '{"a": -0.10, "q": "x\\"7"}': {"a": "-0.10", "q": 'x"7'}, '{"a":"b\u2028c"}': {"a": "b\u2028c"}, " {} ": {},
+             '{"a":1}{"b":2}': None, '{"a":1}}': None, '{"a":1} junk}': None, '{"a":01}': None, "[]": None, "null": None}
+    df = spark.createDataFrame([(r,) for r in cases], "c string")
+    assert {r.c: r.d for r in df.select("c", docs.parse_doc("c").alias("d")).collect()} == cases
+
+
+def test_edit_json_keeps_other_members(spark):
+    import json
+    text = '{"cust_id": 7, "arr": [1,2], "a": "x, \\"a\\": 1", "n": 1.50, "z": null}'
+    df = spark.createDataFrame([(text, {"a": "new", "b": None}), ("{}", {"a": "1"}), ('{"a": 5}', {"a": "1"})],
+                               "c string, p map<string,string>")
+    got = [r[0] for r in df.select(docs.edit_json("c", "p")).collect()]
+    assert json.loads(got[0]) == {"cust_id": 7, "arr": [1, 2], "n": 1.5, "z": None, "a": "new", "b": None}
+    assert "1.50" in got[0] and [json.loads(g) for g in got[1:]] == [{"a": "1"}, {"a": "1"}]
+
+
+def test_oversized_numbers_are_no_numbers(spark):
+    df = spark.createDataFrame([('{"LX01_charge": "12345678901234567890", "LX02_charge": "1"}',)], "c string")
+    assert df.select(docs.line_charge_sum(docs.parse_doc("c"))).first()[0] is None
+    from claimflow.operators.responses import remittance_parts
+    notes = spark.createDataFrame([("payment of $12345678901234567890",)], "note string")
+    assert notes.select(*remittance_parts(F.col("note"))).first()["payment"] is None

@@ -6,6 +6,7 @@ import hashlib
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimflow.operators import claims, placement, worklog
@@ -140,17 +141,32 @@ def test_placement_claim_fields_and_payers(spark):
     assert (pay["n_payers"], pay["payer_names"], pay["own_payer"]) == (1, 'B|"Q"', "Northgate Recovery LLC")
     assert pay["total_paid"] == Decimal("7.25")
     doc = json.loads(placement.claim_document(claims_df).first()["claim_json"])
-    assert doc["OP0_payer_name"] == "Northgate Recovery LLC" and doc["OP1_guarantor_employer"] == "ACME"
-    assert doc["OP1_payment"] == "7.25" and doc["OP0_payment"] == "5"
-    assert "OP2_payer_name" not in doc and doc["payment"] == "7.25" and doc["cust_id"] == "1"
-    assert doc["statement_period"] == "20160118-20160118" and doc["claim_type"] == "837I"
+    assert doc["agency_payor_name"] == "Northgate Recovery LLC" and doc["payer1_employer_name"] == "ACME"
+    assert doc["payer1_prior_payments"] == "7.25" and doc["agency_prior_payments"] == "5"
+    assert "payer2_payor_name" not in doc and doc["total_paid"] == "7.25" and doc["cust_id"] == "1"
+    assert doc["period"] == "20160118-20160118" and doc["claim_type"] == "837I"
 
 
 def test_placement_header_verdicts(spark):
     df = landed(spark, {"placement_1_20260101_1.txt": placement_file("|"),
-                        "placement_2_20260101_1.txt": placement_file("|"),
-                        "placement_3_20260101_1.txt": [placement_file("|")[0] + "|EXTRA"]})
-    v = {r["file_name"][10]: r["passed"] for r in
-         placement.header_verdicts(placement.audit_placement_headers(df)).collect()}
-    assert v == {"1": True, "2": True, "3": False}
-    assert df.where(F.col("line_no") == 1).count() == 3
+                        "placement_2_20260101_1.txt": placement_file("~"),
+                        "placement_3_20260101_1.txt": [placement_file("|")[0] + "|EXTRA"],
+                        "placement_4_20260101_1.txt": ["A|B"]})
+    audit = placement.audit_placement_headers(df)
+
+    def passed(expected=None):
+        return [r["file_name"][10] for r in placement.header_verdicts(audit, expected).where("passed")
+                .orderBy("file_name").collect()]
+
+    prints = {r["file_name"][10]: r["header_sha256"] for r in audit.collect()}
+    assert passed() == ["1", "2", "3"]
+    assert passed(prints["2"]) == ["2"] and passed([prints["1"], prints["3"]]) == ["1", "3"]
+
+
+@pytest.mark.parametrize("d", ["|", ",", "\t", "~"])
+def test_placement_fields_pair_with_their_columns(spark, d):
+    lines = [d.join(r) for r in (["A", "B", "C"], ["", "x", "y"], ["", "", ""], [f'"q{d}""1"""', "", "z"], ["p"])]
+    df = landed(spark, {"placement_1_20260101_1.txt": lines})
+    rows = placement.parse_placement_fields(placement.placement_records(df)).collect()
+    assert sorted((r["line_no"], r["column_name"], r["value"]) for r in rows) == [
+        (2, "B", "x"), (2, "C", "y"), (4, "A", f'q{d}"1"'), (4, "C", "z"), (5, "A", "p")]
