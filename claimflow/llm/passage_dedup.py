@@ -77,14 +77,14 @@ def window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
         first, _ = repeats_in_batch(key)
         least = doc[np.flatnonzero(first)][np.cumsum(first) - 1] if len(key) else doc
         known = doc > least
-        yield place_rows(key[~known], doc[~known], place[~known], np.ones((~known).sum()), np.zeros((~known).sum(), bool))
+        yield place_rows(key[~known], doc[~known], place[~known], np.zeros((~known).sum()))
         order = np.lexsort((place[known], doc[known]))
         doc, place = doc[known][order], place[known][order]
         start = np.ones(len(doc), bool)
         start[1:] = (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)
         at = np.flatnonzero(start)
         runs = np.diff(np.append(at, len(doc)))
-        yield place_rows(np.zeros(len(at), np.uint64), doc[at], place[at], runs, np.ones(len(at), bool))
+        yield place_rows(np.zeros(len(at), np.uint64), doc[at], place[at], runs)
 
 
 def kept_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -122,10 +122,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError(f"a window must be longer than {PERIOD} words")
     texts = identified(docs)
     anchors = texts.mapInArrow(lambda b: anchor_rows(b, window), PLACE_TYPES)
-    shared = by_document(anchors.withColumn("n", among_all(F.count("*"), "key")).where("known or n > 1"))
+    shared = by_document(anchors.withColumn("n", among_all(F.count("*"), "key")).where("run > 0 or n > 1"))
     windows = (texts.join(shared, ["id", "text_key"]).select("id", "text_key", "text", "at")
                .mapInArrow(lambda b: window_rows(b, window), PLACE_TYPES))
-    removed = by_document(windows.withColumn("least", among_all(F.min("id"), "key")).where("known or least < id"), "run")
+    repeated = windows.withColumn("least", among_all(F.min("id"), "key")).where("run > 0 or least < id")
+    removed = by_document(repeated.withColumn("run", F.greatest("run", F.lit(1))), "run")
     return (texts.join(removed, ["id", "text_key"], "left").select("id", "text", "at")
             .mapInArrow(lambda b: kept_rows(b, window), "doc_id long, n_words long, n_removed long, "
                                                         "kept_sha256 string, kept_text string"))

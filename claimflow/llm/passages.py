@@ -2,7 +2,8 @@
 
 Rows that describe a place in a document carry ``id`` and ``place``.  ``id``
 is the document's id, and ``place`` packs a short hash of the text with the
-position, which tells documents apart whose ids repeat.
+position, which tells documents apart whose ids repeat.  ``run`` is the number
+of consecutive places already known to repeat, or 0 for one still to compare.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 NO_ID = -(1 << 63)
 POSITION_BITS = 40
-PLACE_TYPES = "key long, id long, place long, run int, known boolean"
+PLACE_TYPES = "key long, id long, place long, run int"
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -68,11 +69,11 @@ def repeats_in_batch(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, ~(first & last)
 
 
-def place_rows(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, runs: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+def place_rows(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
     """Rows to compare by key; rows already known to repeat get a key of their own, which spreads them."""
-    keys = np.where(known, places * 0x5851F42D4C957F2D + ids, keys.view(np.int64))
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(places), pa.array(runs.astype(np.int32)),
-                                       pa.array(known)], names=["key", "id", "place", "run", "known"])
+    keys = np.where(runs > 0, places * 0x5851F42D4C957F2D + ids, keys.view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(places), pa.array(runs.astype(np.int32))],
+                                      names=["key", "id", "place", "run"])
 
 
 def one_per_key(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -85,9 +86,8 @@ def one_per_key(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> Iterat
     order = np.argsort(keys, kind="stable")
     keys, ids, places = keys[order], ids[order], places[order]
     first, repeats = repeats_in_batch(keys)
-    for chosen, known in ((first, False), (repeats, True)):
-        n = int(chosen.sum())
-        yield place_rows(keys[chosen], ids[chosen], places[chosen], np.ones(n), np.full(n, known))
+    for chosen, run in ((first, 0), (repeats, 1)):
+        yield place_rows(keys[chosen], ids[chosen], places[chosen], np.full(chosen.sum(), run))
 
 
 def by_document(places: DataFrame, *columns: str) -> DataFrame:

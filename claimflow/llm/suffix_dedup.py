@@ -190,7 +190,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = 200, shard_bytes: int
     """
     texts = identified(docs)
     anchors = texts.mapInArrow(lambda b: anchor_rows(b, window), PLACE_TYPES)
-    shared = by_document(anchors.withColumn("n", among_all(F.count("*"), "key")).where("known or n > 1"))
+    shared = by_document(anchors.withColumn("n", among_all(F.count("*"), "key")).where("run > 0 or n > 1"))
     found = (texts.join(shared, ["id", "text_key"]).select("id", "text_key", "text", "at")
              .mapInArrow(lambda b: segment_rows(b, window), SEGMENT_TYPES)
              .repartition("key").sortWithinPartitions("key")
