@@ -119,42 +119,57 @@ def shard_rows(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int)
     """Repeated windows of the segments of a partition, which come sorted by anchor.
 
     Anchors are put together into shards of about ``shard_bytes``; one anchor
-    is never cut, whatever its size.
+    is never cut, whatever its size.  A segment with an equal copy repeats as
+    a whole, so it is sorted only where other segments have its anchor.
     """
-    shard: dict[bytes, list[tuple[int, int]]] = {}
-    copies: dict[bytes, int] = {}
+    shard: dict[bytes, list[tuple[int, int]]] = {}  # places of the contents to sort
+    alike: dict[bytes, list[tuple[int, int]]] = {}  # the same for the anchor being read
+    copied: set[bytes] = set()
+    whole: list[tuple[int, int, int]] = []
     size, last = 0, None
 
+    def result(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            list(zip(*found)) or [()] * 3, (pa.int64(), pa.int64(), pa.int32()))], names=["id", "place", "run"])
+
+    def close_anchor() -> None:
+        """Report the copied segments of an anchor, and put it into the shard if any others are left."""
+        nonlocal size
+        whole.extend((doc_id, place, len(content) - window + 1) for content in copied for doc_id, place in alike[content])
+        if len(alike) > 1 or not copied:
+            shard.update((content, [] if content in copied else places) for content, places in alike.items())
+            size += sum(map(len, alike))
+        alike.clear()
+        copied.clear()
+
     def solve() -> pa.RecordBatch:
-        ids, places, runs = [], [], []
-        contents = list(shard)
-        for content, (starts, lengths) in zip(contents, repeated_ranges(contents, window) if contents else []):
-            if copies[content] > 1:
-                starts, lengths = np.zeros(1, np.int64), np.array([len(content) - window + 1])
-            for doc_id, place in shard[content]:
-                ids += [doc_id] * len(starts)
-                places += (place + starts).tolist()
-                runs += lengths.tolist()
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int64()),
-                                           pa.array(runs, pa.int32())], names=["id", "place", "run"])
+        nonlocal size
+        found = [(doc_id, place + start, run)
+                 for places, ranges in zip(shard.values(), repeated_ranges(list(shard), window) if shard else [])
+                 for doc_id, place in places for start, run in zip(*(r.tolist() for r in ranges))]
+        shard.clear()
+        size = 0
+        return result(found)
 
     for batch in batches:
         known = batch.filter(pa.compute.is_null(batch.column("content")))
         yield known.select(["id", "place", "run"])
         rows = batch.filter(pa.compute.is_valid(batch.column("content")))
         for key, doc_id, place, content in zip(*(rows.column(c).to_pylist() for c in ("key", "id", "place", "content"))):
-            if size > shard_bytes and key != last:
-                yield solve()
-                shard.clear()
-                copies.clear()
-                size = 0
-            if content not in shard:
-                shard[content], copies[content] = [], 0
-                size += len(content)
-            copies[content] += 1 if place is not None else 2
+            if key != last:
+                close_anchor()
+                if size > shard_bytes:
+                    yield solve()
+                last = key
+            if content in alike or place is None:
+                copied.add(content)
+            places = alike.setdefault(content, [])
             if place is not None:
-                shard[content].append((doc_id, place))
-            last = key
+                places.append((doc_id, place))
+        yield result(whole)
+        whole.clear()
+    close_anchor()
+    yield result(whole)
     yield solve()
 
 
