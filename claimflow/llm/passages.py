@@ -84,10 +84,10 @@ def one_per_key(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> Iterat
     within the batch, all its places are known to repeat and say so.
     """
     order = np.argsort(keys, kind="stable")
-    keys, ids, places = keys[order], ids[order], places[order]
-    first, repeats = repeats_in_batch(keys)
+    first, repeats = repeats_in_batch(keys[order])
     for chosen, run in ((first, 0), (repeats, 1)):
-        yield place_rows(keys[chosen], ids[chosen], places[chosen], np.full(chosen.sum(), run))
+        at = np.sort(order[chosen])  # rows of a document side by side compress to less in the shuffle
+        yield place_rows(keys[at], ids[at], places[at], np.full(len(at), run))
 
 
 def by_document(places: DataFrame, *columns: str) -> DataFrame:
