@@ -72,10 +72,10 @@ def window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
         if not keys:
             continue
         key, doc, place = map(np.concatenate, (keys, ids, places))
-        order = np.lexsort((place, doc, key))
-        key, doc, place = key[order], doc[order], place[order]
-        first, _ = repeats_in_batch(key)
-        least = doc[np.flatnonzero(first)][np.cumsum(first) - 1] if len(key) else doc
+        order = np.lexsort((doc, key))
+        first, _ = repeats_in_batch(key[order])
+        least = np.empty_like(doc)
+        least[order] = doc[order][first][np.cumsum(first) - 1]
         known = doc > least
         yield place_rows(key[~known], doc[~known], place[~known], np.zeros((~known).sum()))
         order = np.lexsort((place[known], doc[known]))
