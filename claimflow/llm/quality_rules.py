@@ -127,17 +127,31 @@ def language_references(docs: DataFrame, n_common: int = 25) -> dict[str, tuple[
     return out
 
 
-def histogram_divergence(text: str, references: dict) -> tuple[float, float]:
-    """Distances of the text's two histograms from the reference that fits best (1, 1 without any)."""
+def lacks_common_words(found: int, expected: float) -> bool:
+    """Whether a text has under a quarter of the common words expected, and chance doesn't explain it.
+
+    A text without any of them is nearer to a reference than one that has too
+    many, so the distance alone doesn't tell.  Few are no sign where few are
+    expected: the gap must be over three standard deviations of the count.
+    """
+    return found < expected / 4 and expected - found > 3 * math.sqrt(expected)
+
+
+def histogram_divergence(text: str, references: dict) -> tuple[float, float, bool]:
+    """Distances of the text's two histograms from the reference that fits best (1, 1 without any).
+
+    The last value tells whether the text lacks the common words of that reference.
+    """
     data = text.encode()
     chars, words = char_histogram(data), Counter(data.split())
     total = words.total()
-    best = (1.0, 1.0)
+    best = (1.0, 1.0, False)
     for ref_chars, ref_words, ref_total in references.values():
         own = [words[w.encode()] for w in ref_words]
         found = (divergence(chars, ref_chars),
-                 divergence([*own, total - sum(own)], [*ref_words.values(), ref_total - sum(ref_words.values())]))
-        best = min(best, found, key=sum)
+                 divergence([*own, total - sum(own)], [*ref_words.values(), ref_total - sum(ref_words.values())]),
+                 lacks_common_words(sum(own), total * sum(ref_words.values()) / max(ref_total, 1)))
+        best = min(best, found, key=lambda f: f[0] + f[1])
     return best
 
 
@@ -147,9 +161,10 @@ def check_quality(docs: DataFrame, max_char_distance: float = 0.31, max_word_dis
 
     ``base_failed``: fewer than 50 words, or over half of them in 3-word
     windows that the text repeats.  ``kept`` is false for those, and for texts
-    whose characters or words diverge from every reference language.  The
-    divergence is only judged on texts of at least ``min_words`` words and
-    ``min_chars`` characters; shorter histograms are mostly noise.
+    whose characters or words diverge from every reference language, or that
+    lack the common words of the nearest one.  That is only judged on texts of
+    at least ``min_words`` words and ``min_chars`` characters; shorter
+    histograms are mostly noise.
 
     A null text counts as an empty one (not kept), a null ``lang`` adds to no
     reference; without any reference nothing is rejected for divergence.
@@ -160,10 +175,10 @@ def check_quality(docs: DataFrame, max_char_distance: float = 0.31, max_word_dis
     def measure(text: str) -> tuple:
         counts = n, chars, _, _, repeated = base_counts(text)
         failed = n < 50 or 100 * repeated > 50 * n
-        char_js, word_js = 0.0, 0.0
+        char_js, word_js, lacking = 0.0, 0.0, False
         if references and n >= min_words and chars >= min_chars:
-            char_js, word_js = histogram_divergence(text, references)
-        kept = not failed and char_js <= max_char_distance and word_js <= max_word_distance
+            char_js, word_js, lacking = histogram_divergence(text, references)
+        kept = not failed and not lacking and char_js <= max_char_distance and word_js <= max_word_distance
         return *counts, failed, kept, char_js, word_js
 
     return map_texts(docs, measure, {

@@ -226,6 +226,20 @@ def test_quality_rules_reject_what_is_not_running_text(spark):
     assert found == {i: i < 40 for i in range(43)}
 
 
+def test_quality_rules_reject_text_without_common_words(spark):
+    rng = random.Random(6)
+    common = "the of and to in is that it for was".split()
+
+    def words(n, share):
+        return " ".join(rng.choice(common) if rng.random() < share else "".join(rng.choices("aeinrst", k=6)) for _ in range(n))
+
+    # Gibberish in ordinary lower-case letters, made up for the test, among texts with a usual share of common words.
+    rows = [(i, words(300, 0.23), "en") for i in range(40)] + [(40, words(300, 0), None), (41, words(60, 0), None)]
+    found = {r.doc_id: r.kept for r in quality_rules.check_quality(spark.createDataFrame(
+        rows, "doc_id long, text string, lang string")).collect()}
+    assert found == {i: i < 40 for i in range(42)}
+
+
 def test_secrets_are_confirmed_by_structure():
     # All credentials here are made up for the test.
     header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=")
