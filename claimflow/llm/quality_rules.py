@@ -83,8 +83,7 @@ def language_references(docs: DataFrame, n_common: int = 25) -> dict[str, tuple[
     """Per language: character-class counts, counts of its commonest words, and all words.
 
     Counted over every document with a language.  Tasks add up their own
-    counts first; words found once in a task's batch of texts are left to the
-    total, which only matters for words far too rare to be common ones.
+    counts first; the result doesn't depend on how documents are dealt to them.
     """
     def partial(batches):
         for rows in batches:
@@ -99,7 +98,7 @@ def language_references(docs: DataFrame, n_common: int = 25) -> dict[str, tuple[
                    for kind, name, n in (("char", c, n) for c, n in zip(CLASS_NAMES, hist))]
             for lang, counted in words.items():
                 out.append((lang, "all", "", counted.total()))
-                out += [(lang, "word", w.decode(), n) for w, n in counted.items() if n > 1]
+                out += [(lang, "word", w.decode(), n) for w, n in counted.items()]
             columns = list(zip(*out)) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c, pa.string()) for c in columns[:3]), pa.array(columns[3], pa.int64())],

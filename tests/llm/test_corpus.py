@@ -240,6 +240,15 @@ def test_quality_rules_reject_text_without_common_words(spark):
     assert found == {i: i < 40 for i in range(42)}
 
 
+def test_language_references_do_not_depend_on_partitions(spark):
+    texts = [(i, f"the word{i} of text{i % 7}", "en") for i in range(12)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    expected = Counter(w for _, t, _ in texts for w in t.split())
+    for parts in (1, 12):
+        _, words, total = quality_rules.language_references(docs.repartition(parts, "doc_id"), n_common=9)["en"]
+        assert total == 48 and words == dict(sorted(expected.items(), key=lambda w: (-w[1], w[0]))[:9])
+
+
 def test_secrets_are_confirmed_by_structure():
     # All credentials here are made up for the test.
     header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=")
