@@ -12,6 +12,7 @@ import binascii
 import hashlib
 import json
 import re
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -22,9 +23,14 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-#: Base64 as one run, or as full lines of one block; hex of either case.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Between the lines of a block: a line break, also one written as backslash-n, and blanks around it.
+BREAK = r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*"
+#: Base64 as one run, or as the lines of one block; hex of either case.
+ENCODED = re.compile(rf"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)[nr])|(?<=\\n))[A-Za-z0-9+/]{{40,}}(?:{BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
+LINE_BREAK = re.compile(BREAK)
 HEX_ANY_CASE = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}(?![0-9A-Fa-f])")
+OPENSSH_MAGIC = b"openssh-key-v1\0"
+OPENSSH_START = base64.b64encode(OPENSSH_MAGIC).decode()
 KINDS = ("assign", "access", "hex", "jwt", "der_key", "openssh_key")
 
 
@@ -74,12 +80,24 @@ def is_der_key(data: bytes) -> bool:
     return (len(tags) >= 9 and set(tags[:9]) == {0x02}) or (tags[:2] == [0x02, 0x04] and inner[0][1] == b"\x01")
 
 
+def openssh_size(data: bytes) -> int | None:
+    """Bytes of the OpenSSH key that ``data`` starts with; None if it is cut off."""
+    at = len(OPENSSH_MAGIC)
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    n_keys, at = int.from_bytes(data[at:at + 4], "big"), at + 4
+    for _ in range(n_keys + 1):  # the public keys, then all private ones together
+        if at + 4 > len(data):
+            return None
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    return at if at <= len(data) else None
+
+
 def is_openssh_key(data: bytes) -> bool:
     """Whether the bytes are an OpenSSH key: the magic, then length-prefixed cipher, method and options."""
-    magic = b"openssh-key-v1\0"
-    if not data.startswith(magic):
+    if not data.startswith(OPENSSH_MAGIC):
         return False
-    at = len(magic)
+    at = len(OPENSSH_MAGIC)
     for _ in range(3):
         if at + 4 > len(data):
             return False
@@ -102,6 +120,49 @@ def key_kind(data: bytes | None) -> str | None:
     return "der_key" if is_der_key(data) else "openssh_key" if is_openssh_key(data) else None
 
 
+def key_size(start: str) -> int | None:
+    """Bytes of the DER value that the base64 text starts with, by its own length field."""
+    head = decode64(start[:8]) or b""
+    if len(head) < 6 or head[0] != 0x30:
+        return None
+    size = head[1] & 0x7F if head[1] >= 0x80 else 0
+    return 2 + size + int.from_bytes(head[2:2 + size], "big") if size else 2 + head[1]
+
+
+def block_keys(start: int, block: str) -> list[tuple[int, str, int]]:
+    """Keys in a block of base64 lines that starts at ``start`` of its text.
+
+    A key begins and ends with a line.  Other lines may stand before and after
+    it, such as a word of the text or another key, so its own length field
+    tells where a DER key ends.
+    """
+    if is_der_key(decode64(LINE_BREAK.sub("", block)) or b""):
+        return [(start, "der_key", start + len(block))]
+    breaks = list(LINE_BREAK.finditer(block))
+    begins, ends = [0, *(m.end() for m in breaks)], [*(m.start() for m in breaks), len(block)]
+    joined = "".join(block[b:e] for b, e in zip(begins, ends)).rstrip("=")
+    places = [0, *accumulate(e - b for b, e in zip(begins, ends))]  # of the lines in the joined text
+    line_after = {min(place, len(joined)): i for i, place in enumerate(places)}
+    spans, upto = [], 0
+    for i, (begin, place) in enumerate(zip(begins, places)):
+        if place < upto:
+            continue
+        if joined.startswith(OPENSSH_START, place):
+            rest = joined[place:]
+            data = decode64(rest[:-1] if len(rest) % 4 == 1 else rest) or b""
+            end = place + -(-(openssh_size(data) or len(data)) * 4 // 3)
+            end = end if end in line_after else len(joined)
+        elif size := key_size(joined[place:place + 8]):
+            end = place + -(-size * 4 // 3)
+            data = decode64(joined[place:end]) if end in line_after else None
+        else:
+            continue
+        if end in line_after and (kind := key_kind(data)):
+            spans.append((start + begin, kind, start + ends[line_after[end] - 1]))
+            upto = end
+    return spans
+
+
 def base_spans(text: str) -> list[tuple[int, str, int]]:
     """Pattern matches as (start, kind, end) in characters, leftmost and non-overlapping per kind."""
     spans = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -115,8 +176,7 @@ def confirmed_spans(text: str) -> list[tuple[int, str, int]]:
     if "eyJ" in text:
         spans += [(m.start(), "jwt", m.end()) for m in TOKEN.finditer(text) if is_token_header(m[1])]
     for m in ENCODED.finditer(text):
-        if kind := key_kind(decode64(m[0])):
-            spans.append((m.start(), kind, m.end()))
+        spans += block_keys(m.start(), m[0])
     for m in HEX_ANY_CASE.finditer(text):
         if len(m[0]) % 2 == 0 and (kind := key_kind(bytes.fromhex(m[0]))):
             spans.append((m.start(), kind, m.end()))

@@ -265,6 +265,40 @@ def test_secrets_are_confirmed_by_structure():
     assert secret_scan.scan_text("")[3:] == (sha(b""), "")
 
 
+def made_up_key(n_bytes: int, padded: bool) -> str:
+    """A wrapped key of made-up bytes in base64, with or without padding."""
+    for extra in range(3):
+        secret = bytes((7 * i) % 251 for i in range(n_bytes + extra))
+        body = b"\x02\x01\x00\x30\x05\x06\x03\x2b\x65\x70\x04\x82" + len(secret).to_bytes(2, "big") + secret
+        key = base64.b64encode(b"\x30\x82" + len(body).to_bytes(2, "big") + body).decode()
+        if key.endswith("=") == padded:
+            return key
+    raise AssertionError
+
+
+@pytest.mark.parametrize("padded", [True, False])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n", "\\r\\n", " \n\t"])
+def test_keys_are_found_however_their_lines_are_broken(line_break, padded):
+    key = made_up_key(300, padded)
+    block = line_break.join(key[i:i + 64] for i in range(0, len(key), 64))
+    text = f"key: -----BEGIN PRIVATE KEY-----{line_break}{block}{line_break}-----END PRIVATE KEY-----"
+    at = text.index(block)
+    assert secret_scan.confirmed_spans(text) == [(at, "der_key", at + len(block))]
+
+
+def test_keys_are_found_next_to_other_lines():
+    # All keys here are made up for the test.
+    one, two = made_up_key(300, False), made_up_key(200, False)
+    ssh = b"openssh-key-v1\0" + b"".join(len(p).to_bytes(4, "big") + p for p in (b"none", b"none", b""))
+    ssh = base64.b64encode(ssh + b"\0\0\0\1\0\0\0\x20" + b"p" * 32 + b"\0\0\0\x42" + b"s" * 66).decode().rstrip("=")
+    for keys in ([one], [one, two], [ssh], [ssh, one], [two, ssh]):
+        for before in ("", "a" * 41 + "\n", "Keys\n"):
+            text = before + "\n".join(keys) + "\nThen the text goes on"
+            expected = [(text.index(k), "openssh_key" if k == ssh else "der_key", text.index(k) + len(k)) for k in keys]
+            assert secret_scan.confirmed_spans(text) == expected
+    assert secret_scan.confirmed_spans(one[:-8] + "\nThen") == []
+
+
 def test_quality_network_tells_noise_from_words(spark):
     rng = random.Random(3)
     rows, labels = [], []
