@@ -6,6 +6,10 @@ the smallest hash of the short strings in it, which depends on the window
 alone.  Consecutive windows with one anchor make a segment, and the segments
 of an anchor go to one shard.  Anchors that occur once need no sorting.  In
 each shard the suffix array tells which windows repeat.
+
+A common line is the anchor of as many different segments as texts have it.
+The windows of such crowded anchors go by the hash of the whole window
+instead, so equal ones still meet while the others spread over all shards.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ SEPARATOR = b"\xff"  # in no UTF-8 text
 ANCHOR_BYTES = 32
 SEGMENT_NAMES = ["key", "id", "place", "run", "content"]
 SEGMENT_TYPES = "key long, id long, place long, run int, content binary"
+NO_ANCHORS = np.zeros(0, np.uint64)
 BYTE_CODES = np.random.default_rng(0).integers(1 << 63, size=256, dtype=np.uint64)
 
 
@@ -34,8 +39,12 @@ def short_hashes(data: bytes, window: int) -> np.ndarray:
     return window_hashes(BYTE_CODES[np.frombuffer(data, np.uint8)], min(ANCHOR_BYTES, window))
 
 
-def segments(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first window start and number of windows of every segment of a text."""
+def segments(data: bytes, window: int, crowded: np.ndarray = NO_ANCHORS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first window start and number of windows of every segment of a text.
+
+    Each window of the ``crowded`` anchors, which are sorted, is a segment of
+    its own with its own hash as anchor.
+    """
     n = len(data) - window + 1
     if n < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -45,7 +54,16 @@ def segments(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
     least = np.minimum(least[:n], least[width - reach:width - reach + n])
     starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-    return least[starts], starts, np.diff(starts, append=n)
+    runs = np.diff(starts, append=n)
+    if len(crowded):
+        nearest = np.minimum(np.searchsorted(crowded, least[starts]), len(crowded) - 1)
+        alone = np.repeat(crowded[nearest] == least[starts], runs)
+        if alone.any():
+            whole = window_hashes(BYTE_CODES[np.frombuffer(data, np.uint8)], window)
+            starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]) | alone)
+            least = np.where(alone, whole, least)
+            runs = np.diff(starts, append=n)
+    return least[starts], starts, runs
 
 
 def self_repeats(data: bytes, anchors: np.ndarray, window: int) -> np.ndarray:
@@ -56,13 +74,38 @@ def self_repeats(data: bytes, anchors: np.ndarray, window: int) -> np.ndarray:
     return np.searchsorted(hashed, anchors, "right") - np.searchsorted(hashed, anchors) > 1
 
 
-def anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def crowded_anchors(texts: DataFrame, window: int, most: int, enough: int = 500) -> np.ndarray:
+    """Sorted anchors with more than about ``most`` different segments.
+
+    They only decide where windows are compared, so a sample of the texts will
+    do: one that has about ``enough`` segments of an anchor at the limit.
+    Texts that could crowd an anchor on their own are all looked at.
+    """
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                data = text.encode()
+                anchors, starts, runs = segments(data, window)
+                found = [data[s:s + r + window - 1] for s, r in zip(starts.tolist(), runs.tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(found, pa.binary())],
+                                                 names=["key", "content"])
+
+    every = max(most // enough, 1)
+    sample = texts.where((F.pmod(F.xxhash64("id", "text_key"), F.lit(every)) == 0)
+                         | (F.octet_length("text") > most * window))
+    counts = (sample.select("text").mapInArrow(contents, "key long, content binary")
+              .select("key", F.xxhash64("content").alias("content")).distinct().groupBy("key").count())
+    found = [r.key for r in counts.where(F.col("count") * every > most).select("key").collect()]
+    return np.sort(np.array(found, np.int64).view(np.uint64))
+
+
+def anchor_rows(batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Places of the segments of a batch of documents, by anchor."""
     for batch in batches:
         keys, ids, places = [], [], []
         for doc_id, text_key, text in zip(*(c.to_pylist() for c in batch.columns)):
             data = text.encode()
-            anchors, starts, _ = segments(data, window)
+            anchors, starts, _ = segments(data, window, crowded)
             # Where a text repeats itself at once, one segment can hold its anchor twice: list it twice.
             again = self_repeats(data, anchors, window)
             anchors, starts = np.append(anchors, anchors[again]), np.append(starts, starts[again])
@@ -73,7 +116,7 @@ def anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
             yield from one_per_key(*map(np.concatenate, (keys, ids, places)))
 
 
-def segment_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def segment_rows(batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Segments with shared anchors and their bytes.
 
     Equal segments of a batch repeat as a whole: their places come without
@@ -83,7 +126,7 @@ def segment_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         seen: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
         for doc_id, text_key, text, at in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
             data = text.encode()
-            anchors, starts, runs = segments(data, window)
+            anchors, starts, runs = segments(data, window, crowded)
             shared = np.isin(starts, at.values.field("position").to_numpy())
             for key, start, run in zip(anchors[shared].view(np.int64).tolist(), starts[shared].tolist(), runs[shared].tolist()):
                 place = (doc_id, text_key << 40 | start)
@@ -119,7 +162,7 @@ def shard_rows(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int)
     """Repeated windows of the segments of a partition, which come sorted by anchor.
 
     Anchors are put together into shards of about ``shard_bytes``; one anchor
-    is never cut, whatever its size.  A segment with an equal copy repeats as
+    is never cut, as crowded ones were spread before.  A segment with an equal copy repeats as
     a whole, so it is sorted only where other segments have its anchor.
     """
     shard: dict[bytes, list[tuple[int, int]]] = {}  # places of the contents to sort
@@ -204,10 +247,11 @@ def remove_repeated_strings(docs: DataFrame, window: int = 200, shard_bytes: int
     each other, and other columns are ignored.
     """
     texts = identified(docs)
-    anchors = texts.mapInArrow(lambda b: anchor_rows(b, window), PLACE_TYPES)
+    crowded = crowded_anchors(texts, window, most=shard_bytes // window)
+    anchors = texts.mapInArrow(lambda b: anchor_rows(b, window, crowded), PLACE_TYPES)
     shared = by_document(anchors.withColumn("n", among_all(F.count("*"), "key")).where("run > 0 or n > 1"))
     found = (texts.join(shared, ["id", "text_key"]).select("id", "text_key", "text", "at")
-             .mapInArrow(lambda b: segment_rows(b, window), SEGMENT_TYPES)
+             .mapInArrow(lambda b: segment_rows(b, window, crowded), SEGMENT_TYPES)
              .repartition("key").sortWithinPartitions("key")
              .mapInArrow(lambda b: shard_rows(b, window, shard_bytes), "id long, place long, run int"))
     return (texts.join(by_document(found, "run"), ["id", "text_key"], "left").select("id", "text", "at")

@@ -74,6 +74,30 @@ def test_repeated_strings_match_brute_force(docs, rows):
     assert as_sorted(found.collect()) == as_sorted(expected)
 
 
+def test_a_common_line_does_not_gather_all_its_texts(spark):
+    rng = random.Random(8)
+    line, window = "this line of forty bytes is in all texts", 60
+
+    def noise():
+        return "".join(rng.choices("abcdefgh", k=70))
+
+    copied = noise() + line + noise()
+    texts = [noise() + line + noise() for _ in range(200)] + [copied, copied + "x", (line + "ab") * 3, "a" * 99]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    crowded = suffix_dedup.crowded_anchors(suffix_dedup.identified(docs), window, most=50)
+    assert len(crowded)
+    together: dict[int, set[bytes]] = {}
+    for data in map(str.encode, texts):
+        for key, start, run in zip(*(a.tolist() for a in suffix_dedup.segments(data, window, crowded))):
+            together.setdefault(key, set()).add(data[start:start + run + window - 1])
+    assert max(map(len, together.values())) <= 50
+    seen = Counter(t[i:i + window] for t in texts for i in range(len(t) - window + 1))
+    found = {r.doc_id: r.n_removed for r in suffix_dedup.remove_repeated_strings(docs, window, 50 * window).collect()}
+    for doc_id, text in enumerate(texts):
+        gone = {j for i in range(len(text) - window + 1) if seen[text[i:i + window]] > 1 for j in range(i, i + window)}
+        assert found[doc_id] == len(gone)
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_suffix_sorting_finds_all_repeats(seed):
     rng = np.random.default_rng(seed)
