@@ -1,11 +1,12 @@
 """Finding benchmark passages in a corpus with a distributed positional index.
 
-Every benchmark item is cut into windows of consecutive words.  A window is
-looked up by its rarest term: the positions of that term in a document, less
-the term's offset in the window, are the places where the window may start.
-These starts are narrowed by the next rarest terms at their offsets, and the
-whole phrase is compared last.  Terms near their places, rather than on them,
-make a proximity match.  Only Spark's own functions run here.
+Every benchmark item is cut into windows of consecutive words.  The index
+holds postings: a document, a position in it and the term found there.  The
+postings of a window's rarest term, less the term's offset in the window, are
+the places where the window may start.  Joins with the postings of the next
+two terms narrow these starts, and then every term must be at its place.
+Terms near their places, rather than on them, make a proximity match.  Only
+Spark's own functions run here.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.components import write_and_read
+
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -48,6 +51,49 @@ def rarest_terms(windows: DataFrame, term_counts: DataFrame) -> DataFrame:
             .where(F.col("terms")[0]["n"] > 0))
 
 
+def postings_of(texts: DataFrame) -> DataFrame:
+    """``doc, position, term`` of every word."""
+    return texts.select("doc", F.posexplode("words").alias("position", "term"))
+
+
+def near_starts(postings: DataFrame, index: DataFrame, slack: int) -> DataFrame:
+    """``doc, window_id, start`` where a window's three rarest terms are within ``slack`` words of their places.
+
+    Positions are joined by blocks as long as the range allowed, so that a
+    start meets few postings however often a text repeats a term.
+    """
+    block = 2 * slack + 1
+    terms = F.col("terms")
+    # The rarest term is at its place by itself; only windows of one word are confirmed by it.
+    others = F.when(F.size(terms) == 1, terms).otherwise(F.slice(terms, 2, 2))
+    starts = (postings.join(index.withColumn("term", terms[0]["term"]), "term")
+              .select("doc", "window_id", (F.col("position") - terms[0]["offset"]).alias("start"),
+                      F.size(others).alias("n_others"), F.explode(others).alias("other")).distinct())
+    place = F.col("start") + F.col("other.offset")
+    blocks = F.array_distinct(F.array(*(F.floor((place + d) / block) for d in (-slack, slack))))
+    wanted = starts.select("doc", "window_id", "start", "n_others", F.col("other.offset").alias("offset"),
+                           F.col("other.term").alias("term"), place.alias("place"), F.explode(blocks).alias("block"))
+    there = postings.select(F.col("doc").alias("in_doc"), F.col("term").alias("found"), "position",
+                            F.floor(F.col("position") / block).alias("in_block"))
+    met = ((F.col("doc") == F.col("in_doc")) & (F.col("term") == F.col("found")) & (F.col("block") == F.col("in_block"))
+           & F.col("position").between(F.col("place") - slack, F.col("place") + slack))
+    return (wanted.join(there, met, "left_semi").select("doc", "window_id", "start", "n_others", "offset").distinct()
+            .groupBy("doc", "window_id", "start", "n_others").count().where("count = n_others")
+            .select("doc", "window_id", "start"))
+
+
+def exact_starts(near: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
+    """The starts at which every term of the window is at its place, with the window's end."""
+    postings = postings_of(texts.join(near.select("doc").distinct(), "doc", "left_semi"))
+    places = (near.join(index.select("window_id", "terms"), "window_id")
+              .select("doc", "window_id", "start", F.size("terms").alias("length"), F.explode("terms").alias("t"))
+              .select("doc", "window_id", "start", "length", (F.col("start") + F.col("t.offset")).alias("position"),
+                      F.col("t.term").alias("term")))
+    return (places.join(postings, ["doc", "position", "term"], "left_semi")
+            .groupBy("doc", "window_id", "start", "length").count().where("count = length")
+            .select("doc", "window_id", "start", (F.col("start") + F.col("length")).alias("end")))
+
+
 def covered_words(hits: str) -> str:
     """SQL for the number of positions inside any of the (start, end) pairs of an array column."""
     return (f"aggregate(array_sort({hits}), named_struct('upto', 0, 'n', 0L), (a, h) -> named_struct("
@@ -64,48 +110,38 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10,
     its three rarest terms within ``slack`` words of their places, exact
     matches included.
 
-    The index of windows is broadcast while the benchmark has at most
-    ``broadcast_words`` words, which are counted first; a larger one is
-    joined by shuffles.  Null texts have no words, items with a null id make
+    The windows are broadcast while the benchmark has at most
+    ``broadcast_words`` words, which are counted first; more of them are
+    joined by shuffles.  Postings of the terms that windows are looked up by
+    are written and read again.  Null texts have no words, items with a null id make
     hits without being counted, repeated rows each get their row, and other
     columns are ignored.
     """
     n_words = benchmark.agg(F.coalesce(F.sum(F.size(words_of(F.col("text")))), F.lit(0))).first()[0]
     small = F.broadcast if n_words <= broadcast_words else (lambda df: df)
-    # A document is known by its id and a hash of its text, as ids may be null or repeat.
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words_of(F.col("text")).alias("words"))
+    # A document is known by a hash of its id and text, as ids may be null or repeat.
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), words_of(F.col("text")).alias("words"))
     windows = item_windows(benchmark, length)
     vocabulary = windows.select(F.explode("window").alias("term")).distinct()
     term_counts = (texts.select(F.explode("words").alias("term")).join(small(vocabulary), "term")
                    .groupBy("term").agg(F.count("*").alias("n")))
-    index = rarest_terms(windows, term_counts).withColumn("term", F.col("terms")[0]["term"])
-
-    postings = texts.select("doc_id", "text_key", "words", F.posexplode("words").alias("position", "term"))
-    start = F.col("position") - F.col("terms")[0]["offset"]
-
-    def near(rank: int) -> Column:
-        """Whether the window's term of that rank is within the slack of its place; shorter windows have none."""
-        term = F.get("terms", F.lit(rank))
-        first = F.greatest(start + term["offset"] - slack, F.lit(0))
-        last = start + term["offset"] + slack
-        return F.coalesce(F.array_contains(F.slice("words", first + 1, F.greatest(last - first + 1, F.lit(0))),
-                                           term["term"]), term.isNull())
-
-    end = start + F.size("window")
-    exact = (start >= 0) & (end <= F.size("words")) & (
-        F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
-    found = (postings.join(small(index), "term").where(near(1) & near(2))
-             .select("doc_id", "text_key", "items", exact.alias("exact"), start.alias("start"), end.alias("end")))
-    hits = (found.groupBy("doc_id", "text_key")
+    index = write_and_read(rarest_terms(windows, term_counts)
+                           .select(F.xxhash64("window").alias("window_id"), "terms", "items"), "windows")
+    lookup = index.select(F.explode(F.slice("terms", 1, 3)).alias("t")).select("t.term").distinct()
+    postings = write_and_read(postings_of(texts).join(small(lookup), "term", "left_semi"), "postings")
+    near = write_and_read(near_starts(postings, small(index.select("window_id", "terms")), slack), "starts")
+
+    exact = exact_starts(near, small(index), texts).withColumn("exact", F.lit(True))
+    found = (near.join(exact, ["doc", "window_id", "start"], "left")
+             .join(small(index.select("window_id", "items")), "window_id"))
+    hits = (found.groupBy("doc")
             .agg(F.collect_set(F.when(F.col("exact"), F.struct("start", "end"))).alias("hits"),
                  F.array_distinct(F.flatten(F.collect_set(F.when(F.col("exact"), F.col("items"))))).alias("items"),
                  F.size(F.array_distinct(F.flatten(F.collect_set("items")))).alias("n_near"))
-            .select(F.col("doc_id").alias("hit_doc"), F.col("text_key").alias("hit_key"), "items", "n_near",
-                    F.expr(covered_words("hits")).alias("n_hit")))
-    same = (F.col("text_key") == F.col("hit_key")) & F.col("doc_id").eqNullSafe(F.col("hit_doc"))
+            .select("doc", "items", "n_near", F.expr(covered_words("hits")).alias("n_hit")))
     items = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return (texts.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words")).join(hits, same, "left")
+    return (texts.select("doc_id", "doc", F.size("words").cast("long").alias("n_words")).join(hits, "doc", "left")
             .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
                     F.sha2(F.array_join(F.sort_array(items), ",").cast("binary"), 256).alias("items_sha256"),
                     (n_hit > 0).alias("contaminated"),

@@ -177,6 +177,18 @@ def test_contamination_matches_brute_force(spark, docs, rows):
         assert as_sorted(found.collect()) == as_sorted(expected)
 
 
+def test_long_texts_are_not_copied_for_each_of_their_words(spark):
+    rng = random.Random(9)
+    words = [f"w{rng.randrange(3000)}" for _ in range(20_000)]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    split = docs.select("doc_id", docs.doc_id.alias("doc"), decontamination.words_of(docs.text).alias("words"))
+    assert decontamination.postings_of(split).columns == ["doc", "position", "term"]
+    items = spark.createDataFrame([(1, " ".join(words[500:530])), (2, " ".join(words[90:80:-1]))],
+                                  "item_id long, text string")
+    row = decontamination.find_contamination(docs, items, broadcast_words=0).first()
+    assert (row.n_words, row.n_hit, row.n_items) == (20_000, 30, 1)
+
+
 def test_shards_are_even_and_keep_copies_together(docs, rows):
     found = sharding.shard_documents(docs, n_shards=4, fineness=64).collect()
     assert len(found) == len(rows)
