@@ -3,10 +3,11 @@
 The suffixes of a text are ordered by induction: once the suffixes at the
 local minima of the text are sorted, one pass forwards and one backwards over
 the order derive all others.  Sorting those few is the recursive step: their
-segments get names, and the string of names is sorted in turn.  Suffix tuples
-(position, common prefix with the one before) wait in a priority queue that
-moves to disk, and the text and its tables are files mapped into memory, so a
-shard may be far larger than the memory of its task.
+segments get names, and the string of names is sorted by joining the names of
+neighbours again and again.  Suffix tuples (position, common prefix with the
+one before) wait in a priority queue that moves to disk, and the text and its
+types are files mapped into memory.  The names and the result are whole arrays
+in memory, so a shard has to be far smaller than the memory of its task.
 """
 
 from __future__ import annotations
