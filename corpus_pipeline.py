@@ -26,22 +26,33 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return docs.where(score(F.col("text")) >= 0.3)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """The documents with ``_key``: their doc_id, or a hash of the text, above usual ids, where that is null."""
+    hashed = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), hashed))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id are cut to one; documents without an id all stay.
+    Rows that repeat a doc_id are cut to one.  A document without an id stays
+    only where no other of its group has one.
     """
-    groups = simhash.group_near_duplicates(docs, shingle=3, max_bits=2)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    one = docs.join(kept, "doc_id", "left_semi").select("*", copy.alias("_copy")).where("_copy = 1")
-    return one.select(*docs.columns).union(docs.where("doc_id is null"))
+    keyed = with_key(docs)
+    groups = simhash.group_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=3, max_bits=2)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("text")))
+    one = keyed.join(kept, "_key", "left_semi").select("*", copy.alias("_copy")).where("_copy = 1")
+    return one.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without any benchmark passage; those without an id can't be named and stay."""
-    found = decontamination.find_contamination(docs, read_corpus(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without any benchmark passage."""
+    keyed = with_key(docs)
+    found = decontamination.find_contamination(keyed.select(F.col("_key").alias("doc_id"), "text"),
+                                               read_corpus(spark, tables_dir, "benchmark"))
+    hit = found.where("contaminated").select(F.col("doc_id").alias("_key"))
+    return keyed.join(hit, "_key", "left_anti").select(*docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

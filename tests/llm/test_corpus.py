@@ -382,3 +382,15 @@ def test_pipeline_keeps_one_clean_copy(spark, docs, rows, tmp_path):
     found = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert 4 not in found and 63 not in found  # the benchmark's text, and a copy of the first document
     assert found <= {r[0] for r in rows} and len(found) > 40
+
+
+def test_pipeline_judges_documents_without_an_id(spark, tmp_path):
+    rng = random.Random(10)
+    one, two, three, leaked = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(4))
+    docs = spark.createDataFrame([(5, one), (None, one), (None, two), (None, two), (None, three), (None, leaked)],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert as_sorted(kept.collect()) == as_sorted([(5, one), (None, two), (None, three), (None, leaked)])
+    spark.createDataFrame([(0, leaked)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert as_sorted(clean.collect()) == as_sorted([(5, one), (None, one), (None, two), (None, two), (None, three)])
