@@ -1,8 +1,9 @@
 """Expressions over claim documents.
 
-A claim document is a flat JSON object stored as text.  It is read into a
-``map<string,string>``: JSON strings as they are, numbers as written,
-JSON null as a NULL value, and an absent key as a missing entry.
+A claim document is a JSON object stored as text, mostly a flat one.  It is
+read into a ``map<string,string>``: JSON strings as they are, numbers as
+written, nested objects and arrays as JSON text, JSON null as a NULL value,
+and an absent key as a missing entry.
 """
 
 from __future__ import annotations
@@ -20,19 +21,51 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Everything up to the next number outside of strings, then that number.
 BARE_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?![0-9.eE+-])')
+# A quoted number starts with this character, which tells it from a string while it is parsed.
+NUMBER_MARK = "\x01"
 
 
-def parse_doc(text: Column | str) -> Column:
+def plain_digits(number: Column) -> Column:
+    """A number written with an exponent in plain digits; others as they are."""
+    digits = F.regexp_replace(number.try_cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+    return F.when(number.rlike("[eE]"), F.coalesce(digits, number)).otherwise(number)
+
+
+def unmark_numbers(value: Column, plain: bool = False) -> Column:
+    """A parsed value with its numbers as written, inside nested objects and arrays too."""
+    number = F.substring(value, F.lit(2), F.length(value))
+    nested = F.regexp_replace(value, r'"\\u0001([0-9.eE+-]+)"', "$1")
+    return (F.when(value.startswith(NUMBER_MARK), plain_digits(number) if plain else number)
+            .when(value.startswith("{") | value.startswith("["), nested).otherwise(value))
+
+
+def parse_doc(text: Column | str, plain: bool = False) -> Column:
     """Parse text that is one JSON object as a whole into a string map (NULL otherwise).
 
-    Numbers are quoted first and so keep their spelling.  The text is parsed
-    as the only element of an array, as anything after the object makes the
-    array malformed or longer.
+    Numbers are quoted first and so keep their spelling; with ``plain``, those
+    with an exponent are written out.  The text is parsed as the only element
+    of an array, as anything after the object makes the array malformed or longer.
     """
-    quoted = F.regexp_replace(col_of(text), BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(col_of(text), BARE_NUMBER, r'$1"\\u0001$2"')
     parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), f"array<{DOC_TYPE}>", JSON_OPTIONS)
     only = F.get(F.filter(F.array(parsed), lambda docs: F.size(docs) == 1), F.lit(0))
-    return F.when(col_of(text).rlike(r"(?s)^\s*\{.*\}\s*$"), F.get(only, F.lit(0)))
+    docs = F.transform(only, lambda doc: F.transform_values(doc, lambda k, v: unmark_numbers(v, plain)))
+    return F.when(col_of(text).rlike(r"(?s)^\s*\{.*\}\s*$"), F.get(docs, F.lit(0)))
+
+
+# One JSON value: a string, a bare word or number, or an object or array with up to 24 levels in it.
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def json_value_pattern(levels: int = 24) -> str:
+    nested = r"[\[{][^\[\]{}]*+[\]}]"
+    for _ in range(levels):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{JSON_STRING}|{nested})*+[\]}}]'
+    return rf'(?:{JSON_STRING}|{nested}|[^,{{}}\[\]"\s]++)'
+
+
+# A member of the outermost object with the comma or brace before it: its key and its value.
+JSON_MEMBER = rf'\G\s*[{{,]\s*({JSON_STRING})\s*:\s*({json_value_pattern()})'
 
 
 def field(doc: Column | str, key: str) -> Column:
@@ -80,12 +113,15 @@ def merge_doc(doc: Column | str, patch: Column | str) -> Column:
 def edit_json(text: Column | str, patch: Column | str) -> Column:
     """JSON object text with the entries of ``patch`` (a string map) set.
 
-    Members with a patched key are cut out of the text and the new ones
-    appended, so all other members keep their spelling and type.
+    The members of the outermost object are cut apart, those with a patched
+    key go, and the new ones are appended.  All other members keep their
+    spelling and type, nested ones included.
     """
-    value = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,{}\[\]"]++)'
-    body = F.regexp_replace(F.regexp_replace(col_of(text), r"^\s*\{\s*", ","), r"\s*\}\s*$", "")
-    rest = F.aggregate(F.map_keys(col_of(patch)), body, lambda left, key: F.regexp_replace(
-        left, F.concat(F.lit(r',\s*"\Q'), key, F.lit(r'\E"\s*:\s*' + value)), F.lit("")))
-    members = F.concat(rest, F.lit(","), F.regexp_replace(F.to_json(col_of(patch)), r"^\{|\}$", ""))
-    return F.concat(F.lit("{"), F.regexp_replace(members, r"^[,\s]+|[,\s]+$", ""), F.lit("}"))
+    p = col_of(patch)
+    keys = F.regexp_extract_all(col_of(text), F.lit(JSON_MEMBER), F.lit(1))
+    values = F.regexp_extract_all(col_of(text), F.lit(JSON_MEMBER), F.lit(2))
+    patched = F.transform(F.map_keys(p), lambda k: F.regexp_replace(F.to_json(F.array(k)), r"^\[|\]$", ""))
+    kept = F.filter(F.arrays_zip(keys.alias("k"), values.alias("v")), lambda m: ~F.array_contains(patched, m["k"]))
+    members = F.concat(F.transform(kept, lambda m: F.concat(m["k"], F.lit(": "), m["v"])),
+                       F.filter(F.array(F.regexp_replace(F.to_json(p), r"^\{|\}$", "")), lambda m: m != ""))
+    return F.concat(F.lit("{"), F.array_join(members, ", "), F.lit("}"))

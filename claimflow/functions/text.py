@@ -118,8 +118,9 @@ def join_nonempty(parts: Iterable[Column], sep: str = ",") -> Column:
 
 
 def format_amount(c: Column | str, width: int = 8) -> Column:
-    """``$`` style amount text: rounded, comma thousands, right-aligned."""
-    return F.format_string(f"%{width}s", F.format_number(round_whole(c), 0))
+    """``$`` style amount text: rounded, comma thousands, right-aligned; NULL without an amount."""
+    text = F.format_number(round_whole(c), 0)
+    return F.when(text.isNotNull(), F.format_string(f"%{width}s", text))
 
 
 def sorted_distinct_join(values: Column, sep: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.documents import field
 from claimflow.functions.text import cut_after_word, digits_only, normalize_address_text
-from claimflow.operators.worklist import with_doc, with_issue_flags
+from claimflow.operators.worklist import reason_sql, with_doc, with_issue_flags
 
 # Street-suffix words that end the street part of an address line.
 DEFAULT_SUFFIXES = ("ST", "AVE", "RD", "DR", "BLVD", "LN", "CT", "WAY", "PL", "TER", "PKWY",
@@ -135,25 +135,32 @@ def city_patches(repairs: DataFrame, step: int = 2) -> DataFrame:
             .select("id", "step", "e.key", "e.value"))
 
 
-def release_city_candidates(worklist: DataFrame, directory: DataFrame) -> DataFrame:
-    """Bad-city claims matched on street and ZIP, with the batch release gate.
+def city_by_street_and_zip(directory: DataFrame) -> DataFrame:
+    """City and state (``m``) of every directory street and ZIP whose rows agree on them."""
+    d = normalized_directory(directory).select(
+        F.col("street").alias("k_street"), F.col("zip5").alias("k_zip"), "city", "state")
+    return unique_by_key(d, ["k_street", "k_zip"], ["city", "state"])
 
-    ``released`` is one scalar for the whole batch: every candidate updated,
-    all of them professional (``837P``) claims, and at least one.
-    """
-    from claimflow.operators.worklist import reason_sql
 
+def bad_city_matches(worklist: DataFrame, places: DataFrame) -> DataFrame:
+    """Claims held for a bad city name, with the city and state of their street and ZIP."""
     wl = with_doc(worklist)
     cands = wl.where(reason_sql(wl).contains("bad city name:")).select(
         "id", "doc",
         normalize_address_text(field("doc", "patient_addr1")).alias("k_street"),
         F.substring(digits_only(field("doc", "patient_zip")), 1, 5).alias("k_zip"))
-    d = normalized_directory(directory).select(
-        F.col("street").alias("k_street"), F.col("zip5").alias("k_zip"), "city", "state")
-    keyed = unique_by_key(d, ["k_street", "k_zip"], ["city", "state"])
-    matched = cands.join(keyed, ["k_street", "k_zip"], "left").select(
+    return cands.join(places, ["k_street", "k_zip"], "left").select(
         "id", "doc", F.col("m.city").alias("new_city"), F.col("m.state").alias("new_state"),
         F.col("m").isNotNull().alias("updated"))
+
+
+def release_city_candidates(worklist: DataFrame, directory: DataFrame) -> DataFrame:
+    """Bad-city claims matched on street and ZIP, with the batch release gate.
+
+    ``released`` is one scalar for the whole batch: every candidate updated,
+    all of them professional (``837P``) claims, and at least one.
+    """
+    matched = bad_city_matches(worklist, city_by_street_and_zip(directory))
     gate = matched.agg(
         ((F.count_if("updated") == F.count(F.lit(1)))
          & (F.count(F.lit(1)) == F.count_if(field("doc", "claim_type") == "837P"))

@@ -19,7 +19,7 @@ def scan_claim_lines(landed: DataFrame) -> DataFrame:
     ``status`` is ``ok`` when the whole line is one JSON object, else ``bad_json``.
     """
     lines = claim_lines(landed)
-    doc = parse_doc("line")
+    doc = parse_doc("line", plain=True)
     parsed = lines.select("file_name", "line_no", "line",
                           doc.alias("doc"))
     ok = F.col("doc").isNotNull()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.names import abbreviate_name
-from claimflow.functions.text import trim_space
-from claimflow.functions.text import normalize_address_text
-from claimflow.operators.addresses import normalized_directory, unique_by_key
+from claimflow.functions.text import cut_after_word, normalize_address_text, trim_space
+from claimflow.operators.addresses import DEFAULT_SUFFIXES, normalized_directory, unique_by_key
 from claimflow.sources.landed import worklog_lines
 
 ANNOTATION = r"^(.*)[ \t]+\(([^()]*)\)$"
@@ -72,23 +73,50 @@ def abbreviate_names(unhandled: DataFrame, limit: int = 30) -> DataFrame:
                     changed.alias("changed"), out_line.alias("out_line"))
 
 
-def fill_missing_zip(unhandled: DataFrame, directory: DataFrame) -> DataFrame:
-    """Directory ZIP for unhandled address lines; ambiguous keys get none."""
-    addrs = unhandled.where(F.col("kind") == "address").select(
+def address_lines(unhandled: DataFrame) -> DataFrame:
+    """Unhandled address lines with their normalized place (``k_street, k_city, k_state``)."""
+    return unhandled.where(F.col("kind") == "address").select(
         "file_name", "line_no", "log_id", "line",
         normalize_address_text("street").alias("k_street"),
         normalize_address_text("city").alias("k_city"),
         normalize_address_text("state").alias("k_state"))
+
+
+def zip_by_place(directory: DataFrame) -> DataFrame:
+    """The ZIP of every place (as in :func:`address_lines`) whose directory rows agree on it, as ``m.zip5``."""
     d = normalized_directory(directory).select(
         F.col("street").alias("k_street"), F.col("city").alias("k_city"),
         F.col("state").alias("k_state"), "zip5")
-    keyed = unique_by_key(d.select("k_street", "k_city", "k_state", "zip5").distinct(),
-                          ["k_street", "k_city", "k_state"], ["zip5"])
-    j = addrs.join(keyed, ["k_street", "k_city", "k_state"], "left")
+    return unique_by_key(d.distinct(), ["k_street", "k_city", "k_state"], ["zip5"])
+
+
+def with_zip_note(zip5: Column) -> Column:
+    """The raw line, followed by the ZIP to add where one was found."""
+    note = F.concat(F.col("line"), F.lit(" (to add zip "), zip5, F.lit(")"))
+    return F.when(zip5.isNotNull(), note).otherwise(F.col("line"))
+
+
+def fill_missing_zip(unhandled: DataFrame, directory: DataFrame) -> DataFrame:
+    """Directory ZIP for unhandled address lines; ambiguous keys get none."""
+    j = address_lines(unhandled).join(zip_by_place(directory), ["k_street", "k_city", "k_state"], "left")
+    zip5 = F.col("m.zip5")
+    return j.select("file_name", "line_no", "log_id", zip5.alias("zip5"), with_zip_note(zip5).alias("out_line"))
+
+
+def retry_missing_zip(unhandled: DataFrame, directory: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
+    """A second try for the lines that :func:`fill_missing_zip` leaves open.
+
+    The street is cut after its first suffix word, which drops units and
+    stray text; directory streets are taken whole.
+    """
+    place = ["k_street", "k_city", "k_state"]
+    known = zip_by_place(directory)
+    open_lines = address_lines(unhandled).join(known, place, "left_anti")
+    cut = open_lines.withColumn("k_street", cut_after_word("k_street", suffixes))
     zip5 = F.col("m.zip5")
-    out_line = F.when(zip5.isNotNull(), F.concat(F.col("line"), F.lit(" (to add zip "), zip5, F.lit(")"))) \
-        .otherwise(F.col("line"))
-    return j.select("file_name", "line_no", "log_id", zip5.alias("zip5"), out_line.alias("out_line"))
+    return cut.join(known, place, "left").select(
+        "file_name", "line_no", "log_id", F.col("k_street").alias("cut_street"), zip5.alias("zip5"),
+        with_zip_note(zip5).alias("out_line"))
 
 
 def classify_log_removals(landed: DataFrame) -> DataFrame:
@@ -96,7 +124,7 @@ def classify_log_removals(landed: DataFrame) -> DataFrame:
     line = F.col("line")
     no_zip = line.rlike(r"^I\d{7}\|") & ~line.contains("to change") & ~line.contains("to add")
     no_dx = line.rlike(r"^\d{7}\s:\sno\sdx_code_desc")
-    other = line.rlike(r"^\d{7}:\s\w")
+    other = line.rlike(r"^\d{7}:\s[\p{L}\p{N}_]")
     reason = F.when(no_zip, "no_zip").when(no_dx, "no_dx_desc").when(other, "other")
     rows = worklog_lines(landed).select("file_name", "line_no", reason.alias("reason"),
                                         F.regexp_extract(line, r"(\d{7})", 1).alias("log_id"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators import claims as claim_ops
+from claimflow.operators import deliveries as delivery_ops
 from claimflow.operators import placement as pl_ops
 from claimflow.operators import worklog as log_ops
 from claimflow.sources.sinks import write_jsonl, write_quarantine, write_snapshot, write_text_lines
@@ -62,7 +64,7 @@ def run_screen_claims(spark: SparkSession, root: str, out_dir: str) -> dict[str,
     write_snapshot(claim_ops.screen_verdicts(scanned, log_ops.removal_ids(removals)).drop("doc"),
                    verdicts_path)
     v = spark.read.parquet(verdicts_path)
-    v = v.withColumn("doc", claim_ops.parse_doc("line"))
+    v = v.withColumn("doc", claim_ops.parse_doc("line", plain=True))
     paths = {
         "verdicts": verdicts_path,
         "kept": write_jsonl(v.where(F.col("verdict") == "kept"), os.path.join(out_dir, "kept"), "line"),
@@ -116,6 +118,46 @@ def fill_missing_zip(spark: SparkSession, root: str) -> DataFrame:
     return log_ops.fill_missing_zip(log_ops.unhandled_log_lines(parsed), t.address_directory)
 
 
+def retry_missing_zip(spark: SparkSession, root: str) -> DataFrame:
+    """A second ZIP search, with the street cut after its suffix word, for lines that found none."""
+    t = Tables(spark, root)
+    parsed = log_ops.parse_work_log(t.landed_lines)
+    return log_ops.retry_missing_zip(log_ops.unhandled_log_lines(parsed), t.address_directory)
+
+
+def _delivered(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_ops.delivered_claims(pl_ops.placement_records(_landed(spark, root)))
+
+
+MERGED_COLUMNS = [*delivery_ops.CLAIM, "deliveries", "file_name", "line_no", "total_charges", "admission_date_time"]
+
+
+def merge_placements(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every placed claim over all deliveries."""
+    return delivery_ops.current_claims(_delivered(spark, root)).select(*MERGED_COLUMNS)
+
+
+def run_merge_placements(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the merged claims, and set aside the rows without an account number."""
+    delivered = spark.read.parquet(write_snapshot(_delivered(spark, root), os.path.join(out_dir, "delivered")))
+    return {"delivered": os.path.join(out_dir, "delivered"),
+            "claims": write_snapshot(delivery_ops.current_claims(delivered).select(*MERGED_COLUMNS),
+                                     os.path.join(out_dir, "claims")),
+            "quarantine": write_quarantine(delivery_ops.unnamed_claims(delivered), os.path.join(out_dir, "quarantine"))}
+
+
+def accounts_to_return(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Placed claims that go back to their customer on ``as_of``, by default the day of the latest delivery."""
+    t = Tables(spark, root)
+    if as_of is None:
+        files = pl_ops.placement_headers(t.landed_lines)
+        newest = files.select(F.max(F.regexp_extract("file_name", delivery_ops.FILE_NAME, 2))).scalar()
+        day = delivery_ops.valid_date(newest)
+    else:
+        day = F.lit(as_of).cast("date")
+    return delivery_ops.claims_to_return(delivery_ops.current_claims(_delivered(spark, root)), t.return_config, day)
+
+
 def _work_log_changes(spark: SparkSession, root: str, limit: int = 30):
     t = Tables(spark, root)
     parsed = log_ops.parse_work_log(t.landed_lines)
@@ -354,14 +396,17 @@ SELECT file_name, line_no,
 FROM v
 """
 
-FILL_MISSING_ZIP_SQL = f"""
-WITH {_PARSED_LOG},
+_ZIP_TABLES = f"""{_PARSED_LOG},
 u AS (SELECT * FROM p WHERE kind = 'address' AND NOT contains(line, 'changed to') AND NOT contains(line, 'to add zip')),
 d AS (SELECT DISTINCT trim(regexp_replace(regexp_replace(upper(street), '-', ' ', 'g'), '\\s+', ' ', 'g')) AS s,
              trim(regexp_replace(regexp_replace(upper(city), '-', ' ', 'g'), '\\s+', ' ', 'g')) AS c,
              trim(regexp_replace(regexp_replace(upper(state), '-', ' ', 'g'), '\\s+', ' ', 'g')) AS st, zip5
       FROM address_directory),
 zk AS (SELECT s, c, st, any_value(zip5) AS zip5 FROM d GROUP BY s, c, st HAVING count(*) = 1)
+"""
+
+FILL_MISSING_ZIP_SQL = f"""
+WITH {_ZIP_TABLES}
 SELECT u.file_name, u.line_no, u.log_id, zk.zip5,
        CASE WHEN zk.zip5 IS NOT NULL THEN u.line || ' (to add zip ' || zk.zip5 || ')' ELSE u.line END AS out_line
 FROM u LEFT JOIN zk
@@ -371,6 +416,24 @@ FROM u LEFT JOIN zk
 """
 
 
+_LOG_PLACE = """trim(regexp_replace(regexp_replace(upper(u.{0}), '-', ' ', 'g'), '\\s+', ' ', 'g'))"""
+
+RETRY_MISSING_ZIP_SQL = f"""
+WITH {_ZIP_TABLES},
+o AS (SELECT u.*, {_LOG_PLACE.format('street')} AS s, {_LOG_PLACE.format('city')} AS c, {_LOG_PLACE.format('state')} AS st
+      FROM u),
+x AS (SELECT o.file_name, o.line_no, o.log_id, o.line, o.c, o.st, CASE WHEN regexp_matches(o.s,
+               '(^| )(ST|AVE|RD|DR|BLVD|LN|CT|WAY|PL|TER|PKWY|HWY|CIR|STREET|AVENUE|ROAD|DRIVE)( |$)')
+             THEN regexp_extract(o.s,
+               '^((.*? )??(ST|AVE|RD|DR|BLVD|LN|CT|WAY|PL|TER|PKWY|HWY|CIR|STREET|AVENUE|ROAD|DRIVE))( |$)', 1)
+             ELSE o.s END AS cut_street
+      FROM o LEFT JOIN zk ON zk.s = o.s AND zk.c = o.c AND zk.st = o.st WHERE zk.zip5 IS NULL)
+SELECT x.file_name, x.line_no, x.log_id, x.cut_street, zk.zip5,
+       CASE WHEN zk.zip5 IS NOT NULL THEN x.line || ' (to add zip ' || zk.zip5 || ')' ELSE x.line END AS out_line
+FROM x LEFT JOIN zk ON zk.s = x.cut_street AND zk.c = x.c AND zk.st = x.st
+"""
+
+
 def _claim_digest_sql() -> str:
     from claimflow.plans.repair import _LINE_SUM
 

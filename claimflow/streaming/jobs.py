@@ -6,7 +6,8 @@ micro-batch id, overwriting that folder on a retry.  A batch replayed after
 a failure therefore rewrites exactly the same output, so a stop and restart
 neither loses nor repeats rows.  The payments job keeps its running totals
 in Spark's state store inside the checkpoint; the others keep compact
-per-batch results and merge them when the table is read.
+per-batch results and merge them when the table is read.  After many batches
+they are folded into a base table (see ``claimflow.streaming.batches``).
 
 Each ``stream_*`` function runs the stream until the data available now is
 consumed (``trigger(availableNow=True)``) and returns the resulting table.
@@ -16,19 +17,25 @@ Passing the same ``out_dir`` again resumes from the checkpoint.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from claimflow.functions.documents import field
+from claimflow.functions.text import utc_date
+from claimflow.operators import addresses as addr_ops
 from claimflow.operators import claims as claim_ops
+from claimflow.operators import patches as patch_ops
 from claimflow.operators import responses as resp_ops
+from claimflow.operators import worklist as wl_ops
 from claimflow.operators import worklog as log_ops
-from claimflow.functions.text import utc_date
 from claimflow.session import fresh_dir
 from claimflow.sources.tables import Tables, table_path
+from claimflow.streaming.batches import BatchTable, numbered_folders, write_marker
+
+# Marks a folder of release decisions as complete.
+DECIDED = "_decided"
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -46,12 +53,6 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
 
 
-def _batch_writer(out_dir: str, name: str = "data") -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch={batch_id}"))
-    return write
-
-
 def _run(stream: DataFrame, out_dir: str, writer, output_mode: str = "append") -> None:
     q = (stream.writeStream.outputMode(output_mode)
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
@@ -59,15 +60,6 @@ def _run(stream: DataFrame, out_dir: str, writer, output_mode: str = "append") -
     q.awaitTermination()
 
 
-def _read_batches(spark: SparkSession, out_dir: str, schema, name: str = "data") -> DataFrame:
-    path = os.path.join(out_dir, name)
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        # no micro-batch has written yet: the table is empty
-        return spark.createDataFrame([], StructType(schema.fields + [StructField("batch", LongType())]))
-
-
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or fresh_dir(spark, name)
 
@@ -78,8 +70,9 @@ def stream_actionable_responses(spark: SparkSession, root: str, out_dir: str | N
     out_dir = _out(spark, out_dir, "actionable")
     src = stream_table(spark, root, "claim_responses", max_files)
     act = src.where(resp_ops.actionable_condition()).select(*resp_ops.RESPONSE_COLUMNS)
-    _run(act, out_dir, _batch_writer(out_dir))
-    return _read_batches(spark, out_dir, act.schema).select(*resp_ops.RESPONSE_COLUMNS)
+    table = BatchTable(spark, out_dir, act.schema)
+    _run(act, out_dir, table.write)
+    return table.read().select(*resp_ops.RESPONSE_COLUMNS)
 
 
 def stream_account_payments(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -96,11 +89,16 @@ def stream_account_payments(spark: SparkSession, root: str, out_dir: str | None
               .groupBy("cust_id", "pat_acct")
               .agg(F.sum("trans_amt").cast("decimal(18,2)").alias("paid"),
                    F.count(F.lit(1)).alias("payments"), F.max("trans_date").alias("last_trans")))
-    _run(totals, out_dir, _batch_writer(out_dir), "update")
-    rows = _read_batches(spark, out_dir, totals.schema)
-    latest = rows.groupBy("cust_id", "pat_acct").agg(
-        F.max_by(F.struct("paid", "payments", "last_trans"), "batch").alias("r"))
-    return latest.select("cust_id", "pat_acct", "r.paid", "r.payments", "r.last_trans")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy("cust_id", "pat_acct").agg(
+            F.max_by(F.struct("paid", "payments", "last_trans", "batch"), "batch").alias("r"))
+        return latest.select("cust_id", "pat_acct", "r.*")
+
+    table = BatchTable(spark, out_dir, totals.schema, merge=newest)
+    _run(totals, out_dir, table.write, "update")
+    table.compact()
+    return newest(table.read()).drop("batch")
 
 
 def stream_daily_response_counts(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -122,9 +120,14 @@ def stream_daily_response_counts(spark: SparkSession, root: str, out_dir: str |
                 .groupBy("cust_id", "day", "code", "pat_acct")
                 .agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("newest")))
 
-    _run(src, out_dir, _aggregating_writer(out_dir, per_account))
-    partial = per_account(src)
-    rows = _read_batches(spark, out_dir, partial.schema)
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("cust_id", "day", "code", "pat_acct").agg(
+            F.sum("n").alias("n"), F.max("newest").alias("newest"), F.max("batch").alias("batch"))
+
+    table = BatchTable(spark, out_dir, per_account(src).schema, merge=summed)
+    _run(src, out_dir, lambda batch, batch_id: table.write(per_account(batch), batch_id))
+    table.compact()
+    rows = table.read()
     newest = rows.select(F.max("newest")).scalar()
     counts = rows.groupBy("cust_id", "day", "code").agg(
         F.sum("n").alias("responses"), F.count_distinct("pat_acct").alias("accounts"))
@@ -133,13 +136,6 @@ def stream_daily_response_counts(spark: SparkSession, root: str, out_dir: str |
     return counts
 
 
-def _aggregating_writer(out_dir: str, reduce, name: str = "data") -> Callable[[DataFrame, int], None]:
-    """Write ``reduce(batch)`` under the batch id, overwriting a replayed batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch={batch_id}"))
-    return write
-
-
 def stream_latest_responses(spark: SparkSession, root: str, out_dir: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Per account and payer, the actionable responses at the latest instant.
@@ -154,9 +150,10 @@ def stream_latest_responses(spark: SparkSession, root: str, out_dir: str | None
     out_dir = _out(spark, out_dir, "latest")
     src = stream_table(spark, root, "claim_responses", max_files)
     act = src.where(resp_ops.actionable_condition()).select(*resp_ops.RESPONSE_COLUMNS)
-    _run(act, out_dir, _aggregating_writer(out_dir, lambda b: resp_ops.latest_responses(b)))
-    kept = _read_batches(spark, out_dir, act.schema).drop("batch")
-    current = resp_ops.latest_responses(kept)
+    table = BatchTable(spark, out_dir, act.schema, merge=resp_ops.latest_responses)
+    _run(act, out_dir, lambda batch, batch_id: table.write(resp_ops.latest_responses(batch), batch_id))
+    table.compact()
+    current = resp_ops.latest_responses(table.read().drop("batch"))
     path = os.path.join(out_dir, "current")
     current.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -172,14 +169,94 @@ def stream_screen_claims(spark: SparkSession, root: str, out_dir: str | None = N
     src = stream_table(spark, root, "landed_lines", max_files)
     verdicts = claim_ops.screen_verdicts(claim_ops.scan_claim_lines(src), ids).drop("doc")
 
+    table = BatchTable(spark, out_dir, verdicts.select("file_name", "line_no", "verdict").schema)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.select("file_name", "line_no", "verdict").write.mode("overwrite") \
-            .parquet(os.path.join(out_dir, "data", f"batch={batch_id}"))
+        table.write(batch.select("file_name", "line_no", "verdict"), batch_id)
         batch.where(F.col("verdict") == "kept").select(F.col("line").alias("value")).write \
             .mode("overwrite").text(os.path.join(out_dir, "kept", f"batch={batch_id}"))
         batch.unpersist()
 
     _run(verdicts, out_dir, write)
-    out_schema = verdicts.select("file_name", "line_no", "verdict").schema
-    return _read_batches(spark, out_dir, out_schema).select("file_name", "line_no", "verdict")
+    return table.read().drop("batch")
+
+
+def stream_release_city_fixes(spark: SparkSession, root: str, out_dir: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """Repair bad patient cities as claims land, and release each day's claims together.
+
+    A day is the UTC date of ``created_at``.  It is released when every
+    candidate of that day found its city and is a professional claim, so a
+    late claim can still take the release back.  Under ``out_dir``:
+
+    - ``pending``: all landed claims, those with a new city patched;
+    - ``data``: the candidates with their repaired documents;
+    - ``released/upto=N/day=D``: repaired claims as JSON lines.  The days that
+      got candidates since the last run are decided anew and written again, if
+      released; ``decisions/upto=N`` holds these verdicts.  A day's latest
+      verdict says whether and where its lines stand (see :func:`released_lines`).
+    """
+    out_dir = _out(spark, out_dir, "city-fixes")
+    t = Tables(spark, root)
+    places = addr_ops.city_by_street_and_zip(t.address_directory).persist()
+    settled = t.settled_bills.select("cust_id", "pat_acct").distinct().persist()
+    src = stream_table(spark, root, "pending_bills", max_files)
+    schema = "id long, day date, new_city string, new_state string, updated boolean, professional boolean, line string"
+    candidates = BatchTable(spark, out_dir, StructType.fromDDL(schema))
+    pending = BatchTable(spark, out_dir, src.schema, name="pending")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        claims = batch.persist()
+        staged = wl_ops.stage_worklist(claims, settled, t.customers, as_of=F.col("created_at"))
+        found = addr_ops.bad_city_matches(staged, places).persist()
+        merged = patch_ops.apply_content_patches(claims, addr_ops.release_city_patches(found))
+        pending.write(patch_ops.patched_snapshot(claims, merged), batch_id)
+        patched = (spark.read.schema(src.schema).parquet(os.path.join(pending.path, f"batch={batch_id}"))
+                   .select("id", utc_date("created_at").alias("day"), F.regexp_replace("content", r"[\r\n]+", " ").alias("line")))
+        professional = F.coalesce(field("doc", "claim_type") == "837P", F.lit(False)).alias("professional")
+        candidates.write(found.select("id", "new_city", "new_state", "updated", professional).join(patched, "id"), batch_id)
+        found.unpersist()
+        claims.unpersist()
+
+    _run(src, out_dir, write)
+    places.unpersist()
+    settled.unpersist()
+    rows = candidates.read()
+    days = rows.groupBy("day").agg(F.every(F.col("updated") & F.col("professional")).alias("released"),
+                                   F.max("batch").alias("newest"))
+    _publish_days(spark, out_dir, rows, days)
+    return rows.join(days, "day").select("id", F.col("day").alias("batch"), "new_city", "new_state", "updated", "released")
+
+
+def _publish_days(spark: SparkSession, out_dir: str, rows: DataFrame, days: DataFrame) -> None:
+    """Decide the days with candidates newer than the last decisions, and write the released ones."""
+    decisions, released = os.path.join(out_dir, "decisions"), os.path.join(out_dir, "released")
+    done = max(numbered_folders(spark, decisions, "upto", DECIDED), default=-1)
+    last = rows.agg(F.max("batch")).first()[0]
+    if last is None or last <= done:
+        return
+    changed = days.where(F.col("newest") > done).select("day", "released")
+    folder = os.path.join(decisions, f"upto={last}")
+    changed.write.mode("overwrite").parquet(folder)
+    ready = spark.read.schema(changed.schema).parquet(folder).where("released")
+    (rows.join(ready, "day", "left_semi").select("day", F.col("line").alias("value"))
+     .write.mode("overwrite").partitionBy("day").text(os.path.join(released, f"upto={last}")))
+    write_marker(spark, folder, DECIDED)
+
+
+def released_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``day, line`` of the repaired claims that stand released under ``out_dir`` now."""
+    schema = StructType.fromDDL("upto long, day date, value string")
+    decisions, released = os.path.join(out_dir, "decisions"), os.path.join(out_dir, "released")
+    decided = numbered_folders(spark, decisions, "upto", DECIDED)
+    if not decided:
+        return spark.createDataFrame([], "day date, line string")
+    verdicts = (spark.read.schema("upto long, day date, released boolean").option("basePath", decisions)
+                .parquet(*decided.values()))
+    standing = (verdicts.groupBy("day").agg(F.max_by(F.struct("upto", "released"), "upto").alias("v"))
+                .where("v.released").select("day", "v.upto"))
+    written = numbered_folders(spark, released, "upto")
+    lines = (spark.read.schema(schema).option("basePath", released).format("text")
+             .load([written[n] for n in decided if n in written]))
+    return lines.join(standing, ["day", "upto"], "left_semi").select("day", F.col("value").alias("line"))

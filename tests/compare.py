@@ -18,6 +18,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v.to_integral_value() else v.normalize()
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -126,3 +126,20 @@ def test_oversized_numbers_are_no_numbers(spark):
     from claimflow.operators.responses import remittance_parts
     notes = spark.createDataFrame([("payment of $12345678901234567890",)], "note string")
     assert notes.select(*remittance_parts(F.col("note"))).first()["payment"] is None
+
+
+def test_nested_values_stay_as_they_are(spark):
+    cases = {'{"o":{"a":1,"f":"in, {x"},"f":"x"}': ({"o": '{"a":1,"f":"in, {x"}', "f": "x"}, '{"o": {"a":1,"f":"in, {x"}, "f":"new"}'),
+             '{"f":[1,2]}': ({"f": "[1,2]"}, '{"f":"new"}'),
+             '{"k":[1.50,{"f":[true,"2"]}]}': ({"k": '[1.50,{"f":[true,"2"]}]'}, '{"k": [1.50,{"f":[true,"2"]}], "f":"new"}')}
+    df = spark.createDataFrame([(c,) for c in cases], "c string")
+    patch = F.create_map(F.lit("f"), F.lit("new"))
+    got = df.select("c", docs.parse_doc("c").alias("d"), docs.edit_json("c", patch).alias("e")).collect()
+    assert {r.c: (r.d, r.e) for r in got} == cases
+
+
+def test_exponents_are_written_out_where_asked(spark):
+    df = spark.createDataFrame([('{"a": 1.5E3, "b": -2e-2, "c": "1E3", "d": 10.50, "e": 1e99}',)], "c string")
+    got = df.select(docs.parse_doc("c"), docs.parse_doc("c", plain=True)).first()
+    assert got[0] == {"a": "1.5E3", "b": "-2e-2", "c": "1E3", "d": "10.50", "e": "1e99"}
+    assert got[1] == {"a": "1500", "b": "-0.02", "c": "1E3", "d": "10.50", "e": "1e99"}
