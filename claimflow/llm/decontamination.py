@@ -82,9 +82,28 @@ def near_starts(postings: DataFrame, index: DataFrame, slack: int) -> DataFrame:
             .select("doc", "window_id", "start"))
 
 
+def with_marked_docs(texts: DataFrame, marked: DataFrame, buckets: int = 1024) -> DataFrame:
+    """``texts`` whose ``doc`` is among ``marked``, and a few others, without a shuffle.
+
+    One bit per marked document is set in a bitmap of ``buckets`` times 4 KB.
+    That size holds for any number of documents, so the bitmap is broadcast.
+    """
+    place = F.pmod("doc", F.lit(buckets << 15))
+    bucket, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit((1 << 15) - 1))
+    bits = marked.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10)
+    found = texts.withColumns({"bucket": bucket, "bit": bit}).join(F.broadcast(bits), "bucket").withColumn("byte", byte.cast("int"))
+    return found.where("getbit(byte, cast(bit & 7 as int)) = 1").select(*texts.columns)
+
+
 def exact_starts(near: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
-    """The starts at which every term of the window is at its place, with the window's end."""
-    postings = postings_of(texts.join(near.select("doc").distinct(), "doc", "left_semi"))
+    """The starts at which every term of the window is at its place, with the window's end.
+
+    Only texts with a near start are moved, and they are cut into words after that.
+    """
+    marked = near.select("doc").distinct()
+    moved = with_marked_docs(texts, marked).join(marked, "doc", "left_semi")
+    postings = postings_of(moved.select("doc", words_of(F.col("text")).alias("words")))
     places = (near.join(index.select("window_id", "terms"), "window_id")
               .select("doc", "window_id", "start", F.size("terms").alias("length"), F.explode("terms").alias("t"))
               .select("doc", "window_id", "start", "length", (F.col("start") + F.col("t.offset")).alias("position"),
@@ -120,7 +139,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10,
     n_words = benchmark.agg(F.coalesce(F.sum(F.size(words_of(F.col("text")))), F.lit(0))).first()[0]
     small = F.broadcast if n_words <= broadcast_words else (lambda df: df)
     # A document is known by a hash of its id and text, as ids may be null or repeat.
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), words_of(F.col("text")).alias("words"))
+    known = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
+    texts = known.select("doc_id", "doc", words_of(F.col("text")).alias("words"))
     windows = item_windows(benchmark, length)
     vocabulary = windows.select(F.explode("window").alias("term")).distinct()
     term_counts = (texts.select(F.explode("words").alias("term")).join(small(vocabulary), "term")
@@ -131,7 +151,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10,
     postings = write_and_read(postings_of(texts).join(small(lookup), "term", "left_semi"), "postings")
     near = write_and_read(near_starts(postings, small(index.select("window_id", "terms")), slack), "starts")
 
-    exact = exact_starts(near, small(index), texts).withColumn("exact", F.lit(True))
+    exact = exact_starts(near, small(index), known.select("doc", "text")).withColumn("exact", F.lit(True))
     found = (near.join(exact, ["doc", "window_id", "start"], "left")
              .join(small(index.select("window_id", "items")), "window_id"))
     hits = (found.groupBy("doc")

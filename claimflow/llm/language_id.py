@@ -83,14 +83,24 @@ def tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return values / max(float(np.sqrt(values @ values)), 1e-12)
 
 
+def sparse_counts(text: str) -> tuple[bytes, bytes]:
+    """The n-gram features that a text has, and how often, as 32-bit integers."""
+    counts = ngram_counts(text)
+    at = np.flatnonzero(counts)
+    return at.astype(np.int32).tobytes(), np.minimum(counts[at], (1 << 31) - 1).astype(np.int32).tobytes()
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     e = np.exp(scores - scores.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train_ftrl(vectors: list[np.ndarray], labels: list[int], n_classes: int, alpha: float = 2.0, beta: float = 1.0,
+def train_ftrl(vectors: list[tuple[np.ndarray, np.ndarray]], labels: list[int], n_classes: int, alpha: float = 2.0, beta: float = 1.0,
                l1: float = 0.02, l2: float = 0.01, epochs: int = 3, seed: int = 0) -> np.ndarray:
-    """Weights by follow-the-regularised-leader with per-coordinate steps and elastic net."""
+    """Weights by follow-the-regularised-leader with per-coordinate steps and elastic net.
+
+    A vector is given by its features and their values.
+    """
     z = np.zeros((N_FEATURES, n_classes))
     n = np.zeros((N_FEATURES, n_classes))
 
@@ -101,8 +111,8 @@ def train_ftrl(vectors: list[np.ndarray], labels: list[int], n_classes: int, alp
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in rng.permutation(len(vectors)):
-            at = np.flatnonzero(vectors[i])
-            x, w = vectors[i][at], weights(at)
+            at, x = vectors[i]
+            w = weights(at)
             error = softmax(x @ w)
             error[labels[i]] -= 1
             gradient = x[:, None] * error
@@ -132,17 +142,18 @@ def fit_languages(docs: DataFrame, per_language: int = 800) -> LanguageModel:
     frequencies, n_docs = document_frequencies(learned)
     idf = np.log((1 + n_docs) / (1 + frequencies)) + 0.05
     sample = (map_texts(sample_per_label(learned.select("doc_id", "lang", "text"), "lang", per_language),
-                        lambda text: (ngram_counts(text).astype(np.int32).tobytes(),), {"counts": "binary"},
-                        keep=("doc_id", "lang")).orderBy("doc_id", "lang", "counts").collect())
+                        sparse_counts, {"features": "binary", "counts": "binary"},
+                        keep=("doc_id", "lang")).orderBy("doc_id", "lang", "features", "counts").collect())
     languages = sorted({r.lang for r in sample})
-    vectors = [tf_idf(np.frombuffer(r.counts, np.int32), idf) for r in sample]
+    features = [np.frombuffer(r.features, np.int32) for r in sample]
+    vectors = [(at, tf_idf(np.frombuffer(r.counts, np.int32), idf[at])) for at, r in zip(features, sample)]
     labels = [languages.index(r.lang) for r in sample]
     aside = np.arange(len(sample)) % 5 == 4
     if not sample:
         return LanguageModel([], idf, np.zeros((N_FEATURES, 0)))
     weights = train_ftrl([v for v, a in zip(vectors, aside) if not a], [y for y, a in zip(labels, aside) if not a],
                          len(languages))
-    scores = np.array([v @ weights for v, a in zip(vectors, aside) if a]).reshape(-1, len(languages))
+    scores = np.array([v @ weights[at] for (at, v), a in zip(vectors, aside) if a]).reshape(-1, len(languages))
     return LanguageModel(languages, idf, weights.astype(np.float32), fit_temperature(scores, np.array(labels)[aside]))
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.llm import (decontamination, language_id, mixing, passage_dedup, quality_model, quality_rules,
-                           secret_scan, sharding, simhash, suffix_dedup)
+from claimflow.llm import (collocations, decontamination, language_id, license_scan, mixing, passage_dedup,
+                           quality_model, quality_rules, secret_scan, sharding, simhash, suffix_dedup)
 from claimflow.llm.texts import read_corpus
 
 
@@ -57,3 +57,13 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's digest without strings of 200 bytes that occur more than once."""
     return suffix_dedup.remove_repeated_strings(read_corpus(spark, tables_dir), window=200).drop("kept")
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses and claims of rights named in every document."""
+    return license_scan.scan_licenses(read_corpus(spark, tables_dir))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words per language."""
+    return collocations.find_collocations(read_corpus(spark, tables_dir), longest=3, least=10, most=2000)
