@@ -15,6 +15,7 @@ thousand to a row.
 
 from __future__ import annotations
 
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -30,15 +31,15 @@ SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 TO_DOTS = bytes.maketrans(SEPARATORS, b"." * len(SEPARATORS))
 BREAK = 0  # the number of a separator, and of a missing word at the end of a window
 BLOCKS = pa.schema({"lang": pa.string(), "bucket": pa.int64(), "length": pa.int32(), "done": pa.bool_(),
-                    "words": pa.binary(), "windows": pa.binary(), "counts": pa.binary()})
-BLOCK_TYPES = "lang string, bucket long, length int, done boolean, words binary, windows binary, counts binary"
+                    "n": pa.int64(), "word_bytes": pa.int64(), "data": pa.binary()})
+BLOCK_TYPES = "lang string, bucket long, length int, done boolean, n long, word_bytes long, data binary"
 
 
 class Vocabulary(dict):
-    """Numbers words in the order in which they are first looked up; separators are 0."""
+    """Numbers words in the order in which they are first looked up, after separators (0) and the common words."""
 
-    def __init__(self) -> None:
-        super().__init__({b".": BREAK})
+    def __init__(self, common: list[bytes]) -> None:
+        super().__init__(zip([b".", *common], range(len(common) + 1)))
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
@@ -73,9 +74,9 @@ def sum_equal(windows: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.nd
     return windows[:, order[first]], np.add.reduceat(counts[:, order], first, axis=1)
 
 
-def blocks_of(lang: str, windows: np.ndarray, counts: np.ndarray, words: list[bytes], n_buckets: int,
+def blocks_of(lang: str, windows: np.ndarray, counts: np.ndarray, words: list[bytes], n_common: int, n_buckets: int,
               done: bool = False) -> Iterator[dict]:
-    """The windows packed by bucket, equal windows in equal buckets, each with the words that it uses."""
+    """The windows packed by bucket, equal windows in equal buckets, each with the less common words that it uses."""
     hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words))
     mixed = np.zeros(windows.shape[1], np.uint64)
     for row in windows:
@@ -88,24 +89,50 @@ def blocks_of(lang: str, windows: np.ndarray, counts: np.ndarray, words: list[by
             own = windows[:, part]
             used = np.zeros(len(words), bool)
             used[own.ravel()] = True
-            used[BREAK] = True
+            used[:n_common + 1] = True
             renumbered = (np.cumsum(used) - 1)[own].astype(np.int32)
-            yield {"lang": lang, "bucket": int(bucket[part[0]]), "length": len(windows), "done": done,
-                   "words": b" ".join([words[i] for i in np.flatnonzero(used)]),
-                   "windows": renumbered.tobytes(), "counts": np.ascontiguousarray(counts[:, part]).tobytes()}
+            text = b" ".join([words[i] for i in np.flatnonzero(used)[n_common + 1:]])
+            data = text + by_byte(renumbered) + by_byte(counts[:, part])
+            yield {"lang": lang, "bucket": int(bucket[part[0]]), "length": len(windows), "done": done, "n": len(part),
+                   "word_bytes": len(text), "data": pa.compress(data, "zstd", asbytes=True)}
+
+
+def by_byte(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which compresses to much less."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
 def unpack(block: dict) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    counts = np.frombuffer(block["counts"], np.int64).reshape(2, -1)
-    windows = np.frombuffer(block["windows"], np.int32).reshape(block["length"], counts.shape[1])
-    return block["words"].split(b" "), windows, counts
+    """Words (without the common ones), windows and counts of a block."""
+    length, n, at = block["length"], block["n"], block["word_bytes"]
+    middle, end = at + 4 * length * n, at + (4 * length + 16) * n
+    data = pa.decompress(block["data"], end, "zstd", asbytes=True)
+
+    def numbers(start: int, stop: int, kind: type) -> np.ndarray:
+        planes = np.frombuffer(data, np.uint8, stop - start, start).reshape(np.dtype(kind).itemsize, -1)
+        return np.ascontiguousarray(planes.T).view(kind).reshape(-1, n)
+
+    return data[:at].split(), numbers(at, middle, np.int32), numbers(middle, end, np.int64)
+
+
+def common_words(docs: DataFrame, size: int, most: int = 1 << 16, sample_bytes: int = 1 << 24) -> list[bytes]:
+    """Up to ``most`` frequent words of a few texts, most frequent first.
+
+    They only save space in blocks.  Any list gives the same counts, so about
+    ``sample_bytes`` of all ``size`` bytes are enough.
+    """
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= (1 << 20) * sample_bytes // max(size, 1)
+    lowered = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
+    words = docs.where(chosen).select(F.explode(F.split(lowered, r"[.,;:!?\x09-\x0D\x20]+")).alias("word"))
+    top = words.where("word <> ''").groupBy("word").count().orderBy(F.col("count").desc(), "word").limit(most)
+    return [r.word.encode() for r in top.collect()]
 
 
-def count_windows(docs: DataFrame, longest: int, n_buckets: int, words_at_once: int = 1 << 21) -> DataFrame:
+def count_windows(docs: DataFrame, longest: int, common: list[bytes], n_buckets: int, words_at_once: int = 1 << 20) -> DataFrame:
     """Blocks of the longest windows of all texts, equal ones counted per ``words_at_once`` words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, texts, n = Vocabulary(), defaultdict(list), 0
+        vocabulary, texts, n = Vocabulary(common), defaultdict(list), 0
 
         def flush() -> Iterator[pa.RecordBatch]:
             words = list(vocabulary)
@@ -113,7 +140,7 @@ def count_windows(docs: DataFrame, longest: int, n_buckets: int, words_at_once:
                 windows = padded_windows(np.concatenate(numbers), longest)
                 ones = np.ones((1, windows.shape[1]), np.int64)
                 windows, counts = sum_equal(windows, ones, len(words)) if windows.size else (windows, ones)
-                for block in blocks_of(lang, windows, np.repeat(counts, 2, axis=0), words, n_buckets):
+                for block in blocks_of(lang, windows, np.repeat(counts, 2, axis=0), words, len(common), n_buckets):
                     yield pa.RecordBatch.from_pylist([block], BLOCKS)
 
         for batch in batches:
@@ -123,14 +150,14 @@ def count_windows(docs: DataFrame, longest: int, n_buckets: int, words_at_once:
                 n += len(found)
                 if n >= words_at_once:
                     yield from flush()
-                    vocabulary, texts, n = Vocabulary(), defaultdict(list), 0
+                    vocabulary, texts, n = Vocabulary(common), defaultdict(list), 0
         yield from flush()
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), text).mapInArrow(run, BLOCK_TYPES)
 
 
-def shorten_rare(blocks: DataFrame, least: int, n_buckets: int) -> DataFrame:
+def shorten_rare(blocks: DataFrame, least: int, common: list[bytes], n_buckets: int) -> DataFrame:
     """Take the last word from every window that occurs less than ``least`` times.
 
     All blocks of a bucket meet, and so all rows of a window.  A window has two
@@ -141,33 +168,35 @@ def shorten_rare(blocks: DataFrame, least: int, n_buckets: int) -> DataFrame:
     def run(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
         out = [r for r in rows if r["done"]]
-        vocabulary, windows, counts = Vocabulary(), [], []
+        vocabulary, windows, counts = Vocabulary(common), [], []
+        shared = np.arange(len(common) + 1)
         for words, own, n in map(unpack, (r for r in rows if not r["done"])):
-            windows.append(vocabulary.numbers(words)[own])
+            windows.append(np.concatenate([shared, vocabulary.numbers(words)])[own])
             counts.append(n)
         if windows:
             words = list(vocabulary)
             found, n = sum_equal(np.concatenate(windows, axis=1), np.concatenate(counts, axis=1), len(words))
             stays = (n[0] >= least) & (found[-1] != BREAK)
             kept = stays & (n[1] > 0)
-            out += blocks_of(rows[0]["lang"], found[:, kept], n[:, kept], words, n_buckets, done=True)
+            out += blocks_of(rows[0]["lang"], found[:, kept], n[:, kept], words, len(common), n_buckets, done=True)
             n[1, stays] = 0
             found, n = sum_equal(found[:-1], n, len(words))
-            out += blocks_of(rows[0]["lang"], found, n, words, n_buckets, done=not len(found))
+            out += blocks_of(rows[0]["lang"], found, n, words, len(common), n_buckets, done=not len(found))
         return pa.Table.from_pylist(out, BLOCKS)
 
     return blocks.groupBy("lang", "bucket").applyInArrow(run, BLOCK_TYPES)
 
 
-def window_rows(blocks: DataFrame, longest: int) -> DataFrame:
+def window_rows(blocks: DataFrame, longest: int, common: list[bytes]) -> DataFrame:
     """``lang, w1, w2 ..., n`` for every window of the blocks; missing words are ''."""
     names = [f"w{k + 1}" for k in range(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = ["", *(w.decode() for w in common)]
         for batch in batches:
             for block in batch.to_pylist():
                 words, windows, counts = unpack(block)
-                spelled = pa.array(["", *(w.decode() for w in words[1:])])
+                spelled = pa.array([*shared, *(w.decode() for w in words)])
                 columns = [spelled.take(pa.array(row)) for row in windows]
                 n = counts.shape[1]
                 columns += [pa.array([""] * n)] * (longest - len(columns))
@@ -186,11 +215,12 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, bucket_bytes: int =
     """
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     n_buckets = size // bucket_bytes + 1
-    blocks = count_windows(docs, longest, n_buckets)
+    common = common_words(docs, size)
+    blocks = count_windows(docs, longest, common, n_buckets)
     for _ in range(longest):
-        blocks = shorten_rare(blocks, least, n_buckets)
+        blocks = shorten_rare(blocks, least, common, n_buckets)
     names = [f"w{k + 1}" for k in range(longest)]
-    sums = window_rows(blocks, longest).rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
+    sums = window_rows(blocks, longest, common).rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
     words = F.filter(F.array(*names), lambda w: w != "")
     whole = F.size(words) == longest - F.bit_count("summed")
     return (sums.where(F.col("lang").isNotNull() & whole).select("lang", words.alias("words"), "n")

@@ -59,8 +59,8 @@ def postings_of(texts: DataFrame) -> DataFrame:
 def near_starts(postings: DataFrame, index: DataFrame, slack: int) -> DataFrame:
     """``doc, window_id, start`` where a window's three rarest terms are within ``slack`` words of their places.
 
-    Positions are joined by blocks as long as the range allowed, so that a
-    start meets few postings however often a text repeats a term.
+    ``aligned`` tells whether all of them are at their places exactly.  Positions are joined by blocks as long as the range allowed, so that a start
+    meets few postings however often a text repeats a term.
     """
     block = 2 * slack + 1
     terms = F.col("terms")
@@ -77,9 +77,10 @@ def near_starts(postings: DataFrame, index: DataFrame, slack: int) -> DataFrame:
                             F.floor(F.col("position") / block).alias("in_block"))
     met = ((F.col("doc") == F.col("in_doc")) & (F.col("term") == F.col("found")) & (F.col("block") == F.col("in_block"))
            & F.col("position").between(F.col("place") - slack, F.col("place") + slack))
-    return (wanted.join(there, met, "left_semi").select("doc", "window_id", "start", "n_others", "offset").distinct()
-            .groupBy("doc", "window_id", "start", "n_others").count().where("count = n_others")
-            .select("doc", "window_id", "start"))
+    start = ["doc", "window_id", "start", "n_others"]
+    return (wanted.join(there, met).groupBy(*start, "offset").agg(F.min(F.abs(F.col("position") - F.col("place"))).alias("off"))
+            .groupBy(*start).agg(F.count("*").alias("n_met"), F.max("off").alias("off")).where("n_met = n_others")
+            .select("doc", "window_id", "start", (F.col("off") == 0).alias("aligned")))
 
 
 def with_marked_docs(texts: DataFrame, marked: DataFrame, buckets: int = 1024) -> DataFrame:
@@ -99,8 +100,9 @@ def with_marked_docs(texts: DataFrame, marked: DataFrame, buckets: int = 1024) -
 def exact_starts(near: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
     """The starts at which every term of the window is at its place, with the window's end.
 
-    Only texts with a near start are moved, and they are cut into words after that.
+    Only texts with an aligned start are moved, and they are cut into words after that.
     """
+    near = near.where("aligned")
     marked = near.select("doc").distinct()
     moved = with_marked_docs(texts, marked).join(marked, "doc", "left_semi")
     postings = postings_of(moved.select("doc", words_of(F.col("text")).alias("words")))

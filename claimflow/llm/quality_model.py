@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from claimflow.llm.samples import is_held_out, sample_per_label
 from claimflow.llm.texts import map_texts
 
+RUN = 256  # chunks whose responses are held at once
+
 
 def sigmoid(z: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
@@ -39,19 +41,23 @@ class ByteNetwork:
         Short texts are padded with zero bytes.
         """
         n_filters, width, _ = self.filters.shape
-        codes = np.frombuffer(data + b"\0" * max(width - len(data), 0), np.uint8).astype(np.intp)
+        codes = np.frombuffer(data + b"\0" * max(width - len(data), 0), np.uint8)
         n = len(codes) - width + 1
-        n_chunks = -(-n // self.chunk)
-        found = np.full((n_filters, n_chunks * self.chunk), -np.inf, np.float32)
-        for response, tables in zip(found[:, :n], self.filters):
-            response[:] = tables[0].take(codes[:n])
-            for offset in range(1, width):
-                response += tables[offset].take(codes[offset:offset + n])
-        by_chunk = found.reshape(n_filters, n_chunks, self.chunk)
-        best = by_chunk.argmax(axis=2)
-        top = np.take_along_axis(by_chunk, best[:, :, None], axis=2)[:, :, 0]
-        places = np.where(top > 0, best + np.arange(n_chunks) * self.chunk, -1)
-        return np.maximum(top, 0).mean(axis=1), places, codes
+        top, places = [], []
+        for start in range(0, n, RUN * self.chunk):  # a long text takes no more memory than a run of chunks
+            part = codes[start:start + RUN * self.chunk + width - 1].astype(np.intp)
+            m = len(part) - width + 1
+            n_chunks = -(-m // self.chunk)
+            found = np.full((n_filters, n_chunks * self.chunk), -np.inf, np.float32)
+            for response, tables in zip(found[:, :m], self.filters):
+                response[:] = tables[0].take(part[:m])
+                for offset in range(1, width):
+                    response += tables[offset].take(part[offset:offset + m])
+            by_chunk = found.reshape(n_filters, n_chunks, self.chunk)
+            best = by_chunk.argmax(axis=2)
+            top.append(np.take_along_axis(by_chunk, best[:, :, None], axis=2)[:, :, 0])
+            places.append(np.where(top[-1] > 0, best + np.arange(n_chunks) * self.chunk + start, -1))
+        return np.maximum(np.concatenate(top, axis=1), 0).mean(axis=1), np.concatenate(places, axis=1), codes
 
     def score(self, text: str) -> float:
         """Probability that the text is of good quality; an empty text is scored as zero bytes."""
@@ -100,28 +106,17 @@ def train(texts: list[bytes], labels: list[int], n_filters: int = 8, width: int
     return net
 
 
-def spread_chunks(text: str, most_bytes: int) -> bytes:
-    """The text's bytes, or evenly spread pieces of them if there are more than ``most_bytes``."""
-    data = text.encode()
-    if len(data) <= most_bytes:
-        return data
-    piece = 256
-    starts = np.linspace(0, len(data) - piece, most_bytes // piece).astype(int)
-    return b"".join(data[s:s + piece] for s in starts)
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1200, most_bytes: int = 4096) -> ByteNetwork:
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1200) -> ByteNetwork:
     """Train on about ``per_label`` documents of each label, none of them held out.
 
-    The sample's bound holds at any corpus size; of a long text the training
-    sees ``most_bytes`` spread over all of it.  Scoring always reads whole texts.
+    The sample's bound holds at any corpus size.  Training and scoring read whole texts.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", "quality").where(~is_held_out())
     chosen = sample_per_label(known, "quality", per_label)
-    rows = (map_texts(docs.join(F.broadcast(chosen), "doc_id"), lambda t: (spread_chunks(t, most_bytes),),
-                      {"sample": "binary"}, keep=("doc_id", "quality"))
-            .orderBy("doc_id", "quality", "sample").collect())
-    return train([bytes(r["sample"]) for r in rows], [int(r["quality"]) for r in rows])
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = (docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", text.alias("text"))
+            .orderBy("doc_id", "quality", "text").collect())
+    return train([r["text"].encode() for r in rows], [int(r["quality"]) for r in rows])
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

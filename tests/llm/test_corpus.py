@@ -394,3 +394,35 @@ def test_pipeline_judges_documents_without_an_id(spark, tmp_path):
     spark.createDataFrame([(0, leaked)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
     assert as_sorted(clean.collect()) == as_sorted([(5, one), (None, one), (None, two), (None, two), (None, three)])
+
+
+def test_pipeline_keeps_different_texts_of_one_id_and_all_columns(spark, tmp_path):
+    rng = random.Random(12)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(2)]
+    rows = [(1, t, "s", i, i, i, i, i, i) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, key int, row int, copy int, times int, _id int, "
+                                       "_time int")
+    spark.createDataFrame([(0, "other words")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+        assert as_sorted(stage(spark, docs, str(tmp_path)).collect()) == as_sorted(rows)
+    mixed = corpus_pipeline.mix_by_weight(spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} == set(rows)
+
+
+def test_the_mix_counts_documents_without_an_id_one_by_one(spark, tmp_path):
+    rng = random.Random(13)
+    docs = spark.createDataFrame([(None, " ".join(f"w{rng.random()}" for _ in range(rng.randint(5, 40))), source)
+                                  for source in "ab" for _ in range(60)], "doc_id long, text string, source string")
+    target = {r.source_size: r.target for r in mixing.mix_sources(docs).collect()}
+    words = Counter()
+    for r in corpus_pipeline.mix_by_weight(spark, docs, str(tmp_path)).collect():
+        words[r.source] += len(r.text.split())
+    assert sorted(words.values()) == pytest.approx(sorted(target.values()), rel=0.02)
+
+
+def test_scores_of_long_texts_do_not_depend_on_runs(monkeypatch):
+    net = quality_model.train([b"good words", b"*** ###"] * 4, [1, 0] * 4, epochs=2)
+    text = "".join(random.Random(1).choices("abc *#", k=5000))
+    whole = net.score(text)
+    monkeypatch.setattr(quality_model, "RUN", 3)
+    assert net.score(text) == pytest.approx(whole, abs=1e-6)
