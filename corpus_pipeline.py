@@ -26,41 +26,49 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return docs.where(score(F.col("text")) >= 0.3)
 
 
-def with_key(docs: DataFrame) -> DataFrame:
-    """The documents with ``_key``: their doc_id, or a hash of the text, above usual ids, where that is null."""
-    hashed = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), hashed))
+def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """``key, row``: a hash of some columns, and the whole document as a struct, so that no column names clash."""
+    return docs.select(F.xxhash64(*columns).alias("key"), F.struct("*").alias("row"))
+
+
+def first_per_key(rows: DataFrame) -> DataFrame:
+    """One row of every ``key``."""
+    order = Window.partitionBy("key").orderBy(F.xxhash64("row"))
+    return rows.withColumn("copy", F.row_number().over(order)).where("copy = 1").drop("copy")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id are cut to one.  A document without an id stays
-    only where no other of its group has one.
+    Documents are told apart by id and text together, as ids may be null or
+    repeat.  One without an id stays only where no other of its group has one.
     """
-    keyed = with_key(docs)
-    groups = simhash.group_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=3, max_bits=2)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    copy = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("text")))
-    one = keyed.join(kept, "_key", "left_semi").select("*", copy.alias("_copy")).where("_copy = 1")
-    return one.select(*docs.columns)
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    groups = simhash.group_near_duplicates(texts, shingle=3, max_bits=2).select(F.col("doc_id").alias("key"), "component_id")
+    ids = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
+    first = F.min(F.struct("unnamed", "doc_id", "key"))["key"]
+    kept = groups.distinct().join(ids, "key").groupBy("component_id").agg(first.alias("key")).select("key")
+    return first_per_key(keyed_rows(docs, "doc_id", "text").join(kept, "key", "left_semi")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    keyed = with_key(docs)
-    found = decontamination.find_contamination(keyed.select(F.col("_key").alias("doc_id"), "text"),
-                                               read_corpus(spark, tables_dir, "benchmark"))
-    hit = found.where("contaminated").select(F.col("doc_id").alias("_key"))
-    return keyed.join(hit, "_key", "left_anti").select(*docs.columns)
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    found = decontamination.find_contamination(texts, read_corpus(spark, tables_dir, "benchmark"))
+    hit = found.where("contaminated").select(F.col("doc_id").alias("key")).distinct()
+    return keyed_rows(docs, "doc_id", "text").join(hit, "key", "left_anti").select("row.*")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the weighted mix takes them: not at all, once or twice."""
-    mix = mixing.mix_sources(docs, weights=(3, 1, 2), share=1.5).where("taken > 0")
-    times = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("_time")).drop("_time"))
+    """Documents as often as the weighted mix takes them: not at all, once or twice.
+
+    Rows that are equal in every column share a key, and come as often as all of them are taken.
+    """
+    texts = docs.select(F.xxhash64(*docs.columns).alias("doc_id"), "text", "source")
+    mix = mixing.mix_sources(texts, weights=(3, 1, 2), share=1.5).where("taken > 0")
+    times = mix.groupBy(F.col("doc_id").alias("key")).agg(F.sum(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    taken = first_per_key(keyed_rows(docs, *docs.columns).join(times, "key"))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
