@@ -83,8 +83,8 @@ def near_starts(postings: DataFrame, index: DataFrame, slack: int) -> DataFrame:
             .select("doc", "window_id", "start", (F.col("off") == 0).alias("aligned")))
 
 
-def with_marked_docs(texts: DataFrame, marked: DataFrame, buckets: int = 1024) -> DataFrame:
-    """``texts`` whose ``doc`` is among ``marked``, and a few others, without a shuffle.
+def flag_marked(rows: DataFrame, marked: DataFrame, buckets: int = 1024) -> DataFrame:
+    """``rows`` with ``maybe``: true if their ``doc`` is among ``marked``, and for a few others; without a shuffle.
 
     One bit per marked document is set in a bitmap of ``buckets`` times 4 KB.
     That size holds for any number of documents, so the bitmap is broadcast.
@@ -93,8 +93,9 @@ def with_marked_docs(texts: DataFrame, marked: DataFrame, buckets: int = 1024) -
     bucket, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit((1 << 15) - 1))
     bits = marked.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10)
-    found = texts.withColumns({"bucket": bucket, "bit": bit}).join(F.broadcast(bits), "bucket").withColumn("byte", byte.cast("int"))
-    return found.where("getbit(byte, cast(bit & 7 as int)) = 1").select(*texts.columns)
+    found = rows.withColumns({"bucket": bucket, "bit": bit}).join(F.broadcast(bits), "bucket", "left")
+    is_set = F.expr("coalesce(getbit(byte, cast(bit & 7 as int)) = 1, false)")
+    return found.withColumn("byte", byte.cast("int")).select(*rows.columns, is_set.alias("maybe"))
 
 
 def exact_starts(near: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def exact_starts(near: DataFrame, index: DataFrame, texts: DataFrame) -> DataFra
     """
     near = near.where("aligned")
     marked = near.select("doc").distinct()
-    moved = with_marked_docs(texts, marked).join(marked, "doc", "left_semi")
+    moved = flag_marked(texts, marked).where("maybe").join(marked, "doc", "left_semi")
     postings = postings_of(moved.select("doc", words_of(F.col("text")).alias("words")))
     places = (near.join(index.select("window_id", "terms"), "window_id")
               .select("doc", "window_id", "start", F.size("terms").alias("length"), F.explode("terms").alias("t"))
