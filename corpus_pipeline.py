@@ -52,11 +52,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without any benchmark passage."""
+    """Documents without any benchmark passage.
+
+    Only those that may have one are moved to be compared with the findings.
+    """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
     found = decontamination.find_contamination(texts, read_corpus(spark, tables_dir, "benchmark"))
-    hit = found.where("contaminated").select(F.col("doc_id").alias("key")).distinct()
-    return keyed_rows(docs, "doc_id", "text").join(hit, "key", "left_anti").select("row.*")
+    hit = write_and_read(found.where("contaminated").select(F.col("doc_id").alias("doc")).distinct(), "contaminated")
+    rows = decontamination.flag_marked(keyed_rows(docs, "doc_id", "text").withColumnRenamed("key", "doc"), hit)
+    clean = rows.where("NOT maybe").union(rows.where("maybe").join(hit, "doc", "left_anti").select(*rows.columns))
+    return clean.select("row.*")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
