@@ -80,7 +80,7 @@ class RepairTables:
         for _ in range(BLOCK - 1):  # one more turn ahead of those that the block has
             total = (total[:, :, None] + self.added[block]).reshape(len(self.vectors), -1)
             block = self.step[block].reshape(len(self.vectors), -1)
-        self.block, self.block_added = block, total
+        self.block, self.block_added = block.astype(np.int16), total.astype(np.int16)
         self.edits = [[[self.first_edits(vector, kind, state) for state in range(4)] for kind in range(KINDS)]
                       for vector in self.vectors]
         self.closing = ["", "II", "I", ""]
@@ -161,6 +161,8 @@ def report_structure(turns: DataFrame) -> DataFrame:
     names = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
     types = ", ".join([f"conv_id {id_type.simpleString()}", *(f"{n} long" for n in names), "audit string"])
 
+    tables = repair_tables()  # built once here, and sent to the tasks
+
     def report(parts: list[pa.RecordBatch]) -> list:
         turn, mark, kind, blank, cut_off = (pa.chunked_array([p.column(i) for p in parts]) for i in range(1, 6))
         known = np.unique(turn.drop_null().to_numpy())
@@ -172,7 +174,7 @@ def report_structure(turns: DataFrame) -> DataFrame:
         cut_off &= ~blank & ~repeated
         pairs = kinds[:-1] * 4 + kinds[1:]
         illegal = len(pairs) - int(np.isin(pairs, (0 * 4 + 1, 1 * 4 + 2, 2 * 4 + 1)).sum())
-        cost, audit = repair_tables().repair(np.where(blank | repeated, MUST_GO, kinds + 4 * cut_off))
+        cost, audit = tables.repair(np.where(blank | repeated, MUST_GO, kinds + 4 * cut_off))
         return [gaps, int(blank.sum()), int(repeated.sum()), int(cut_off.sum()), illegal, cost, audit]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
