@@ -278,7 +278,7 @@ WITH c AS (
          CASE WHEN regexp_matches(line, '^I\\d{7}\\|') AND NOT contains(line, 'to change')
                    AND NOT contains(line, 'to add') THEN 'no_zip'
               WHEN regexp_matches(line, '^\\d{7}\\s:\\sno\\sdx_code_desc') THEN 'no_dx_desc'
-              WHEN regexp_matches(line, '^\\d{7}:\\s\\w') THEN 'other' END AS reason,
+              WHEN regexp_matches(line, '^\\d{7}:\\s[\\p{L}\\p{N}_]') THEN 'other' END AS reason,
          regexp_extract(line, '(\\d{7})', 1) AS log_id
   FROM landed_lines
   WHERE starts_with(file_name, 'worklog_'))

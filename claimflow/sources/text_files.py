@@ -32,5 +32,5 @@ def read_landed_text(spark: SparkSession, paths: str | list[str], encoding: str
     before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("file_name", "split", "first",
                             F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    j = rows.join(F.broadcast(offsets), ["file_name", "split"])
+    j = rows.join(offsets, ["file_name", "split"])
     return j.select("file_name", (F.col("offset") + F.col("pos") - F.col("first") + 1).alias("line_no"), "line")
