@@ -55,17 +55,11 @@ def unique_by_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -
     return agg.where(F.col("lo") == F.col("hi")).select(*keys, F.col("lo").alias("m"))
 
 
-def standardize_address(bills: DataFrame, directory: DataFrame,
-                        suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
-    """Three-tier match of each bill's patient address.
-
-    Tier 1 matches street, city and state; tier 2 street and ZIP (this is what
-    corrects a wrong city); tier 3 the cut street with city and state.
-    Returns ``id, match_tier, std_address, city, state``.
-    """
-    docs = with_doc(bills)
-    b = docs.select(
-        "id",
+def with_directory_match(bills: DataFrame, directory: DataFrame,
+                         suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
+    """Bills (with ``doc``), the tier that matched their patient address, and the directory row ``match``."""
+    b = bills.select(
+        "*",
         normalize_address_text(field("doc", "patient_addr1")).alias("b_street"),
         normalize_address_text(field("doc", "patient_city")).alias("b_city"),
         normalize_address_text(field("doc", "patient_state")).alias("b_state"),
@@ -89,50 +83,65 @@ def standardize_address(bills: DataFrame, directory: DataFrame,
     tier = (F.when(F.col("m1").isNotNull(), 1).when(F.col("m2").isNotNull(), 2)
             .when(F.col("m3").isNotNull(), 3))
     m = F.coalesce("m1", "m2", "m3")
+    return joined.select(*bills.columns, tier.cast("int").alias("match_tier"), m.alias("match"))
+
+
+def standardize_address(bills: DataFrame, directory: DataFrame,
+                        suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
+    """Three-tier match of each bill's patient address.
+
+    Tier 1 matches street, city and state; tier 2 street and ZIP (this is what
+    corrects a wrong city); tier 3 the cut street with city and state.
+    Returns ``id, match_tier, std_address, city, state``.
+    """
+    matched = with_directory_match(with_doc(bills).select("id", "doc"), directory, suffixes)
+    m = F.col("match")
     std = F.concat(m["street"], F.lit(","), m["city"], F.lit(","), m["state"], F.lit(" "),
                    m["zip5"], F.coalesce(m["zip4"], F.lit("")))
-    return joined.select("id", tier.cast("int").alias("match_tier"),
-                         F.coalesce(std, F.lit("")).alias("std_address"),
-                         m["city"].alias("city"), m["state"].alias("state"))
+    return matched.select("id", "match_tier", F.coalesce(std, F.lit("")).alias("std_address"),
+                          m["city"].alias("city"), m["state"].alias("state"))
 
 
-def repair_city_state(worklist: DataFrame, directory: DataFrame,
-                      bypass: Sequence[tuple[str, str]] = ()) -> DataFrame:
-    """City and state repair for claims held for a city or state issue."""
-    flagged = with_issue_flags(worklist).where("city_issue")
-    matches = standardize_address(flagged.select("id", "doc"), directory)
+CITY_REPAIR = ("outcome", "new_city", "new_state", "reject_flag", "release")
+
+
+def with_city_repair(bills: DataFrame, directory: DataFrame, bypass: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Bills (with ``doc`` and issue flags) and the columns of :func:`repair_city_state`."""
     city, state = field("doc", "patient_city"), field("doc", "patient_state")
     bypassed = F.lit(False)
     for c, s in bypass:
         bypassed = bypassed | ((city == F.lit(c)) & (state == F.lit(s)))
-    joined = flagged.select("id", "sole_issue", bypassed.alias("bypassed")).join(matches, "id", "left")
-    outcome = (F.when(F.col("bypassed"), "bypassed")
+    outcome = (F.when(bypassed, "bypassed")
                .when(F.col("match_tier").isNotNull(), "repaired").otherwise("missed"))
-    out = joined.withColumn("outcome", outcome)
     repaired = F.col("outcome") == "repaired"
-    return out.select(
-        "id", "outcome",
-        F.when(repaired, F.col("city")).alias("new_city"),
-        F.when(repaired, F.col("state")).alias("new_state"),
+    return with_directory_match(bills, directory).withColumn("outcome", outcome).select(
+        *bills.columns, "outcome",
+        F.when(repaired, F.col("match.city")).alias("new_city"),
+        F.when(repaired, F.col("match.state")).alias("new_state"),
         F.when(repaired, F.lit("N")).alias("reject_flag"),
         (repaired & F.col("sole_issue")).alias("release"))
 
 
+def repair_city_state(worklist: DataFrame, directory: DataFrame,
+                      bypass: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """City and state repair for claims held for a city or state issue."""
+    flagged = with_issue_flags(worklist).where("city_issue").select("id", "doc", "sole_issue")
+    return with_city_repair(flagged, directory, bypass).select("id", *CITY_REPAIR)
+
+
 def release_entries() -> list[Column]:
     return [F.struct(F.lit("holding_flag").alias("key"), F.lit("N").alias("value")),
             F.struct(F.lit("holding_info").alias("key"), F.lit("").alias("value"))]
 
 
-def city_patches(repairs: DataFrame, step: int = 2) -> DataFrame:
-    """Content patches for repaired cities; a released claim loses its hold."""
+def city_entries(city: Column) -> Column:
+    """What a city repair (a struct of its columns) sets in the claim; a released claim loses its hold."""
     base = F.array(
-        F.struct(F.lit("patient_city").alias("key"), F.col("new_city").alias("value")),
-        F.struct(F.lit("patient_state").alias("key"), F.col("new_state").alias("value")),
+        F.struct(F.lit("patient_city").alias("key"), city["new_city"].alias("value")),
+        F.struct(F.lit("patient_state").alias("key"), city["new_state"].alias("value")),
         F.struct(F.lit("reject_flag").alias("key"), F.lit("N").alias("value")))
-    entries = F.when(F.col("release"), F.concat(base, F.array(*release_entries()))).otherwise(base)
-    return (repairs.where(F.col("outcome") == "repaired")
-            .select("id", F.lit(step).alias("step"), F.explode(entries).alias("e"))
-            .select("id", "step", "e.key", "e.value"))
+    entries = F.when(city["release"], F.concat(base, F.array(*release_entries()))).otherwise(base)
+    return F.when(city["outcome"] == "repaired", entries)
 
 
 def city_by_street_and_zip(directory: DataFrame) -> DataFrame:

@@ -20,40 +20,53 @@ LEGAL_FORMS = ("INC", "LLC", "LLP", "CORP", "CO", "PC", "DBA")
 OVERRIDE_SCHEMA = "rule_order int, needle string, name string, npi string"
 
 
-def provider_names(worklist: DataFrame, registry: DataFrame,
-                   overrides: DataFrame | None = None) -> DataFrame:
-    """Registry names for facility-issue bills, override rules winning.
+PROVIDER_NAMES = ("npi_used", "legal_name", "other_name", "overridden")
 
-    Override rules are a short, fixed list supplied by the caller; they are
-    matched with a broadcast ``contains`` join and the highest rule_order wins.
+
+def with_provider_names(bills: DataFrame, registry: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """Bills (with ``id, facility, facility_npi``) and the columns of :func:`provider_names`.
+
+    Override rules are a short list supplied by the caller; of those whose
+    text a facility contains, the one with the highest rule_order wins.
     """
-    bills = with_issue_flags(worklist).where("facility_issue").select(
-        "id", field("doc", "facility").alias("facility"),
-        field("doc", "facility_npi").alias("facility_npi"))
-    reg = registry.select(F.col("npi").alias("facility_npi"),
+    reg = registry.select(F.col("npi").alias("reg_npi"),
                           F.col("organization_name").alias("reg_legal"),
                           F.try_element_at("other_names", F.lit(1)).alias("reg_other"))
-    looked_up = bills.join(reg, "facility_npi", "left")
+    looked_up = bills.join(reg, F.col("facility_npi") == F.col("reg_npi"), "left")
     if overrides is None:
-        return looked_up.select("id", F.col("facility_npi").alias("npi_used"),
+        return looked_up.select(*bills.columns, F.col("facility_npi").alias("npi_used"),
                                 F.col("reg_legal").alias("legal_name"),
                                 F.col("reg_other").alias("other_name"),
                                 F.lit(False).alias("overridden"))
-    rules = F.broadcast(overrides.select("rule_order", "needle", F.col("name").alias("o_name"),
-                                         F.col("npi").alias("o_npi")))
+    rules = overrides.select("rule_order", "needle", F.col("name").alias("o_name"), F.col("npi").alias("o_npi"))
     hits = (bills.select("id", "facility")
             .join(rules, F.col("facility").contains(F.col("needle")), "inner")
             .groupBy("id").agg(F.max_by(F.struct("o_name", "o_npi"), "rule_order").alias("o")))
     out = looked_up.join(hits, "id", "left")
     hit = F.col("o").isNotNull()
     return out.select(
-        "id",
+        *bills.columns,
         F.when(hit, F.col("o.o_npi")).otherwise(F.col("facility_npi")).alias("npi_used"),
         F.when(hit, F.col("o.o_name")).otherwise(F.col("reg_legal")).alias("legal_name"),
         F.when(hit, F.lit(None)).otherwise(F.col("reg_other")).alias("other_name"),
         hit.alias("overridden"))
 
 
+def with_facility(worklist: DataFrame) -> DataFrame:
+    """Claims with their incoming facility name and provider id."""
+    return worklist.withColumns({"facility": field("doc", "facility"), "facility_npi": field("doc", "facility_npi")})
+
+
+def facility_bills(worklist: DataFrame) -> DataFrame:
+    """``id, facility, facility_npi`` of claims held for a facility-name issue."""
+    return with_facility(with_issue_flags(worklist).where("facility_issue")).select("id", "facility", "facility_npi")
+
+
+def provider_names(worklist: DataFrame, registry: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """Registry names for facility-issue bills, override rules winning."""
+    return with_provider_names(facility_bills(worklist), registry, overrides).select("id", *PROVIDER_NAMES)
+
+
 def clean_registry_name(c: Column) -> Column:
     """Punctuation to blanks, then cut at the first legal-form word."""
     return cut_before_word(strip_punctuation(c), LEGAL_FORMS)
@@ -88,32 +101,33 @@ def longest_phrase(incoming: Column) -> Column:
     return best
 
 
-def resolve_facility_name(worklist: DataFrame, names: DataFrame) -> DataFrame:
-    """Pick the legal or other registry name that best fits the incoming text."""
-    wl = with_doc(worklist).select("id", field("doc", "facility").alias("facility"))
-    n = names.join(wl, "id", "left")
+def with_resolved_name(bills: DataFrame, registry: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """Bills (with ``id, facility, facility_npi``) and the registry name that best fits the incoming text."""
+    n = with_provider_names(bills, registry, overrides)
     incoming = incoming_text(F.col("facility"))
     legal = name_base(clean_registry_name(F.col("legal_name")))
     other = name_base(clean_registry_name(F.col("other_name")))
-    scored = n.select("id", "legal_name", incoming.alias("incoming"),
+    scored = n.select(*bills.columns, "legal_name", incoming.alias("incoming"),
                       legal.alias("legal_base"), other.alias("other_base"))
     use_other = (F.col("other_base").isNotNull() & (F.col("other_base") != "")
                  & (overlap_score(F.col("other_base"), F.col("incoming"))
                     > overlap_score(F.col("legal_base"), F.col("incoming"))))
     chosen = F.when(use_other, F.col("other_base")).otherwise(F.col("legal_base"))
     resolved = F.trim(F.concat(chosen, F.lit(" "), longest_phrase(F.col("incoming"))))
-    return scored.select("id", F.when(F.col("legal_name").isNotNull(), resolved).alias("resolved_name"))
+    return scored.select(*bills.columns, F.when(F.col("legal_name").isNotNull(), resolved).alias("resolved_name"))
+
+
+def resolve_facility_name(worklist: DataFrame, registry: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """The legal or other registry name that best fits the incoming text of each facility-issue bill."""
+    return with_resolved_name(facility_bills(worklist), registry, overrides).select("id", "resolved_name")
 
 
-def facility_patches(worklist: DataFrame, resolved: DataFrame, step: int = 1) -> DataFrame:
-    """Patch ``facility`` with the resolved name; a sole issue releases the hold."""
-    flags = with_issue_flags(worklist).select("id", "sole_issue")
-    r = resolved.where(F.col("resolved_name").isNotNull()).join(flags, "id", "left")
+def facility_entries() -> Column:
+    """Set ``facility`` to the resolved name; a sole issue releases the hold.  NULL without a name."""
     base = F.array(F.struct(F.lit("facility").alias("key"), F.col("resolved_name").alias("value")),
                    F.struct(F.lit("reject_flag").alias("key"), F.lit("N").alias("value")))
     entries = F.when(F.col("sole_issue"), F.concat(base, F.array(*release_entries()))).otherwise(base)
-    return (r.select("id", F.lit(step).alias("step"), F.explode(entries).alias("e"))
-            .select("id", "step", "e.key", "e.value"))
+    return F.when(F.col("resolved_name").isNotNull(), entries)
 
 
 def facility_worklist(worklist: DataFrame) -> DataFrame:
@@ -134,12 +148,10 @@ def facility_worklist(worklist: DataFrame) -> DataFrame:
                          "facility_npi", "n")
 
 
-def fill_facility_crosswalk(crosswalk: DataFrame, worklist: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Fill blank resolved names from the resolved bill with the smallest id."""
-    wl = with_doc(worklist).select("id", field("doc", "facility").alias("b_name"),
-                                   field("doc", "facility_npi").alias("b_npi"))
-    picks = (resolved.where(F.col("resolved_name").isNotNull()).join(wl, "id", "inner")
-             .groupBy("b_name", "b_npi")
+def fill_facility_crosswalk(crosswalk: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Fill blank resolved names from the bill of :func:`with_resolved_name` with the smallest id."""
+    picks = (resolved.where(F.col("resolved_name").isNotNull())
+             .groupBy(F.col("facility").alias("b_name"), F.col("facility_npi").alias("b_npi"))
              .agg(F.min_by("resolved_name", "id").alias("fill")))
     cw = crosswalk.join(picks, (crosswalk["incoming_name"] == picks["b_name"])
                         & (crosswalk["facility_npi"] == picks["b_npi"]), "left")

@@ -31,13 +31,17 @@ def apply_content_patches(claims: DataFrame, patches: DataFrame) -> DataFrame:
     """``id, content (map), changed`` for every claim; patches for unknown ids are ignored."""
     folded = fold_patches(patches)
     docs = claims.select("id", parse_doc("content").alias("doc"))
-    joined = docs.join(folded, "id", "left")
+    return merge_patches(docs.join(folded, "id", "left"))
+
+
+def merge_patches(claims: DataFrame) -> DataFrame:
+    """``id, content, changed, patch`` of claims with their parsed ``doc`` and a ``patch`` map (or NULL)."""
     patch = F.coalesce(F.col("patch"), F.create_map().cast("map<string,string>"))
     changed = F.exists(
         F.map_entries(patch),
         lambda e: ~F.map_contains_key(F.col("doc"), e["key"])
         | ~F.try_element_at(F.col("doc"), e["key"]).eqNullSafe(e["value"]))
-    return joined.select("id", F.when(F.col("doc").isNull(), F.lit(None))
+    return claims.select("id", F.when(F.col("doc").isNull(), F.lit(None))
                          .otherwise(merge_doc("doc", patch)).alias("content"),
                          F.coalesce(changed, F.lit(False)).alias("changed"), patch.alias("patch"))
 

@@ -13,11 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.functions.documents import field
 from claimflow.operators import addresses as addr_ops
 from claimflow.operators import charges as charge_ops
 from claimflow.operators import facility as fac_ops
 from claimflow.operators import patches as patch_ops
+from claimflow.operators import repairs as repair_ops
+from claimflow.operators import street_spelling as spelling_ops
 from claimflow.operators import worklist as wl_ops
 from claimflow.sources.sinks import write_jsonl, write_snapshot
 from claimflow.sources.tables import Tables, table_path
@@ -87,6 +88,12 @@ def cut_streets(spark: SparkSession, root: str) -> DataFrame:
     return addr_ops.cut_streets(Tables(spark, root).pending_bills)
 
 
+def correct_street_spelling(spark: SparkSession, root: str) -> DataFrame:
+    """The directory street that each held claim's patient street means, one letter off at most."""
+    t = Tables(spark, root)
+    return spelling_ops.correct_street_spelling(t.pending_bills, t.address_directory)
+
+
 def standardize_patient_address(spark: SparkSession, root: str, **params) -> DataFrame:
     """Three-tier postal-directory match of every staged patient address."""
     wl = staged_worklist(spark, root, **params)
@@ -116,8 +123,7 @@ def resolve_facility_name(spark: SparkSession, root: str, overrides: DataFrame |
                           **params) -> DataFrame:
     """Best-fitting registry name per facility-issue claim."""
     wl = staged_worklist(spark, root, **params)
-    names = fac_ops.provider_names(wl, Tables(spark, root).provider_registry, overrides)
-    return fac_ops.resolve_facility_name(wl, names)
+    return fac_ops.resolve_facility_name(wl, Tables(spark, root).provider_registry, overrides)
 
 
 def facility_worklist(spark: SparkSession, root: str, **params) -> DataFrame:
@@ -129,104 +135,59 @@ def fill_facility_crosswalk(spark: SparkSession, root: str, overrides: DataFrame
                             **params) -> DataFrame:
     """The crosswalk with blank names filled from resolved claims."""
     wl = staged_worklist(spark, root, **params)
-    names = fac_ops.provider_names(wl, Tables(spark, root).provider_registry, overrides)
-    resolved = fac_ops.resolve_facility_name(wl, names)
-    return fac_ops.fill_facility_crosswalk(fac_ops.facility_worklist(wl), wl, resolved)
-
-
-def _repairs(wl: DataFrame, t: Tables, overrides=None, bypass=(), tolerance: float = 1.0):
-    names = fac_ops.provider_names(wl, t.provider_registry, overrides)
-    resolved = fac_ops.resolve_facility_name(wl, names)
-    city = addr_ops.repair_city_state(wl, t.address_directory, bypass)
-    charges = charge_ops.reconcile_charges(wl, tolerance)
-    zips = wl_ops.trim_patient_zip(wl)
-    return resolved, city, charges, zips
-
-
-def repair_patches(wl: DataFrame, resolved: DataFrame, city: DataFrame, charges: DataFrame,
-                   zips: DataFrame) -> DataFrame:
-    """All four repairs' patches, folded in the order facility, city, charges, ZIP."""
-    zip_patches = (zips.where("changed")
-                   .select("id", F.lit(4).alias("step"), F.lit("patient_zip").alias("key"),
-                           F.col("zip5").alias("value")))
-    return (fac_ops.facility_patches(wl, resolved, step=1)
-            .unionByName(addr_ops.city_patches(city, step=2))
-            .unionByName(charge_ops.charge_patches(charges, step=3))
-            .unionByName(zip_patches))
-
-
-def outcome_counts(wl: DataFrame, resolved: DataFrame, city: DataFrame, charges: DataFrame,
-                   zips: DataFrame) -> DataFrame:
-    """Candidates, changed and remaining claims per repair kind."""
-    facility = field("doc", "facility")
-    fac = resolved.join(wl.select("id", facility.alias("facility")), "id", "left") \
-        .select("id", (F.col("resolved_name").isNotNull()
-                       & ~F.col("resolved_name").eqNullSafe(F.col("facility"))).alias("changed"))
-    parts = [
-        ("facility", fac),
-        ("city", city.select("id", (F.col("outcome") == "repaired").alias("changed"))),
-        ("charges", charges.select("id", F.col("outcome").isin("repaired", "rejected").alias("changed"))),
-        ("zip", zips.select("id", F.coalesce("changed", F.lit(False)).alias("changed"))),
-    ]
-    out = None
-    for name, df in parts:
-        agg = df.agg(F.count_distinct("id").alias("candidates"),
-                     F.count_distinct(F.when(F.col("changed"), F.col("id"))).alias("changed"))
-        agg = agg.select(F.lit(name).alias("repair"), "candidates", "changed",
-                         (F.col("candidates") - F.col("changed")).alias("remaining"))
-        out = agg if out is None else out.unionByName(agg)
-    return out
+    resolved = fac_ops.with_resolved_name(fac_ops.facility_bills(wl), Tables(spark, root).provider_registry, overrides)
+    return fac_ops.fill_facility_crosswalk(fac_ops.facility_worklist(wl), resolved)
+
+
+def repaired_claims(spark: SparkSession, root: str, overrides: DataFrame | None = None, bypass=(),
+                    tolerance: float = 1.0, **params) -> DataFrame:
+    """Every staged claim with its four repairs as columns."""
+    t = Tables(spark, root)
+    return repair_ops.repair_claims(staged_worklist(spark, root, **params), t.address_directory, t.provider_registry,
+                                    overrides, bypass, tolerance)
 
 
 def repair_outcome_counts(spark: SparkSession, root: str, **params) -> DataFrame:
     """Per repair kind: claims it applied to, changed and left unchanged."""
-    t = Tables(spark, root)
-    wl = staged_worklist(spark, root, **params)
-    return outcome_counts(wl, *_repairs(wl, t))
+    return repair_ops.outcome_counts(repaired_claims(spark, root, **params))
 
 
 def apply_content_patches(spark: SparkSession, root: str, patches: DataFrame | None = None,
                           **params) -> DataFrame:
     """Merge patches into pending claim documents; by default the repair patches."""
-    t = Tables(spark, root)
     if patches is None:
-        wl = staged_worklist(spark, root, **params)
-        patches = repair_patches(wl, *_repairs(wl, t))
-    return patch_ops.apply_content_patches(t.pending_bills, patches).drop("patch")
+        patches = repair_ops.repair_patches(repaired_claims(spark, root, **params))
+    return patch_ops.apply_content_patches(Tables(spark, root).pending_bills, patches).drop("patch")
 
 
 def repair_pending(spark: SparkSession, root: str, **params) -> DataFrame:
     """Repaired documents of the staged claims: ``id, content, changed``."""
-    t = Tables(spark, root)
-    wl = staged_worklist(spark, root, **params)
-    merged = patch_ops.apply_content_patches(wl.select("id", "content"),
-                                             repair_patches(wl, *_repairs(wl, t)))
-    return merged.drop("patch")
+    return patch_ops.merge_patches(repair_ops.with_patch(repaired_claims(spark, root, **params))).drop("patch")
 
 
 def run_repair_pending(spark: SparkSession, root: str, out_dir: str, overrides=None, bypass=(),
                        tolerance: float = 1.0, **params) -> dict[str, str]:
     """The whole repair job, writing every artifact under ``out_dir``.
 
-    The worklist is written first and read back, so the four repairs share
-    one staged input and the lineage is cut at a durable table.
+    The worklist and the repaired claims are written and read back, so every
+    output is made from one durable table.
     """
     t = Tables(spark, root)
     paths = {name: os.path.join(out_dir, name) for name in
-             ("worklist", "crosswalk", "patches", "pending_snapshot", "hold_summary", "outcomes")}
+             ("worklist", "repairs", "crosswalk", "patches", "pending_snapshot", "hold_summary", "outcomes")}
     staged = staged_worklist(spark, root, **params)
     write_snapshot(staged.drop("doc"), paths["worklist"], [table_path(root, "pending_bills")])
     wl = wl_ops.with_doc(spark.read.parquet(paths["worklist"]))
-    resolved, city, charges, zips = _repairs(wl, t, overrides, bypass, tolerance)
-    write_snapshot(fac_ops.fill_facility_crosswalk(fac_ops.facility_worklist(wl), wl, resolved), paths["crosswalk"])
-    patches = repair_patches(wl, resolved, city, charges, zips)
-    write_snapshot(patches, paths["patches"])
+    repairs = repair_ops.repair_claims(wl, t.address_directory, t.provider_registry, overrides, bypass, tolerance)
+    repairs = spark.read.parquet(write_snapshot(repairs, paths["repairs"]))
+    write_snapshot(fac_ops.fill_facility_crosswalk(fac_ops.facility_worklist(wl), repairs), paths["crosswalk"])
+    write_snapshot(repair_ops.repair_patches(repairs), paths["patches"])
     patches = spark.read.parquet(paths["patches"])
     merged = patch_ops.apply_content_patches(t.pending_bills, patches)
     write_snapshot(patch_ops.patched_snapshot(t.pending_bills, merged), paths["pending_snapshot"],
                    [table_path(root, "pending_bills")])
     write_snapshot(wl_ops.hold_summary(t.pending_bills), paths["hold_summary"])
-    write_snapshot(outcome_counts(wl, resolved, city, charges, zips), paths["outcomes"])
+    write_snapshot(repair_ops.outcome_counts(repairs), paths["outcomes"])
     return paths
 
 
@@ -309,6 +270,43 @@ w AS (
     AND NOT EXISTS (SELECT 1 FROM settled_bills s WHERE s.cust_id = pb.cust_id AND s.pat_acct = pb.pat_acct))
 """
 
+# Compares every street with all directory streets of its city or ZIP.
+CORRECT_STREET_SPELLING_SQL = r"""
+WITH bills AS (
+  SELECT id, json_extract_string(content, '$.patient_addr1') AS addr,
+         json_extract_string(content, '$.patient_city') AS city, json_extract_string(content, '$.patient_state') AS state,
+         left(regexp_replace(json_extract_string(content, '$.patient_zip'), '[^0-9]', '', 'g'), 5) AS zip5
+  FROM pending_bills),
+tidy AS (
+  SELECT id, zip5, trim(regexp_replace(replace(upper(addr), '-', ' '), '\s+', ' ', 'g')) AS street,
+         trim(regexp_replace(replace(upper(city), '-', ' '), '\s+', ' ', 'g')) AS city,
+         trim(regexp_replace(replace(upper(state), '-', ' '), '\s+', ' ', 'g')) AS state
+  FROM bills WHERE regexp_matches(addr, '\S')),
+forms AS (
+  SELECT *, street AS form, 1 AS turn FROM tidy
+  UNION ALL
+  SELECT *, trim(regexp_extract(street,
+    '^(.*? )??(ST|AVE|RD|DR|BLVD|LN|CT|WAY|PL|TER|PKWY|HWY|CIR|STREET|AVENUE|ROAD|DRIVE)( |$)')), 2 FROM tidy),
+known AS (
+  SELECT DISTINCT trim(regexp_replace(replace(upper(street), '-', ' '), '\s+', ' ', 'g')) AS known,
+         trim(regexp_replace(replace(upper(city), '-', ' '), '\s+', ' ', 'g')) AS city,
+         trim(regexp_replace(replace(upper(state), '-', ' '), '\s+', ' ', 'g')) AS state, zip5
+  FROM address_directory),
+near AS (
+  SELECT id, form, turn, known FROM forms JOIN known USING (city, state)
+  UNION
+  SELECT id, form, turn, known FROM forms JOIN known USING (zip5)),
+exact AS (SELECT id, arg_min(known, turn) AS street FROM near WHERE form = known GROUP BY id),
+close AS (
+  SELECT id, min(known) AS street FROM near
+  WHERE levenshtein(form, known) = 1 AND split_part(form, ' ', 1) = split_part(known, ' ', 1)
+    AND regexp_replace(form, '[^0-9]', '', 'g') = regexp_replace(known, '[^0-9]', '', 'g')
+  GROUP BY id HAVING count(DISTINCT known) = 1)
+SELECT tidy.id, coalesce(exact.street, close.street) AS new_street,
+       CAST(CASE WHEN exact.street IS NOT NULL THEN 0 WHEN close.street IS NOT NULL THEN 1 END AS INTEGER) AS letters_off
+FROM tidy LEFT JOIN exact USING (id) LEFT JOIN close USING (id)
+"""
+
 OPEN_PENDING_WORKLIST_SQL = f"""
 WITH {_WORKLIST_CTE}
 SELECT id, cust_id, cust_name, pat_acct, created_at, notes, content FROM w

@@ -9,7 +9,7 @@ import string
 from pyspark.sql import functions as F
 
 from claimflow.functions.documents import field, parse_doc
-from claimflow.operators import facility, worklog
+from claimflow.operators import addresses, charges, facility, repairs, worklist, worklog
 from claimflow.plans import repair
 from claimflow.sources.tables import Tables
 
@@ -60,7 +60,8 @@ def test_resolve_facility_name_matches_rules(spark, data_root):
         wl = repair.staged_worklist(spark, root)
         names = facility.provider_names(wl, Tables(spark, root).provider_registry)
         inputs = names.join(wl.select("id", field("doc", "facility").alias("facility")), "id").collect()
-        got = {r["id"]: r["resolved_name"] for r in facility.resolve_facility_name(wl, names).collect()}
+        got = {r["id"]: r["resolved_name"] for r in
+               facility.resolve_facility_name(wl, Tables(spark, root).provider_registry).collect()}
         want = {r["id"]: py_resolve(r["facility"], r["legal_name"], r["other_name"]) for r in inputs}
         assert got == want, scale
 
@@ -123,13 +124,16 @@ def test_crosswalk_outcomes_and_patches_match_rules(spark, data_root):
         t = Tables(spark, root)
         wl = repair.staged_worklist(spark, root)
         docs = {r["id"]: r["content"] for r in wl.select("id", "content").collect()}
-        resolved, city, chg, zips = repair._repairs(wl, t)
+        resolved = facility.resolve_facility_name(wl, t.provider_registry)
+        city = addresses.repair_city_state(wl, t.address_directory)
+        chg, zips = charges.reconcile_charges(wl), worklist.trim_patient_zip(wl)
+        repaired = repair.repaired_claims(spark, root).cache()
         res = {r["id"]: r["resolved_name"] for r in resolved.collect()}
 
         # crosswalk: blank names filled from the resolved bill with the smallest id
         cw = facility.facility_worklist(wl).collect()
         filled = {(r["cust_id"], r["incoming_name"], r["facility_npi"]): r["resolved_name"]
-                  for r in facility.fill_facility_crosswalk(facility.facility_worklist(wl), wl, resolved).collect()}
+                  for r in repair.fill_facility_crosswalk(spark, root).collect()}
         for r in cw:
             cands = sorted(i for i, name in res.items() if name is not None
                            and json.loads(docs[i]).get("facility") == r["incoming_name"]
@@ -139,7 +143,7 @@ def test_crosswalk_outcomes_and_patches_match_rules(spark, data_root):
 
         # outcome counts per repair
         counts = {r["repair"]: (r["candidates"], r["changed"], r["remaining"])
-                  for r in repair.outcome_counts(wl, resolved, city, chg, zips).collect()}
+                  for r in repairs.outcome_counts(repaired).collect()}
 
         def tally(pairs):
             pairs = list(pairs)
@@ -154,7 +158,7 @@ def test_crosswalk_outcomes_and_patches_match_rules(spark, data_root):
         assert counts == want, scale
 
         # patches: highest step per key wins, merged over the stored document
-        p = repair.repair_patches(wl, resolved, city, chg, zips).collect()
+        p = repairs.repair_patches(repaired).collect()
         merged = {r["id"]: (r["content"], r["changed"]) for r in
                   patches.apply_content_patches(wl.select("id", "content"), spark.createDataFrame(
                       p, patches.PATCH_SCHEMA)).collect()}
@@ -168,3 +172,4 @@ def test_crosswalk_outcomes_and_patches_match_rules(spark, data_root):
             patch = by_id.get(i, {})
             changed = any(k not in doc or doc[k] != v for k, v in patch.items())
             assert merged[i] == ({**doc, **patch}, changed), (scale, i)
+        assert {r["id"]: (r["content"], r["changed"]) for r in repair.repair_pending(spark, root).collect()} == merged

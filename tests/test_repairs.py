@@ -78,8 +78,9 @@ def test_reconcile_charges_tolerance_and_no_lines(spark):
         ["repaired", "repaired", "repaired", "rejected", "no_lines", "no_total"]
     assert out[1]["new_total"] == Decimal("100.00") and out[1]["reject_flag"] == "N"
     assert out[4]["reject_flag"] == "Y" and out[4]["reject_info"] == info
-    p = charges.charge_patches(charges.reconcile_charges(pending(spark, rows))).collect()
-    keys = {(r["id"], r["key"]): r["value"] for r in p}
+    reconciled = charges.reconcile_charges(pending(spark, rows))
+    p = reconciled.select("id", F.explode(charges.charge_entries(F.struct("*"))).alias("e")).collect()
+    keys = {(r["id"], r["e"]["key"]): r["e"]["value"] for r in p}
     assert keys[(1, "total_charges")] == "100.00" and keys[(4, "holding_info")] == ""
 
 
@@ -137,9 +138,7 @@ def test_resolve_facility_name_prefers_better_other_name(spark):
                                      facility="cd_Unknown_Place", facility_npi="0000000000")}]
     reg = spark.createDataFrame([("1234567890", "RIVERBEND HEALTH PARTNERS LLC", ["OAK VALLEY MEDICAL CENTER"])],
                                 "npi string, organization_name string, other_names array<string>")
-    wl = pending(spark, rows)
-    names = facility.provider_names(wl, reg)
-    got = {r["id"]: r["resolved_name"] for r in facility.resolve_facility_name(wl, names).collect()}
+    got = {r["id"]: r["resolved_name"] for r in facility.resolve_facility_name(pending(spark, rows), reg).collect()}
     assert got == {1: "OAK VALLEY MEDICAL CENTER", 2: None}
 
 
