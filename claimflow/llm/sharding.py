@@ -1,8 +1,10 @@
 """Dealing documents to a fixed number of shards of near-equal size, equal texts together.
 
 Groups of equal texts are packed best-fit-decreasing: the largest group first,
-each into the fullest shard that still has room.  The shard capacity is the
-smallest one for which the wanted number of shards is enough.
+each into the fullest shard that still has room.  Groups of one size follow
+each other into the same shard until it is full, so they are packed as runs.
+The shard capacity is the smallest one found for which the wanted number of
+shards is enough.
 """
 
 from __future__ import annotations
@@ -57,28 +59,38 @@ class RoomTree:
         return node[0] if node else None
 
 
-def best_fit(sizes: list[int], capacity: int, most: int | None = None) -> list[int] | None:
-    """Shard of each size, in the order given; None if ``most`` shards don't hold them."""
-    tree, shards, out = RoomTree(), 0, []
-    for size in sizes:
-        found = tree.take_tightest(size)
-        if found is None:
-            if size > capacity or shards == most:
-                return None
-            found, shards = (capacity, shards), shards + 1
-        tree.add(found[0] - size, found[1])
-        out.append(found[1])
-    return out
-
-
-def pack(sizes: dict, n_shards: int) -> dict:
-    """Shard per key, under the smallest capacity found for which ``n_shards`` are enough."""
-    keys = sorted(sizes, key=lambda k: (-sizes[k], k))
-    ordered = [sizes[k] for k in keys]
+def best_fit(sizes: list[tuple[int, int]], capacity: int, most: int | None = None) -> list[tuple[int, int, int, int]] | None:
+    """Shards of groups given as (size, number of groups), in that order.
+
+    Returns runs (size, first, end, shard): the groups of that size from
+    number ``first`` up to, but not including, ``end``.  None if ``most``
+    shards don't hold them.
+    """
+    tree, shards, runs = RoomTree(), 0, []
+    for size, count in sizes:
+        first = 0
+        while first < count:
+            found = tree.take_tightest(size)
+            if found is None:
+                if size > capacity or shards == most:
+                    return None
+                found, shards = (capacity, shards), shards + 1
+            room, shard = found
+            end = min(count, first + room // size)
+            tree.add(room - (end - first) * size, shard)
+            runs.append((size, first, end, shard))
+            first = end
+    return runs
+
+
+def pack(sizes: dict[int, int], n_shards: int) -> list[tuple[int, int, int, int]]:
+    """Runs of :func:`best_fit` for ``{size: number of groups}``, under the smallest capacity found."""
+    ordered = sorted(sizes.items(), reverse=True)
     if not ordered:
-        return {}
-    low = max(ordered[0], -(-sum(ordered) // n_shards))
-    high = low + ordered[0]  # always enough: were every shard fuller than low, they would hold more than all
+        return []
+    largest = ordered[0][0]
+    low = max(largest, -(-sum(size * count for size, count in ordered) // n_shards))
+    high = low + largest  # always enough: were every shard fuller than low, they would hold more than all
     found = best_fit(ordered, high, n_shards)
     while low < high:
         middle = (low + high) // 2
@@ -87,17 +99,16 @@ def pack(sizes: dict, n_shards: int) -> dict:
             low = middle + 1
         else:
             high, found = middle, tried
-    return dict(zip(keys, found))
+    return found
 
 
-def shard_documents(docs: DataFrame, n_shards: int = 8, fineness: int = 512) -> DataFrame:
+def shard_documents(docs: DataFrame, n_shards: int = 8) -> DataFrame:
     """Shard and slot of every document, shards near equal in bytes.
 
     A document's size is the UTF-8 bytes of its text plus one.  Documents with
-    equal texts share a shard.  Groups of at least 1/``fineness`` of a shard
-    are packed one by one; smaller ones are first put together by hash into
-    4 * ``fineness`` * ``n_shards`` parcels, so that the list to pack has a
-    fixed bound at any corpus size.  A group larger than a fair share is not
+    equal texts share a shard.  The packing sees one row per distinct group
+    size; as distinct sizes add up to no more than the corpus, these are fewer
+    than the root of twice its bytes.  A group larger than a fair share is not
     split: it gets a shard whose size sets the capacity.
 
     Slots count from 0 within a shard without gaps.  A null text is sized
@@ -107,21 +118,12 @@ def shard_documents(docs: DataFrame, n_shards: int = 8, fineness: int = 512) ->
     text = F.coalesce(F.col("text"), F.lit(""))
     sized = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_key"))
-    n_parcels = 4 * fineness * n_shards
-    parcel = F.pmod(F.col("text_key"), F.lit(n_parcels))
-    groups = sized.groupBy("text_key").agg(F.sum("size").alias("size"))
-    total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    is_large = F.col("size") * (n_shards * fineness) >= total
-    # At most fineness * n_shards large groups and n_parcels parcels reach the driver.
-    items = (groups.groupBy(is_large.alias("large"), F.when(is_large, F.col("text_key")).otherwise(parcel).alias("item"))
-             .agg(F.sum("size").alias("size")).collect())
-    shards = pack({(r.large, r.item): r.size for r in items}, n_shards)
-    spark = docs.sparkSession
-    large = spark.createDataFrame([(k, s) for (big, k), s in shards.items() if big], "text_key long, large_shard int")
-    small = spark.createDataFrame([(k, s) for (big, k), s in shards.items() if not big], "parcel long, small_shard int")
-    placed = (sized.withColumn("parcel", parcel).join(F.broadcast(large), "text_key", "left")
-              .join(F.broadcast(small), "parcel", "left")
-              .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"),
-                      F.coalesce("large_shard", "small_shard").alias("shard")))
+    groups = sized.groupBy("text_key").agg(F.sum("size").alias("group_size"))
+    counts = {r.group_size: r["count"] for r in groups.groupBy("group_size").count().collect()}
+    runs = docs.sparkSession.createDataFrame(pack(counts, n_shards), "run_size long, first long, end long, shard int")
+    numbered = rank_in_groups(groups, ["group_size"], F.col("text_key"), "number")
+    in_run = (F.col("group_size") == F.col("run_size")) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("end"))
+    placed = (sized.join(numbered.join(runs, in_run).select("text_key", "shard"), "text_key")
+              .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard"))
     return (rank_in_groups(placed, ["shard"], F.col("doc_id"), "slot")
             .select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))

@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash, found with an inverted index over fingerprint bytes.
 
 Fingerprints that differ in at most ``d`` bits agree in at least 8 - d of
-their 8 bytes, position by position.  The index holds each fingerprint under
-every choice of 8 - d positions with their bytes.  Pairs that meet there have
-their shared positional bytes counted, and those that reach the minimum are
+their 8 bytes, position by position.  The index lists each fingerprint under
+small sets of positions with their bytes.  How often a pair meets there is
+counted, and pairs that meet as often as 8 - d shared bytes guarantee are
 verified on all bits.
 """
 
@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.components import connected_components, write_and_read
@@ -38,31 +38,37 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def shared_bytes(a: Column, b: Column) -> Column:
-    """In how many of the 8 byte positions two fingerprints agree."""
-    differing = a.bitwiseXOR(b)
-    return sum((F.shiftright(differing, 8 * i).bitwiseAND(F.lit(255)) == 0).cast("int") for i in range(8))
+def position_sets(max_bits: int) -> tuple[list[tuple[int, ...]], int]:
+    """Sets of byte positions to index, and in how many of them a pair within ``max_bits`` bits meets at least.
+
+    Up to 3 bits, these are the 14 sets of four positions whose numbers XOR to
+    zero.  Any three positions lie in exactly one of them, so six shared bytes
+    always meet in three sets, and five or fewer in one at most.
+    """
+    if max_bits <= 3:
+        sets = [c for c in combinations(range(8), 4) if c[0] ^ c[1] ^ c[2] ^ c[3] == 0]
+    else:
+        sets = list(combinations(range(8), max(1, 7 - max_bits)))
+    least = min(sum(set(c) <= set(shared) for c in sets) for shared in combinations(range(8), 8 - max_bits))
+    return sets, least
 
 
 def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``u, v`` of distinct fingerprints that differ in at most ``max_bits`` bits.
+    """Pairs ``u, v`` of distinct fingerprints that differ in at most ``max_bits`` bits, 7 at most.
 
-    ``fingerprints`` has one row per distinct ``fingerprint``.  Only
-    fingerprints with the same bytes in 8 - ``max_bits`` positions meet, so an
-    index entry can't outgrow the values of the other bytes.
+    ``fingerprints`` has one row per distinct ``fingerprint``.
     """
-    least = 8 - max_bits
+    sets, least = position_sets(max_bits)
     entries = []
-    for number, positions in enumerate(combinations(range(8), least)):
+    for number, positions in enumerate(sets):
         mask = sum(255 << 8 * p for p in positions)
         signed = mask - (1 << 64) if mask >> 63 else mask
         entries.append(F.struct(F.lit(number).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(signed)).alias("bytes")))
     index = fingerprints.select("fingerprint", F.explode(F.array(*entries)).alias("entry")).select("fingerprint", "entry.*")
-    other = index.select(F.col("fingerprint").alias("other"), "positions", "bytes")
-    u, v = F.col("fingerprint"), F.col("other")
-    return (index.join(other, ["positions", "bytes"])
-            .where((u < v) & (shared_bytes(u, v) >= least) & (F.bit_count(u.bitwiseXOR(v)) <= max_bits))
-            .select(u.alias("u"), v.alias("v")))
+    u, v = F.col("u"), F.col("v")
+    meetings = index.withColumnRenamed("fingerprint", "u").join(index.withColumnRenamed("fingerprint", "v"), ["positions", "bytes"])
+    return (meetings.where(u < v).groupBy("u", "v").agg(F.count("*").alias("met"))
+            .where((F.col("met") >= least) & (F.bit_count(u.bitwiseXOR(v)) <= max_bits)).select("u", "v"))
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:

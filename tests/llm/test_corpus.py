@@ -8,6 +8,7 @@ import json
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -190,7 +191,7 @@ def test_long_texts_are_not_copied_for_each_of_their_words(spark):
 
 
 def test_shards_are_even_and_keep_copies_together(docs, rows):
-    found = sharding.shard_documents(docs, n_shards=4, fineness=64).collect()
+    found = sharding.shard_documents(docs, n_shards=4).collect()
     assert len(found) == len(rows)
     by_text, sizes = {}, Counter()
     for row in found:
@@ -203,9 +204,44 @@ def test_shards_are_even_and_keep_copies_together(docs, rows):
     assert {(r.doc_id, r.text_crc32) for r in found} == {(d, zlib.crc32((t or "").encode())) for d, t, *_ in rows}
 
 
+def pack_one_by_one(sizes, capacity):
+    """Contents of the shards when every group is put into the fullest shard with room, found by looking at all."""
+    shards = []
+    for size in sorted(sizes, reverse=True):
+        fitting = [s for s in shards if sum(s) + size <= capacity]
+        if not fitting:
+            fitting = [[]]
+            shards.append(fitting[0])
+        max(fitting, key=sum).append(size)
+    return sorted(shards)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_best_fit_packs_like_one_group_at_a_time(seed):
+    rng = random.Random(seed)
+    sizes = Counter(rng.choices(range(1, 40), k=rng.randint(1, 200)))
+    capacity = rng.randint(40, 200)
+    shards = {}
+    for size, first, end, shard in sharding.best_fit(sorted(sizes.items(), reverse=True), capacity):
+        shards.setdefault(shard, []).extend([size] * (end - first))
+    sums = [sum(s) for s in pack_one_by_one(sizes.elements(), capacity)]
+    assert sorted(map(sum, shards.values())) == sorted(sums)
+    assert Counter(size for s in shards.values() for size in s) == sizes
+
+
 def test_best_fit_takes_the_tightest_shard():
-    assert sharding.best_fit([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
-    assert sharding.best_fit([6, 6, 6], 10, most=2) is None
+    runs = sharding.best_fit([(6, 1), (5, 1), (4, 1), (3, 1), (2, 1)], 10)
+    assert [shard for *_, shard in runs] == [0, 1, 0, 1, 1]
+    assert sharding.best_fit([(6, 3)], 10, most=2) is None
+
+
+@pytest.mark.parametrize("max_bits", range(1, 8))
+def test_pairs_in_reach_meet_often_enough_and_others_are_rejected(max_bits):
+    sets, least = simhash.position_sets(max_bits)
+    for n in range(9):
+        for shared in combinations(range(8), n):
+            met = sum(set(s) <= set(shared) for s in sets)
+            assert met >= least if n >= 8 - max_bits else max_bits != 2 or met < least
 
 
 @pytest.mark.parametrize("seed", range(20))
