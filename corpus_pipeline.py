@@ -42,13 +42,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Documents are told apart by id and text together, as ids may be null or
     repeat.  One without an id stays only where no other of its group has one.
+    Only documents that may go, or that repeat, are moved.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
-    groups = simhash.group_near_duplicates(texts, shingle=3, max_bits=2).select(F.col("doc_id").alias("key"), "component_id")
+    groups = simhash.group_near_duplicates(texts, shingle=3, max_bits=2).groupBy(F.col("doc_id").alias("key"), "component_id")
+    groups = write_and_read(groups.agg(F.count("*").alias("copies")), "near-duplicate-groups")
     ids = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
     first = F.min(F.struct("unnamed", "doc_id", "key"))["key"]
-    kept = groups.distinct().join(ids, "key").groupBy("component_id").agg(first.alias("key")).select("key")
-    return first_per_key(keyed_rows(docs, "doc_id", "text").join(kept, "key", "left_semi")).select("row.*")
+    kept = groups.join(ids, "key").groupBy("component_id").agg(first.alias("first"))
+    marked = groups.join(kept, "component_id").select(F.col("key").alias("doc"), (F.col("key") != F.col("first")).alias("goes"), "copies")
+    marked = write_and_read(marked.where("goes OR copies > 1"), "near-duplicates")
+    rows = decontamination.flag_marked(keyed_rows(docs, "doc_id", "text").withColumnRenamed("key", "doc"), marked)
+    stays = rows.where("maybe").join(marked.where("goes"), "doc", "left_anti").select(F.col("doc").alias("key"), "row")
+    return rows.where("NOT maybe").select("row").union(first_per_key(stays).select("row")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
