@@ -32,22 +32,36 @@ def number_and_name(street: Column | str) -> tuple[Column, Column]:
 
 
 def spellings(name: Column) -> Column:
-    """Hashes of a name and of the name without each one of its characters that is not a digit."""
-    at = F.filter(F.sequence(F.lit(1), F.length(name)), lambda i: ~F.substring(name, i, F.lit(1)).rlike("[0-9]"))
-    shorter = F.transform(at, lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
-    return F.array_distinct(F.transform(F.concat(F.array(name), shorter), lambda s: F.xxhash64(s)))
+    """Hashes of a name and of the name without each one of its characters."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(name)),
+                          lambda i: F.xxhash64(F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name)))))
+    return F.array_distinct(F.concat(F.array(F.xxhash64(name)), shorter))
 
 
 def similar_names(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """``place, name, other``: known names of the same place one letter (not a digit) away from an asked name.
+    """Asked rows with each ``other`` name known in their ``place`` that is one letter (not a digit) away from ``name``.
 
-    Both inputs have distinct rows ``place, name``.
+    ``known`` has distinct rows ``place, name``.  Its list of spellings is many
+    times larger than the table it comes from, so it is never broadcast.
     """
-    left = asked.where("name <> ''").select("place", "name", F.explode(spellings(F.col("name"))).alias("spelling"))
-    right = known.where("name <> ''").select("place", F.col("name").alias("other"), F.explode(spellings(F.col("name"))).alias("spelling"))
-    one_off = F.levenshtein("name", "other", 1) == 1
-    same_digits = digits_only("name") == digits_only("other")
-    return left.join(right, ["place", "spelling"]).where(one_off & same_digits).select("place", "name", "other").distinct()
+    def spelled(rows: DataFrame) -> DataFrame:
+        return (rows.where("name <> ''").withColumn("digits", digits_only("name"))
+                .select("*", F.explode(spellings(F.col("name"))).alias("spelling")))
+
+    others = spelled(known.select("place", "name")).withColumnRenamed("name", "other")
+    return (spelled(asked).join(others.hint("merge"), ["place", "digits", "spelling"])
+            .where(F.levenshtein("name", "other", 1) == 1).select(*asked.columns, "other").distinct())
+
+
+def patient_addresses(bills: DataFrame) -> DataFrame:
+    """``id, street, city, state, zip`` of every bill with a patient street.
+
+    The fields come out of a generator, which later filters don't pass: each
+    document is parsed once and not again for every condition on a field.
+    """
+    fields = {"street": "patient_addr1", "city": "patient_city", "state": "patient_state", "zip": "patient_zip"}
+    address = F.struct(*(field("doc", key).alias(name) for name, key in fields.items()))
+    return with_doc(bills).select("id", F.inline(F.array(address))).where(F.col("street").rlike(r"\S"))
 
 
 def correct_street_spelling(bills: DataFrame, directory: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
@@ -57,26 +71,24 @@ def correct_street_spelling(bills: DataFrame, directory: DataFrame, suffixes: Se
     streets of its city or ZIP.  Failing that, the only street one letter away
     is taken; with none or several, both columns are NULL.
     """
-    docs = with_doc(bills)
-    street = field("doc", "patient_addr1")
-    zip5 = F.substring(digits_only(field("doc", "patient_zip")), 1, 5)
-    asked = docs.where(street.rlike(r"\S")).select(
-        "id", F.array(normalize_address_text(street), cut_street(street, suffixes)).alias("forms"),
-        places(normalize_address_text(field("doc", "patient_city")), normalize_address_text(field("doc", "patient_state")), zip5).alias("places"))
-    tries = (asked.select("id", "places", F.posexplode("forms").alias("turn", "street"))
-             .select("id", "turn", "street", F.explode("places").alias("place")))
+    asked = patient_addresses(bills)
+    zip5 = F.substring(digits_only("zip"), 1, 5)
+    tries = (asked.select("id", "street", F.explode(places(normalize_address_text("city"), normalize_address_text("state"), zip5)).alias("place"))
+             .select("id", "place", F.posexplode(F.array(normalize_address_text("street"), cut_street("street", suffixes))).alias("turn", "street")))
     known = normalized_directory(directory).select("street", F.explode(places("city", "state", "zip5")).alias("place")).distinct()
 
-    exact = (tries.join(known, ["place", "street"], "left_semi")
-             .groupBy("id").agg(F.min_by("street", "turn").alias("exact")))
+    listed = known.select("place", "street", F.lit(True).alias("listed")).hint("merge")
+    looked_up = (tries.join(listed, ["place", "street"], "left")
+                 .groupBy("id").agg(F.min_by("street", F.when(F.col("listed"), F.col("turn"))).alias("exact"),
+                                    F.collect_set(F.struct("place", "street")).alias("tries")))
     number, name = number_and_name("street")
-    open_tries = tries.join(exact, "id", "left_anti").select("id", "place", number.alias("number"), name.alias("name")).distinct()
-    similar = similar_names(open_tries.select("place", "name").distinct(), known.select("place", name.alias("name")).distinct())
-    found = (open_tries.join(similar, ["place", "name"])
+    open_tries = (looked_up.where("exact IS NULL").select("id", F.inline("tries"))
+                  .select("id", "place", number.alias("number"), name.alias("name")))
+    found = (similar_names(open_tries, known.select("place", name.alias("name")).distinct())
              .select("id", "place", F.concat("number", "other").alias("street"))
-             .join(known, ["place", "street"], "left_semi")
+             .join(known.hint("merge"), ["place", "street"], "left_semi")
              .groupBy("id").agg(F.min("street").alias("close"), F.max("street").alias("last")))
     near = F.when(F.col("close") == F.col("last"), F.col("close"))
-    return asked.select("id").join(exact, "id", "left").join(found, "id", "left").select(
+    return asked.select("id").join(looked_up.select("id", "exact"), "id", "left").join(found, "id", "left").select(
         "id", F.coalesce("exact", near).alias("new_street"),
         F.when(F.col("exact").isNotNull(), 0).when(near.isNotNull(), 1).alias("letters_off"))

@@ -43,3 +43,11 @@ def test_similar_names_are_those_of_comparing_all_pairs(spark):
     rows = spark.createDataFrame([("p", n) for n in names] + [("q", names[0])], "place string, name string")
     got = {(r["name"], r["other"]) for r in similar_names(rows, rows).where("place = 'p'").collect()}
     assert got == {(a, b) for a in names for b in names if one_letter_off(a, b)}
+
+
+def test_spellings_of_a_small_file_are_not_broadcast(spark, scratch):
+    spark.createDataFrame([("p", " MAIN ST"), ("p", " MAINE ST")], "place string, name string").write.parquet(f"{scratch}/names")
+    names = spark.read.parquet(f"{scratch}/names")
+    pairs = similar_names(names, names)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in pairs.collect()} == {("p", " MAIN ST", " MAINE ST"), ("p", " MAINE ST", " MAIN ST")}
