@@ -46,13 +46,13 @@ class Vocabulary(dict):
         return number
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
 def padded_windows(numbers: np.ndarray, longest: int) -> np.ndarray:
     """One column per word of a text: the word and those after it, up to the next separator."""
     n = len(numbers)
-    ahead = np.concatenate([numbers, np.zeros(longest, np.int64)])
+    ahead = np.concatenate([numbers, np.zeros(longest, np.int32)])
     windows = np.stack([ahead[k:k + n] for k in range(longest)])
     for before, row in zip(windows, windows[1:]):
         row[before == BREAK] = BREAK
@@ -63,15 +63,17 @@ def sum_equal(windows: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.nd
     """Distinct columns of ``windows`` (numbers below ``size``) in order, with the sums of their ``counts``."""
     if not windows.size:  # no words left: everything is one empty window
         return windows[:, :1], counts.sum(axis=1, keepdims=True)
-    key = windows[0]
+    key = windows[0].astype(np.int64)
     for row in windows[1:]:
         if int(key.max()) >= (1 << 62) // size:
             key = np.unique(key, return_inverse=True)[1]
-        key = key * size + row
+        key *= size
+        key += row
     order = np.argsort(key, kind="stable")
     key = key[order]
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    return windows[:, order[first]], np.add.reduceat(counts[:, order], first, axis=1)
+    del key
+    return windows[:, order[first]], np.stack([np.add.reduceat(row[order], first) for row in counts])
 
 
 def blocks_of(lang: str, windows: np.ndarray, counts: np.ndarray, words: list[bytes], n_common: int, n_buckets: int,
@@ -140,6 +142,7 @@ def count_windows(docs: DataFrame, longest: int, common: list[bytes], n_buckets:
                 windows = padded_windows(np.concatenate(numbers), longest)
                 ones = np.ones((1, windows.shape[1]), np.int64)
                 windows, counts = sum_equal(windows, ones, len(words)) if windows.size else (windows, ones)
+                del ones
                 for block in blocks_of(lang, windows, np.repeat(counts, 2, axis=0), words, len(common), n_buckets):
                     yield pa.RecordBatch.from_pylist([block], BLOCKS)
 
@@ -163,25 +166,33 @@ def shorten_rare(blocks: DataFrame, least: int, common: list[bytes], n_buckets:
     All blocks of a bucket meet, and so all rows of a window.  A window has two
     counts: how often it occurs, and how many of these occurrences no longer
     window has kept for itself.  Windows that stay are done.
+
+    Blocks are unpacked one by one into arrays made for the whole bucket, as a
+    second copy of a bucket would be most of the memory of a task.
     """
 
     def run(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
         out = [r for r in rows if r["done"]]
-        vocabulary, windows, counts = Vocabulary(common), [], []
-        shared = np.arange(len(common) + 1)
-        for words, own, n in map(unpack, (r for r in rows if not r["done"])):
-            windows.append(np.concatenate([shared, vocabulary.numbers(words)])[own])
-            counts.append(n)
-        if windows:
+        lang, todo = rows[0]["lang"], [r for r in rows if not r["done"]]
+        if todo:
+            vocabulary, shared = Vocabulary(common), np.arange(len(common) + 1, dtype=np.int32)
+            total, at = sum(r["n"] for r in todo), 0
+            windows, counts = np.empty((todo[0]["length"], total), np.int32), np.empty((2, total), np.int64)
+            for words, own, n in map(unpack, todo):
+                end = at + n.shape[1]
+                np.take(np.concatenate([shared, vocabulary.numbers(words)]), own, out=windows[:, at:end], mode="clip")
+                counts[:, at:end] = n
+                at = end
             words = list(vocabulary)
-            found, n = sum_equal(np.concatenate(windows, axis=1), np.concatenate(counts, axis=1), len(words))
+            found, n = sum_equal(windows, counts, len(words))
+            del windows, counts, vocabulary
             stays = (n[0] >= least) & (found[-1] != BREAK)
             kept = stays & (n[1] > 0)
-            out += blocks_of(rows[0]["lang"], found[:, kept], n[:, kept], words, len(common), n_buckets, done=True)
+            out += blocks_of(lang, found[:, kept], n[:, kept], words, len(common), n_buckets, done=True)
             n[1, stays] = 0
             found, n = sum_equal(found[:-1], n, len(words))
-            out += blocks_of(rows[0]["lang"], found, n, words, len(common), n_buckets, done=not len(found))
+            out += blocks_of(lang, found, n, words, len(common), n_buckets, done=not len(found))
         return pa.Table.from_pylist(out, BLOCKS)
 
     return blocks.groupBy("lang", "bucket").applyInArrow(run, BLOCK_TYPES)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from claimflow.llm import collocations
@@ -76,3 +78,15 @@ def test_large_products_stay_exact(spark):
 
 def test_empty_tables_have_no_collocations(spark):
     assert collocations.find_collocations(spark.createDataFrame([], COLUMNS)).collect() == []
+
+
+def test_windows_of_a_bucket_take_little_memory():
+    numbers = np.random.default_rng(3).integers(1, 1000, 200_000).astype(np.int32)
+    windows = collocations.padded_windows(numbers, 3)
+    assert windows.nbytes == 3 * 4 * len(numbers)
+    tracemalloc.start()
+    found, counts = collocations.sum_equal(windows, np.ones((2, len(numbers)), np.int64), 1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.sum(axis=1).tolist() == [len(numbers)] * 2
+    assert peak < 80 * len(numbers)
