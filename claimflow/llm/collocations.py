@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -143,11 +144,11 @@ def count_windows(docs: DataFrame, longest: int, common: list[bytes], n_buckets:
                 ones = np.ones((1, windows.shape[1]), np.int64)
                 windows, counts = sum_equal(windows, ones, len(words)) if windows.size else (windows, ones)
                 del ones
-                for block in blocks_of(lang, windows, np.repeat(counts, 2, axis=0), words, len(common), n_buckets):
-                    yield pa.RecordBatch.from_pylist([block], BLOCKS)
+                yield from packed(blocks_of(lang, windows, np.repeat(counts, 2, axis=0), words, len(common), n_buckets))
 
         for batch in batches:
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for lang, text in zip(*batch.columns):  # one text at a time: a list of them would be a second copy
+                lang, text = lang.as_py(), text.as_py()
                 found = text.encode().lower().translate(TO_DOTS).replace(b".", b" . ").split()
                 texts[lang].append(vocabulary.numbers([*found, b"."]))
                 n += len(found)
@@ -160,7 +161,28 @@ def count_windows(docs: DataFrame, longest: int, common: list[bytes], n_buckets:
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), text).mapInArrow(run, BLOCK_TYPES)
 
 
-def shorten_rare(blocks: DataFrame, least: int, common: list[bytes], n_buckets: int) -> DataFrame:
+def packed(blocks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """The blocks as they are, one row each."""
+    for block in blocks:
+        yield pa.RecordBatch.from_pylist([block], BLOCKS)
+
+
+def spelled_out(blocks: Iterator[dict], longest: int, common: list[bytes], most: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """``lang, w1, w2 ..., n`` for every window of the blocks, ``most`` at a time; missing words are ''."""
+    names = ["lang", *(f"w{k + 1}" for k in range(longest)), "n"]
+    shared = pa.array(["", *(w.decode() for w in common)])
+    for block in blocks:
+        words, windows, counts = unpack(block)
+        spelled = pa.concat_arrays([shared, pa.array([w.decode() for w in words], pa.string())])
+        for start in range(0, counts.shape[1], most):
+            n = counts[1, start:start + most]
+            columns = [spelled.take(pa.array(row[start:start + most])) for row in windows]
+            columns += [pa.repeat("", len(n))] * (longest - len(columns))
+            yield pa.RecordBatch.from_arrays([pa.repeat(block["lang"], len(n)), *columns, pa.array(n)], names=names)
+
+
+def shorten_rare(blocks: DataFrame, least: int, common: list[bytes], n_buckets: int,
+                 write: Callable[[Iterator[dict]], Iterator[pa.RecordBatch]] = packed, types: str = BLOCK_TYPES) -> DataFrame:
     """Take the last word from every window that occurs less than ``least`` times.
 
     All blocks of a bucket meet, and so all rows of a window.  A window has two
@@ -168,12 +190,13 @@ def shorten_rare(blocks: DataFrame, least: int, common: list[bytes], n_buckets:
     window has kept for itself.  Windows that stay are done.
 
     Blocks are unpacked one by one into arrays made for the whole bucket, as a
-    second copy of a bucket would be most of the memory of a task.
+    second copy of a bucket would be most of the memory of a task.  ``write``
+    makes the rows of the result, of the given ``types``, in the same Python
+    process: a further step over the blocks would keep a second one beside it.
     """
 
-    def run(group: pa.Table) -> pa.Table:
-        rows = group.to_pylist()
-        out = [r for r in rows if r["done"]]
+    def shortened(rows: list[dict]) -> Iterator[dict]:
+        yield from (r for r in rows if r["done"])
         lang, todo = rows[0]["lang"], [r for r in rows if not r["done"]]
         if todo:
             vocabulary, shared = Vocabulary(common), np.arange(len(common) + 1, dtype=np.int32)
@@ -189,32 +212,15 @@ def shorten_rare(blocks: DataFrame, least: int, common: list[bytes], n_buckets:
             del windows, counts, vocabulary
             stays = (n[0] >= least) & (found[-1] != BREAK)
             kept = stays & (n[1] > 0)
-            out += blocks_of(lang, found[:, kept], n[:, kept], words, len(common), n_buckets, done=True)
+            yield from blocks_of(lang, found[:, kept], n[:, kept], words, len(common), n_buckets, done=True)
             n[1, stays] = 0
             found, n = sum_equal(found[:-1], n, len(words))
-            out += blocks_of(lang, found, n, words, len(common), n_buckets, done=not len(found))
-        return pa.Table.from_pylist(out, BLOCKS)
-
-    return blocks.groupBy("lang", "bucket").applyInArrow(run, BLOCK_TYPES)
-
-
-def window_rows(blocks: DataFrame, longest: int, common: list[bytes]) -> DataFrame:
-    """``lang, w1, w2 ..., n`` for every window of the blocks; missing words are ''."""
-    names = [f"w{k + 1}" for k in range(longest)]
+            yield from blocks_of(lang, found, n, words, len(common), n_buckets, done=not len(found))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = ["", *(w.decode() for w in common)]
-        for batch in batches:
-            for block in batch.to_pylist():
-                words, windows, counts = unpack(block)
-                spelled = pa.array([*shared, *(w.decode() for w in words)])
-                columns = [spelled.take(pa.array(row)) for row in windows]
-                n = counts.shape[1]
-                columns += [pa.array([""] * n)] * (longest - len(columns))
-                yield pa.RecordBatch.from_arrays([pa.array([block["lang"]] * n), *columns, pa.array(counts[1])],
-                                                 names=["lang", *names, "n"])
+        yield from write(shortened([row for batch in batches for row in batch.to_pylist()]))
 
-    return blocks.mapInArrow(run, ", ".join(["lang string", *(f"{w} string" for w in names), "n long"]))
+    return blocks.groupBy("lang", "bucket").applyInArrow(run, types)
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int, bucket_bytes: int = 16 << 20) -> DataFrame:
@@ -228,10 +234,12 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, bucket_bytes: int =
     n_buckets = size // bucket_bytes + 1
     common = common_words(docs, size)
     blocks = count_windows(docs, longest, common, n_buckets)
-    for _ in range(longest):
+    for _ in range(longest - 1):
         blocks = shorten_rare(blocks, least, common, n_buckets)
     names = [f"w{k + 1}" for k in range(longest)]
-    sums = window_rows(blocks, longest, common).rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
+    types = ", ".join(["lang string", *(f"{w} string" for w in names), "n long"])
+    windows = shorten_rare(blocks, least, common, 1, partial(spelled_out, longest=longest, common=common), types)
+    sums = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
     words = F.filter(F.array(*names), lambda w: w != "")
     whole = F.size(words) == longest - F.bit_count("summed")
     return (sums.where(F.col("lang").isNotNull() & whole).select("lang", words.alias("words"), "n")

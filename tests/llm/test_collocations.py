@@ -68,6 +68,13 @@ def test_counts_do_not_depend_on_buckets(spark):
     assert counts[0] == counts[1] != []
 
 
+def test_a_task_runs_one_python_function(spark):
+    docs = spark.createDataFrame(made_up_rows(40, 9), COLUMNS)
+    plan = collocations.phrase_counts(docs, 3, 4)._jdf.queryExecution().executedPlan().toString()
+    stages = [stage.count("InArrow") for stage in re.split(r"\bExchange\b", plan)]
+    assert sum(stages) > 1 == max(stages)
+
+
 def test_large_products_stay_exact(spark):
     phrases = spark.createDataFrame([("en", ["a"], 3 * 10**13 + 1), ("en", ["b"], 10**13 + 7), ("en", ["a", "b"], 10**13 + 3)],
                                     "lang string, words array<string>, n long")
